@@ -47,13 +47,13 @@ def document_array(text: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), _ARRAY_OF_VARIANT, _JSON_OPTIONS)
 
 
-def decoded_from(text: Column, arr: Column) -> Column:
-    """True when ``text`` is exactly one JSON object, given its parsed wrapper ``arr``."""
+def decoded_from(text: Column, arr: Column, closes: Column) -> Column:
+    """True when ``text`` is exactly one JSON object, given its parsed wrappers."""
     ok = (
         text.isNotNull()
         & _looks_like_object(text)
         & F.coalesce(F.size(arr) == 1, F.lit(False))
-        & _closes_cleanly(text)
+        & closes
     )
     return F.coalesce(ok, F.lit(False))
 
@@ -61,20 +61,25 @@ def decoded_from(text: Column, arr: Column) -> Column:
 def with_decoded(df, text_col: str, whole_document: bool = False):
     """Add ``decoded`` and ``_f`` (wire fields as variants, NULL unless decoded) to df.
 
-    With ``whole_document`` also ``_doc``: the whole object as a variant. The
-    text is parsed once; the parsed array is kept in an intermediate column.
+    With ``whole_document`` also ``_doc``: the whole object as a variant.
+
+    The two parses are produced by a one-row generator, which makes them plain
+    columns of its output. Without it, the optimizer would substitute the parse
+    expression into every later reference (predicate pushdown inlines project
+    aliases), re-parsing the text once per field referenced.
     """
     text = F.col(text_col)
+    arr = document_array(text) if whole_document else fields_array(text)
+    parsed = F.struct(arr.alias("arr"), _closes_cleanly(text).alias("closes"))
+    df = df.select("*", F.explode(F.array(parsed)).alias("_p"))
+    df = df.withColumn("decoded", decoded_from(text, F.col("_p.arr"), F.col("_p.closes")))
+    first = F.when(F.col("decoded"), F.col("_p.arr").getItem(0))
     if whole_document:
-        df = df.withColumn("_arr", document_array(text))
-        df = df.withColumn("decoded", decoded_from(text, F.col("_arr")))
-        df = df.withColumn("_doc", F.when(F.col("decoded"), F.col("_arr").getItem(0)))
+        df = df.withColumn("_doc", first)
         df = df.withColumn("_f", F.when(F.col("decoded"), fields_of_document(F.col("_doc"))))
     else:
-        df = df.withColumn("_arr", fields_array(text))
-        df = df.withColumn("decoded", decoded_from(text, F.col("_arr")))
-        df = df.withColumn("_f", F.when(F.col("decoded"), F.col("_arr").getItem(0)))
-    return df.drop("_arr")
+        df = df.withColumn("_f", first)
+    return df.drop("_p")
 
 
 def fields_of_document(doc: Column) -> Column:

@@ -7,9 +7,14 @@ These wire sources to operators; all logic lives in ``roadpulse.operators``,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.operators import analytics as A
 from roadpulse.operators import classify as C
 from roadpulse.operators import ingest as I
+from roadpulse.operators import lakeops as K
 from roadpulse.operators import metrics as M
+from roadpulse.operators import offsets as O
+from roadpulse.operators import quality as Q
+from roadpulse.operators import registry as R
 from roadpulse.sources import lake as L
 from roadpulse.sources import tables as T
 
@@ -131,3 +136,182 @@ def daily_road_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def recurring_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return M.recurring_hotspots(congestion_hotspots(spark, root))
+
+
+# --- ingest quality and topic reports --------------------------------------
+
+def ingest_quality(spark: SparkSession, root: str) -> DataFrame:
+    return Q.ingest_quality(T.sensor_messages(spark, root))
+
+
+def ingest_throughput(spark: SparkSession, root: str) -> DataFrame:
+    return Q.ingest_throughput(T.sensor_messages(spark, root))
+
+
+def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    return Q.reject_reason_counts(T.sensor_messages(spark, root))
+
+
+def validator_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    return Q.validator_disagreement(T.sensor_messages(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return Q.late_arrivals(T.sensor_messages(spark, root))
+
+
+def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return Q.duplicate_payloads(T.sensor_messages(spark, root))
+
+
+def clock_skew_by_sensor(spark: SparkSession, root: str) -> DataFrame:
+    return Q.clock_skew_by_sensor(T.sensor_messages(spark, root))
+
+
+def chatty_sensors(spark: SparkSession, root: str) -> DataFrame:
+    return Q.chatty_sensors(T.sensor_messages(spark, root))
+
+
+def heavy_hitter_sensors(spark: SparkSession, root: str) -> DataFrame:
+    return Q.heavy_hitter_sensors(T.sensor_messages(spark, root))
+
+
+def write_audit(spark: SparkSession, root: str) -> DataFrame:
+    return Q.write_audit(T.sensor_messages(spark, root))
+
+
+def measure_quality_by_date(spark: SparkSession, root: str) -> DataFrame:
+    return Q.measure_quality_by_date(derive_time(spark, root))
+
+
+# --- offsets and commits ---------------------------------------------------
+
+def resume_from_commits(spark: SparkSession, root: str) -> DataFrame:
+    return O.resume_from_commits(T.sensor_messages(spark, root), T.offset_commits(spark, root))
+
+
+def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    return O.consumer_lag(T.sensor_messages(spark, root), T.offset_commits(spark, root))
+
+
+def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return O.offset_gaps(T.sensor_messages(spark, root))
+
+
+def commit_rewinds(spark: SparkSession, root: str) -> DataFrame:
+    return O.commit_rewinds(T.offset_commits(spark, root))
+
+
+# --- lake housekeeping -----------------------------------------------------
+
+def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return K.lake_inventory(T.lake_files(spark, root))
+
+
+def lake_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    return K.lake_duplicate_lines(T.lake_lines(spark, root))
+
+
+def corrupt_lake_lines(spark: SparkSession, root: str) -> DataFrame:
+    return K.corrupt_lake_lines(T.lake_lines(spark, root))
+
+
+def date_directory_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return K.date_directory_mismatch(derive_time(spark, root))
+
+
+def zone_directory_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return K.zone_directory_mismatch(lake_scan(spark, root))
+
+
+def compaction_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return K.compaction_candidates(T.lake_files(spark, root))
+
+
+def late_lake_files(spark: SparkSession, root: str) -> DataFrame:
+    return K.late_lake_files(T.lake_files(spark, root), T.lake_lines(spark, root))
+
+
+def lake_listing_check(spark: SparkSession, root: str) -> DataFrame:
+    return K.lake_listing_check(T.lake_files(spark, root), T.lake_lines(spark, root))
+
+
+def lake_topic_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    routed = I.partition_keys(T.sensor_messages(spark, root)).filter(F.col("routed"))
+    return K.lake_topic_reconciliation(routed, lake_scan(spark, root))
+
+
+# --- registry checks -------------------------------------------------------
+
+def _valid(spark: SparkSession, root: str) -> DataFrame:
+    return Q.strict_readings(T.sensor_messages(spark, root))
+
+
+def sensor_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    return R.sensor_last_seen(T.sensors(spark, root), _valid(spark, root))
+
+
+def silent_sensors(spark: SparkSession, root: str) -> DataFrame:
+    return R.silent_sensors(T.sensors(spark, root), _valid(spark, root))
+
+
+def unregistered_senders(spark: SparkSession, root: str) -> DataFrame:
+    return R.unregistered_senders(T.sensors(spark, root), _valid(spark, root))
+
+
+def registry_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return R.registry_mismatch(T.sensors(spark, root), _valid(spark, root))
+
+
+def out_of_service_readings(spark: SparkSession, root: str) -> DataFrame:
+    return R.out_of_service_readings(T.sensors(spark, root), _valid(spark, root))
+
+
+def speed_limit_excess(spark: SparkSession, root: str) -> DataFrame:
+    return R.speed_limit_excess(T.sensors(spark, root), derive_time(spark, root))
+
+
+def sensor_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return R.sensor_daily_coverage(_valid(spark, root))
+
+
+def stuck_sensors(spark: SparkSession, root: str) -> DataFrame:
+    return A.stuck_sensors(_valid(spark, root))
+
+
+# --- analytics ---------------------------------------------------------------
+
+def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    return A.hourly_profile(_cube(spark, root))
+
+
+def period_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return A.period_comparison(_cube(spark, root))
+
+
+def road_type_level_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return A.road_type_level_matrix(classified(spark, root))
+
+
+def speed_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return A.speed_percentiles(derive_time(spark, root))
+
+
+def approx_sensors_per_zone_day(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_sensors_per_zone_day(derive_time(spark, root))
+
+
+def approx_run_report(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_run_report(lake_scan(spark, root))
+
+
+def lane_share(spark: SparkSession, root: str) -> DataFrame:
+    return A.lane_share(derive_time(spark, root))
+
+
+def zone_peak_hour(spark: SparkSession, root: str) -> DataFrame:
+    return A.zone_peak_hour(derive_time(spark, root))
+
+
+def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return A.congestion_episodes(classified(spark, root))

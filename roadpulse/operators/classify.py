@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import congestion, timefmt
 from roadpulse.functions.numeric import r2
+from roadpulse.functions.plan import materialize
 
 
 def derive_time(readings: DataFrame, reporting_zone: str = "UTC") -> DataFrame:
     """Add event_timestamp (timestamp_ntz in the reporting zone), date ('yyyy-MM-dd') and hour_of_day."""
     ts = timefmt.event_instant(F.col("event_time"), reporting_zone)
-    df = readings.withColumn("event_timestamp", ts)
+    df = materialize(readings.withColumn("event_timestamp", ts))
     return (df.withColumn("date", timefmt.metric_date(F.col("event_timestamp")))
               .withColumn("hour_of_day", timefmt.metric_hour(F.col("event_timestamp"))))
 

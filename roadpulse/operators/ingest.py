@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import coerce, jsonrec, timefmt
 from roadpulse.functions.paths import zone_directory
+from roadpulse.functions.plan import materialize
 
 ROAD_TYPES = ("autoroute", "boulevard", "avenue", "rue")
 
@@ -78,7 +79,7 @@ def strict_reason(limits: dict | None = None) -> Column:
 def judge_strict(messages: DataFrame, limits: dict | None = None) -> DataFrame:
     """Decoded, strictly coerced records with ``reject_reason`` and ``valid``."""
     d = with_strict_fields(decode(messages))
-    d = d.withColumn("reject_reason", strict_reason(limits))
+    d = materialize(d.withColumn("reject_reason", strict_reason(limits)))
     return d.withColumn("valid", F.col("reject_reason").isNull())
 
 
@@ -139,7 +140,7 @@ def judge_lake(messages: DataFrame, whole_document: bool = False, limits: dict |
     """Decoded records with ``lake_reason``, ``lake_valid`` and routing columns."""
     d = decode(messages, whole_document=whole_document)
     d = d.withColumn("lake_reason", lake_reason(limits)).withColumn("lake_valid", F.col("lake_reason").isNull())
-    return with_route(d)
+    return materialize(with_route(d))
 
 
 def validate_lake(messages: DataFrame) -> DataFrame:

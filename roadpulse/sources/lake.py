@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import coerce, jsonrec
 from roadpulse.functions.paths import path_part, under_hidden_directory
+from roadpulse.functions.plan import materialize
 
 LAKE_PARTITIONS = ["year", "month", "day", "zone"]
 _LAKE_TEXT_SCHEMA = "value string, year int, month int, day int, zone string"
@@ -59,7 +60,7 @@ def lake_scan(lines: DataFrame, date_range: tuple[str, str] | None = None) -> Da
         lo, hi = date_range
         df = df.filter(_dir_date().between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
     df = decode_lines(df).filter(F.col("_is_object"))
-    return df.select("file_path", "year", "month", "day", "zone_dir", *coerce.lake_fields(F.col("_f")))
+    return materialize(df.select("file_path", "year", "month", "day", "zone_dir", *coerce.lake_fields(F.col("_f"))))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
