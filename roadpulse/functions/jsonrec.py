@@ -32,9 +32,14 @@ def _looks_like_object(text: Column) -> Column:
     return text.rlike(r"^[ \t\r\n]*\{")
 
 
+_WRAPPER_CHECK = "unused_field int, _corrupt string"
+_WRAPPER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
+
+
 def _closes_cleanly(text: Column) -> Column:
+    """The text parses as the value of an object key; no field is materialised, only syntax is checked."""
     wrapped = F.concat(F.lit('{"k":'), text, F.lit("}"))
-    return F.json_object_keys(wrapped).isNotNull()
+    return F.from_json(wrapped, _WRAPPER_CHECK, _WRAPPER_OPTIONS)["_corrupt"].isNull()
 
 
 def fields_array(text: Column) -> Column:

@@ -315,3 +315,33 @@ def zone_peak_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
     return A.congestion_episodes(classified(spark, root))
+
+
+# --- metric runs that write tables ----------------------------------------
+
+def metrics_full_run(spark: SparkSession, root: str) -> DataFrame:
+    """Full run over the stored lake lines into a fresh output folder under the shared root."""
+    from roadpulse.plans import metrics_run
+    from roadpulse.workspace import new_run_dir
+    out = f"{new_run_dir(spark, 'metrics_output')}"
+    lines_path = f"{root.rstrip('/')}/lake_lines.parquet"
+    report = metrics_run.metrics_full_run(spark, T.lake_lines(spark, root), lines_path, out)
+    return spark.createDataFrame(report.collect(), report.schema)
+
+
+REFRESH_CUTOFF = "2024-03-18T00:00:00+00:00"
+
+
+def metrics_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build the tables as of the cutoff, then refresh the dates touched by files written after it."""
+    import datetime as dt
+
+    from roadpulse.plans import metrics_run
+    from roadpulse.workspace import new_run_dir
+    cutoff = dt.datetime.fromisoformat(REFRESH_CUTOFF)
+    out = new_run_dir(spark, "metrics_output")
+    lines, files = T.lake_lines(spark, root), T.lake_files(spark, root)
+    new_files = files.filter(F.col("modified_at") > F.lit(cutoff).cast("timestamp")).select("file_path")
+    before = lines.join(new_files, "file_path", "left_anti")
+    metrics_run.metrics_full_run(spark, before, "lake_lines", out)
+    return metrics_run.metrics_refresh(spark, lines, files, out, cutoff)

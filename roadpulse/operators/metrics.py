@@ -7,8 +7,6 @@ once per run, the cube is small (keys, not readings), and every mean is
 computed from exact decimal sums, so rolling up never averages averages.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -162,23 +160,24 @@ def extreme_hotspots(hotspots: DataFrame, n: int = 5) -> DataFrame:
 
 
 def metrics_consistency(zone: DataFrame, road: DataFrame, hourly: DataFrame, hotspots: DataFrame) -> DataFrame:
-    """Per date, the reading and congested totals of the four tables and whether they agree."""
-    parts = [
-        zone.groupBy("date").agg(F.sum("total_measurements").alias("zone_total")),
-        road.groupBy("date").agg(F.sum("total_measurements").alias("road_total"),
-                                 F.sum("congestion_count").alias("road_congested")),
-        hourly.groupBy("date").agg(F.sum("total_measurements").alias("hourly_total")),
-        hotspots.groupBy("date").agg(F.sum("congestion_events").alias("hotspot_events")),
-    ]
-    joined = reduce(lambda a, b: a.join(b, a["date"].eqNullSafe(b["date"]), "full")
-                    .select(F.coalesce(a["date"], b["date"]).alias("date"),
-                            *[a[c] for c in a.columns if c != "date"], *[b[c] for c in b.columns if c != "date"]),
-                    parts)
+    """Per date, the reading and congested totals of the four tables and whether they agree.
+
+    The tables are stacked (no joins): each contributes its own columns and
+    zeros elsewhere, then one aggregation per date adds them up.
+    """
     cols = ["zone_total", "road_total", "hourly_total", "road_congested", "hotspot_events"]
-    joined = joined.select("date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+
+    def part(df, **given):
+        return df.select("date", *[F.col(given[c]).cast("long").alias(c) if c in given else F.lit(0).cast("long").alias(c)
+                                   for c in cols])
+    stacked = (part(zone, zone_total="total_measurements")
+               .unionByName(part(road, road_total="total_measurements", road_congested="congestion_count"))
+               .unionByName(part(hourly, hourly_total="total_measurements"))
+               .unionByName(part(hotspots, hotspot_events="congestion_events")))
+    g = stacked.groupBy("date").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in cols])
     ok = ((F.col("zone_total") == F.col("road_total")) & (F.col("road_total") == F.col("hourly_total"))
           & (F.col("road_congested") == F.col("hotspot_events")))
-    return joined.withColumn("consistent", ok)
+    return g.withColumn("consistent", ok)
 
 
 def daily_road_ranking(road: DataFrame, k: int = 3) -> DataFrame:

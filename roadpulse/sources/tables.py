@@ -5,8 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 TOPIC_COLUMNS = ["msg_id", "topic", "topic_partition", "topic_offset", "arrival_time", "msg_key", "value"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Split an input that arrives in fewer partitions than the cluster has cores.
+
+    A large table already scans in many splits and is returned unchanged; a
+    single-file table is redistributed so per-row parsing uses every core.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 def sensor_messages(spark: SparkSession, root: str) -> DataFrame:
