@@ -25,23 +25,31 @@ ISO_SHAPE = (
 )
 
 
-def _group(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, ISO_SHAPE, i)
-
-
-def _or_default(g: Column, default: str) -> Column:
-    return F.when(g == "", F.lit(default)).otherwise(g)
+def _offset_text(c: Column) -> Column:
+    """The trailing Z or +HH:MM / -HH:MM of a well-shaped time, '' when absent."""
+    return F.regexp_extract(c, ISO_SHAPE, 8)
 
 
 def written_parts(c: Column) -> dict[str, Column]:
-    """Regex groups of the written time; empty strings for absent parts."""
+    """Parts of the written time; empty strings for absent parts.
+
+    The shape is checked once by the pattern; once it holds, every part sits at
+    a fixed position of the text without its offset, so plain substrings
+    suffice (one pattern evaluation for the offset instead of one per part).
+    """
+    off = _offset_text(c)
+    core = c.substr(F.lit(1), F.length(c) - F.length(off))
     return {
-        "year": _group(c, 1), "month": _group(c, 2), "day": _group(c, 3),
-        "hour": _group(c, 4), "minute": _group(c, 5), "second": _group(c, 6),
-        "fraction": _group(c, 7), "offset": _group(c, 8),
+        "year": core.substr(1, 4), "month": core.substr(6, 2), "day": core.substr(9, 2),
+        "hour": core.substr(12, 2), "minute": core.substr(15, 2), "second": core.substr(18, 2),
+        "fraction": core.substr(21, 6), "offset": off,
     }
 
 
+def _or_default(g: Column, default: str) -> Column:
+    return F.when(g == "", F.lit(default)).otherwise(g)
+
+
 def written_clock(c: Column) -> Column:
     """The time as written, offset ignored, as timestamp_ntz; NULL if not a valid ISO time."""
     p = written_parts(c)
