@@ -212,8 +212,9 @@ def dedupe_keyed(df: DataFrame, key: list[str], order: list[str], keep: list[str
     for k in key:
         c = F.col(k).isNull()
         null_key = c if null_key is None else (null_key | c)
+    fields = order + [c for c in keep if c not in order]
     winners = (df.filter(~null_key).groupBy(*key)
-               .agg(F.max(F.struct(*[F.col(c) for c in order + keep])).alias("_w"))
+               .agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("_w"))
                .select(*key, *[F.col("_w")[c].alias(c) for c in keep]))
     passthrough = df.filter(null_key).select(*key, *keep)
     return winners.unionByName(passthrough)

@@ -42,15 +42,16 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return jsonrec.with_decoded(lines, "line").withColumnRenamed("decoded", "_is_object")
 
 
-def lake_scan(lines: DataFrame, date_range: tuple[str, str] | None = None) -> DataFrame:
+def lake_scan(lines: DataFrame, date_range: tuple[str, str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """Typed readings from lake lines; lines under '_' directories or not JSON objects are left out.
 
     Columns: file_path, year, month, day, zone_dir and the ten wire fields read
     from the payload (never from the path).
     """
+    keep = list(keep or [])
     df = lines.filter(~under_hidden_directory(F.col("file_path")))
     df = df.select(
-        "file_path", "line",
+        *keep, "file_path", "line",
         path_part(F.col("file_path"), "year").try_cast("int").alias("year"),
         path_part(F.col("file_path"), "month").try_cast("int").alias("month"),
         path_part(F.col("file_path"), "day").try_cast("int").alias("day"),
@@ -60,7 +61,8 @@ def lake_scan(lines: DataFrame, date_range: tuple[str, str] | None = None) -> Da
         lo, hi = date_range
         df = df.filter(_dir_date().between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
     df = decode_lines(df).filter(F.col("_is_object"))
-    return materialize(df.select("file_path", "year", "month", "day", "zone_dir", *coerce.lake_fields(F.col("_f"))))
+    return materialize(df.select(*keep, "file_path", "year", "month", "day", "zone_dir",
+                                 *coerce.lake_fields(F.col("_f"))))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
