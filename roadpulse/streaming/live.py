@@ -79,6 +79,8 @@ def start_alerts(records: DataFrame, path: str, checkpoint: str, trigger: dict |
 # --- deduplication ---------------------------------------------------------------
 
 DEDUPE_KEY = ["year", "month", "day", "zone_dir", "sensor_key", "timestamp"]
+SURVIVOR_SCHEMA = ("msg_id bigint, sensor_key string, timestamp bigint, vehicle_count int, arrival_time timestamp, "
+                   "topic_partition int, topic_offset bigint, year string, month string, day string, zone_dir string")
 
 
 def _dedupe_input(records: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def start_dedupe(records: DataFrame, path: str, checkpoint: str, trigger: dict |
         fresh = spark.read.parquet(new_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
         touched = fresh.select(*dirs).distinct()
         try:
-            old = spark.read.parquet(path).select(*cols).join(touched, dirs, "left_semi")
+            old = spark.read.schema(SURVIVOR_SCHEMA).parquet(path).select(*cols).join(touched, dirs, "left_semi")
         except Exception as err:  # first batch: the table does not exist yet
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
@@ -118,7 +120,8 @@ def start_dedupe(records: DataFrame, path: str, checkpoint: str, trigger: dict |
 
 
 def survivors(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("msg_id", *DEDUPE_KEY, "vehicle_count")
+    # Directory values stay text ('03', not 3): the schema names the partition column types.
+    return spark.read.schema(SURVIVOR_SCHEMA).parquet(path).select("msg_id", *DEDUPE_KEY, "vehicle_count")
 
 
 # --- partial-aggregate tables ----------------------------------------------------
