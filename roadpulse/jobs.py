@@ -345,3 +345,33 @@ def metrics_refresh(spark: SparkSession, root: str) -> DataFrame:
     before = lines.join(new_files, "file_path", "left_anti")
     metrics_run.metrics_full_run(spark, before, "lake_lines", out)
     return metrics_run.metrics_refresh(spark, lines, files, out, cutoff)
+
+
+# --- lake maintenance ------------------------------------------------------
+
+def lake_dedupe_merge(spark: SparkSession, root: str) -> DataFrame:
+    from roadpulse.plans import lake_maintenance
+    return lake_maintenance.lake_dedupe_merge(T.lake_lines(spark, root), T.lake_files(spark, root))
+
+
+def lake_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Plan and write the compacted lake into a fresh folder; returns the per-directory report."""
+    from roadpulse.plans import lake_maintenance
+    from roadpulse.workspace import new_run_dir
+    lines, files = T.lake_lines(spark, root), T.lake_files(spark, root)
+    plan = lake_maintenance.compaction_plan(lines, files)
+    out = new_run_dir(spark, "lake_compaction")
+    plan.write.parquet(f"{out}/plan")
+    plan = spark.read.parquet(f"{out}/plan")
+    lake_maintenance.write_compacted(lines, plan, f"{out}/lake")
+    return plan
+
+
+def lake_catchup_from_commits(spark: SparkSession, root: str) -> DataFrame:
+    """Land the lake-lander group's backlog in a fresh lake and record its new positions."""
+    from roadpulse.plans import lake_maintenance
+    from roadpulse.workspace import new_run_dir
+    work = new_run_dir(spark, "lake_catchup")
+    backlog = lake_maintenance.backlog_for(T.sensor_messages(spark, root), T.offset_commits(spark, root), "lake-lander")
+    return lake_maintenance.catch_up(spark, backlog, f"{work}/lake", f"{work}/ledger", f"{work}/commits",
+                                     "lake-lander", f"{work}/cp")
