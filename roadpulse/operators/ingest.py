@@ -87,32 +87,38 @@ def validate_strict(messages: DataFrame) -> DataFrame:
     return judge_strict(messages).select("msg_id", "valid", "reject_reason")
 
 
-def _lake_measure_fails(v: Column, lo, hi) -> Column:
-    t = coerce.json_type(v)
-    x = F.try_variant_get(v, "$", "double")
+_LAKE_MEASURES = ("vehicle_count", "average_speed", "occupancy_rate")
+
+
+def with_lake_inputs(decoded: DataFrame) -> DataFrame:
+    """Extract once what the lenient rules inspect: JSON types, numeric values, the event-time text."""
+    f = F.col("_f")
+    cols = [coerce.as_string(f["event_time"]).alias("_et")]
+    for m in _LAKE_MEASURES:
+        cols += [coerce.json_type(f[m]).alias(f"_t_{m}"), F.try_variant_get(f[m], "$", "double").alias(f"_x_{m}")]
+    d = decoded.select("*", *cols)
+    return d.withColumn("_et_ok", timefmt.iso_valid(F.col("_et")))
+
+
+def _lake_measure_fails(m: str, lo, hi) -> Column:
+    t, x = F.col(f"_t_{m}"), F.col(f"_x_{m}")
     typed = coerce.is_number(t) | (t == "BOOLEAN")
     finite = ~F.isnan(x) & (F.abs(x) != float("inf"))
     return ~F.coalesce(typed & finite & x.between(lo, hi), F.lit(False))
 
 
 def lake_reason(limits: dict | None = None) -> Column:
-    """First failed lenient rule over ``decoded`` and ``_f``; NULL when valid."""
+    """First failed lenient rule over the columns added by ``with_lake_inputs``; NULL when valid."""
     lim = LAKE_LIMITS if limits is None else limits
     f = F.col("_f")
     missing = None
     for k in LAKE_REQUIRED:
         m = f[k].isNull()
         missing = m if missing is None else (missing | m)
-    et = f["event_time"]
-    et_ok = (coerce.json_type(et) == "STRING") & timefmt.iso_valid(coerce.as_string(et))
-    return (
-        F.when(~F.col("decoded"), F.lit("malformed"))
-        .when(missing, F.lit("missing_field"))
-        .when(_lake_measure_fails(f["vehicle_count"], *lim["vehicle_count"]), F.lit("vehicle_count"))
-        .when(_lake_measure_fails(f["average_speed"], *lim["average_speed"]), F.lit("average_speed"))
-        .when(_lake_measure_fails(f["occupancy_rate"], *lim["occupancy_rate"]), F.lit("occupancy_rate"))
-        .when(~F.coalesce(et_ok, F.lit(False)), F.lit("event_time"))
-    )
+    reason = F.when(~F.col("decoded"), F.lit("malformed")).when(missing, F.lit("missing_field"))
+    for m in _LAKE_MEASURES:
+        reason = reason.when(_lake_measure_fails(m, *lim[m]), F.lit(m))
+    return reason.when(~F.coalesce(F.col("_et").isNotNull() & F.col("_et_ok"), F.lit(False)), F.lit("event_time"))
 
 
 def with_route(df: DataFrame) -> DataFrame:
@@ -122,8 +128,7 @@ def with_route(df: DataFrame) -> DataFrame:
     zone key goes to ``unknown``; a null or non-string zone cannot be routed.
     """
     f = F.col("_f")
-    et = coerce.as_string(f["event_time"])
-    parts = timefmt.written_parts(et)
+    parts = timefmt.written_parts(F.col("_et"))
     zone_v = f["zone"]
     zone_s = coerce.as_string(zone_v)
     zone_dir = F.when(zone_v.isNull(), F.lit("unknown")).otherwise(zone_directory(zone_s))
@@ -138,7 +143,7 @@ def with_route(df: DataFrame) -> DataFrame:
 
 def judge_lake(messages: DataFrame, whole_document: bool = False, limits: dict | None = None) -> DataFrame:
     """Decoded records with ``lake_reason``, ``lake_valid`` and routing columns."""
-    d = decode(messages, whole_document=whole_document)
+    d = with_lake_inputs(decode(messages, whole_document=whole_document))
     d = d.withColumn("lake_reason", lake_reason(limits)).withColumn("lake_valid", F.col("lake_reason").isNull())
     return materialize(with_route(d))
 

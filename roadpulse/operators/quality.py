@@ -36,6 +36,7 @@ def judge_both(messages: DataFrame) -> DataFrame:
     """Records judged by both rule sets from a single decode."""
     j = I.with_strict_fields(I.decode(messages))
     j = j.withColumn("reject_reason", I.strict_reason()).withColumn("valid", F.col("reject_reason").isNull())
+    j = I.with_lake_inputs(j)
     j = j.withColumn("lake_reason", I.lake_reason()).withColumn("lake_valid", F.col("lake_reason").isNull())
     return materialize(j)
 
@@ -78,7 +79,7 @@ def measure_quality_by_date(derived: DataFrame) -> DataFrame:
 def late_arrivals(messages: DataFrame, late_seconds: int = 300) -> DataFrame:
     """Per UTC event date: records, late and early arrivals, worst lateness and the late share."""
     j = I.judge_lake(messages).filter(F.col("lake_valid"))
-    inst = timefmt.event_instant(coerce.as_string(F.col("_f")["event_time"]), "UTC")
+    inst = timefmt.event_instant(F.col("_et"), "UTC")
     j = j.withColumn("_inst", inst).filter(F.col("_inst").isNotNull())
     late_us = clock.instant_micros(F.col("arrival_time")) - clock.ntz_micros(F.col("_inst"))
     j = j.select(timefmt.metric_date(F.col("_inst")).alias("date"), late_us.alias("_late_us"))
