@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state exactly.
+"""SQL statements (DuckDB dialect) for queries whose result plain SQL can state exactly.
 
 Each statement lives in ``operators/sql/<query>.sql`` beside the operators and
 reads the stored tables as views named after them. Tests compare each query
