@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 EXACT_TYPE = "decimal(18,6)"
 
 
-def exact(c: Column) -> Column:
-    """A measure as an exact decimal; NULL, NaN, infinite or huge values give NULL."""
-    return c.try_cast(EXACT_TYPE)
+# Integer quantities (counts, millisecond differences) are carried as decimal(20, 0).
+EXACT_INTEGRAL_TYPE = "decimal(20,0)"
+
+
+def exact(c: Column, integral: bool = False) -> Column:
+    """A measure as an exact decimal; NULL, NaN, infinite or out-of-range values give NULL."""
+    return c.try_cast(EXACT_INTEGRAL_TYPE if integral else EXACT_TYPE)
 
 
 def r2(c: Column) -> Column:
@@ -25,8 +29,8 @@ def r2(c: Column) -> Column:
     return F.round(c, 2).cast("double")
 
 
-def exact_sum(c: Column) -> Column:
-    return F.sum(exact(c))
+def exact_sum(c: Column, integral: bool = False) -> Column:
+    return F.sum(exact(c, integral))
 
 
 def mean_of(total: Column, n: Column) -> Column:
@@ -34,9 +38,9 @@ def mean_of(total: Column, n: Column) -> Column:
     return r2(F.try_divide(total.cast("decimal(28,6)"), n.cast("decimal(20,0)")))
 
 
-def exact_mean(c: Column) -> Column:
+def exact_mean(c: Column, integral: bool = False) -> Column:
     """Aggregate: r(mean of c), NULLs skipped, NULL over no values."""
-    return mean_of(exact_sum(c), F.count(c))
+    return mean_of(exact_sum(c, integral), F.count(c))
 
 
 def pct(part: Column, whole: Column) -> Column:

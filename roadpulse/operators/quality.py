@@ -118,7 +118,7 @@ def clock_skew_by_sensor(messages: DataFrame, skew_ms: int = 10_000) -> DataFram
     inst_ms = F.floor(clock.ntz_micros(F.col("event_instant")) / 1000).cast("long")
     r = r.select("sensor_id", (F.col("timestamp") - inst_ms).alias("skew")).filter(F.col("skew").isNotNull())
     return r.groupBy("sensor_id").agg(
-        F.count(F.lit(1)).alias("readings"), exact_mean(F.col("skew")).alias("mean_skew_ms"),
+        F.count(F.lit(1)).alias("readings"), exact_mean(F.col("skew"), integral=True).alias("mean_skew_ms"),
         F.max(F.abs("skew")).alias("max_abs_skew_ms"),
         F.count_if(F.abs("skew") > skew_ms).alias("skewed_readings"))
 
