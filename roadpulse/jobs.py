@@ -350,21 +350,25 @@ def metrics_refresh(spark: SparkSession, root: str) -> DataFrame:
 # --- lake maintenance ------------------------------------------------------
 
 def lake_dedupe_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Survivors of the merge; directories holding repeated keys are rewritten into a fresh folder."""
     from roadpulse.plans import lake_maintenance
-    return lake_maintenance.lake_dedupe_merge(T.lake_lines(spark, root), T.lake_files(spark, root))
+    from roadpulse.workspace import new_run_dir
+    lines, files = T.lake_lines(spark, root), T.lake_files(spark, root)
+    out = new_run_dir(spark, "lake_dedupe_merge")
+    lake_maintenance.lake_dedupe_merge(lines, files).write.parquet(f"{out}/survivors")
+    survivors = spark.read.parquet(f"{out}/survivors")
+    lake_maintenance.merge_directories(spark, survivors, lines, files, f"{out}/merged")
+    return survivors
 
 
 def lake_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Plan and write the compacted lake into a fresh folder; returns the per-directory report."""
     from roadpulse.plans import lake_maintenance
     from roadpulse.workspace import new_run_dir
-    lines, files = T.lake_lines(spark, root), T.lake_files(spark, root)
-    plan = lake_maintenance.compaction_plan(lines, files)
     out = new_run_dir(spark, "lake_compaction")
-    plan.write.parquet(f"{out}/plan")
-    plan = spark.read.parquet(f"{out}/plan")
-    lake_maintenance.write_compacted(lines, plan, f"{out}/lake")
-    return plan
+    report = lake_maintenance.compact_lake(spark, T.lake_lines(spark, root), T.lake_files(spark, root), out)
+    report.write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
 
 
 def lake_catchup_from_commits(spark: SparkSession, root: str) -> DataFrame:
