@@ -25,9 +25,15 @@ def lake_inventory(files: DataFrame) -> DataFrame:
 
 
 def lake_duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Lines stored two or more times in the same directory."""
-    per_file = (lines.withColumn("dir", directory(F.col("file_path")))
-                .groupBy("dir", "line", "file_path").agg(F.count(F.lit(1)).alias("_n")))
+    """Lines stored two or more times in the same directory.
+
+    Candidates are found on (directory, 64-bit hash of the line) so that only
+    lines whose hash repeats are shuffled with their text.
+    """
+    d = lines.withColumn("dir", directory(F.col("file_path"))).withColumn("_h", F.xxhash64("line"))
+    repeated = d.groupBy("dir", "_h").count().filter(F.col("count") >= 2).select("dir", "_h")
+    d = d.join(repeated, ["dir", "_h"], "left_semi")
+    per_file = d.groupBy("dir", "line", "file_path").agg(F.count(F.lit(1)).alias("_n"))
     g = per_file.groupBy("dir", "line").agg(
         F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("files"),
         F.min("file_path").alias("first_file"), F.max("file_path").alias("last_file"))

@@ -94,8 +94,16 @@ def late_arrivals(messages: DataFrame, late_seconds: int = 300) -> DataFrame:
 
 
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
-    """Values sent byte-identically by two or more records."""
-    g = messages.groupBy("value").agg(
+    """Values sent byte-identically by two or more records.
+
+    A first pass shuffles only 64-bit hashes of the values; the values
+    themselves are shuffled only for records whose hash repeats, and the exact
+    grouping by value then drops hash collisions.
+    """
+    hashed = messages.withColumn("_h", F.xxhash64("value"))
+    repeated = hashed.groupBy("_h").count().filter(F.col("count") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    g = candidates.groupBy("_h", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("arrival_time", "msg_id")).alias("_first"),
         F.min("arrival_time").alias("first_arrival"), F.max("arrival_time").alias("last_arrival"),

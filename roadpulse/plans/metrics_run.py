@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import classify as C
+from roadpulse.functions.paths import path_part
 from roadpulse.operators import metrics as M
 from roadpulse.sources.lake import lake_scan, quarantine
 from roadpulse.workspace import new_run_dir
@@ -90,6 +91,24 @@ def touched_dates(lines: DataFrame, files: DataFrame, cutoff: dt.datetime, repor
             .select("date").distinct())
 
 
+def lines_near_dates(lines: DataFrame, dates: DataFrame) -> DataFrame:
+    """Lines that can hold readings of the given metric dates, chosen from their paths before parsing.
+
+    A reading is stored under the day its event time names as written; an
+    offset moves its metric date by less than a day, so only directories of
+    the day before, the day itself and the day after are read. Lines whose path
+    names no day are kept.
+    """
+    near = dates.select(F.explode(F.array(
+        *[F.date_add(F.col("date").cast("date"), k) for k in (-1, 0, 1)])).alias("_dir_date")).distinct()
+    y, m, d = (path_part(F.col("file_path"), k) for k in ("year", "month", "day"))
+    dir_date = F.format_string("%s-%s-%s", y, m, d).try_cast("date")
+    tagged = lines.withColumn("_dir_date", dir_date)
+    dated = tagged.join(near, "_dir_date", "left_semi")
+    undated = tagged.filter(F.col("_dir_date").isNull())
+    return dated.unionByName(undated).drop("_dir_date")
+
+
 def metrics_refresh(spark: SparkSession, lines: DataFrame, files: DataFrame, output_path: str,
                     cutoff: dt.datetime, run_time: dt.datetime | None = None,
                     reporting_zone: str = "UTC") -> DataFrame:
@@ -104,7 +123,7 @@ def metrics_refresh(spark: SparkSession, lines: DataFrame, files: DataFrame, out
     dates_path = f"{new_run_dir(spark, 'metrics_refresh')}/dates"
     touched_dates(lines, files, cutoff, reporting_zone).write.mode("overwrite").parquet(dates_path)
     dates = spark.read.parquet(dates_path)
-    readings = C.classify(lake_scan(lines), reporting_zone).join(dates, "date", "left_semi")
+    readings = C.classify(lake_scan(lines_near_dates(lines, dates)), reporting_zone).join(dates, "date", "left_semi")
     cube = _write_cube(spark, readings, "metrics_refresh")
     for name, (build, _) in _BUILDERS.items():
         (build(cube, clock).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
