@@ -7,6 +7,8 @@ the known measure meets the CRITICAL bound, otherwise its level is unknown
 (NULL), which never counts as congested.
 """
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,12 @@ def congestion_level(occupancy: Column, speed: Column, road_type: Column,
     return fallback if expr is None else expr.otherwise(fallback)
 
 
+@functools.cache
+def default_level_of(occupancy: str, speed: str, road_type: str) -> Column:
+    """congestion_level with the default bounds over named columns (built once, reused)."""
+    return congestion_level(F.col(occupancy), F.col(speed), F.col(road_type))
+
+
 def is_congested(level: Column) -> Column:
     """HIGH or CRITICAL; NULL level counts as not congested."""
     return F.coalesce(level.isin(*CONGESTED_LEVELS), F.lit(False))

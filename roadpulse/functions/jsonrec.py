@@ -10,6 +10,8 @@ array (rejects anything after the object except a closing bracket) and as the
 value of an object (rejects a trailing bracket). Only a bare object passes both.
 """
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,18 +75,22 @@ def with_decoded(df, text_col: str, whole_document: bool = False):
     expression into every later reference (predicate pushdown inlines project
     aliases), re-parsing the text once per field referenced.
     """
+    parsed, after = _decode_columns(text_col, whole_document)
+    df = df.select("*", parsed)
+    return df.select(*[c for c in df.columns if c != "_p"], *after)
+
+
+@functools.cache
+def _decode_columns(text_col: str, whole_document: bool) -> tuple:
     text = F.col(text_col)
     arr = document_array(text) if whole_document else fields_array(text)
-    parsed = F.struct(arr.alias("arr"), _closes_cleanly(text).alias("closes"))
-    df = df.select("*", F.explode(F.array(parsed)).alias("_p"))
-    df = df.withColumn("decoded", decoded_from(text, F.col("_p.arr"), F.col("_p.closes")))
-    first = F.when(F.col("decoded"), F.col("_p.arr").getItem(0))
+    parsed = F.explode(F.array(F.struct(arr.alias("arr"), _closes_cleanly(text).alias("closes")))).alias("_p")
+    decoded = decoded_from(text, F.col("_p.arr"), F.col("_p.closes"))
+    first = F.when(decoded, F.col("_p.arr").getItem(0))
     if whole_document:
-        df = df.withColumn("_doc", first)
-        df = df.withColumn("_f", F.when(F.col("decoded"), fields_of_document(F.col("_doc"))))
-    else:
-        df = df.withColumn("_f", first)
-    return df.drop("_p")
+        return parsed, (decoded.alias("decoded"), first.alias("_doc"),
+                        F.when(decoded, fields_of_document(first)).alias("_f"))
+    return parsed, (decoded.alias("decoded"), first.alias("_f"))
 
 
 def fields_of_document(doc: Column) -> Column:

@@ -13,6 +13,4 @@ def materialize(df: DataFrame) -> DataFrame:
     reference. Generator outputs are plain attributes and are computed once.
     The generator runs inside the same stage: no shuffle, no extra scan.
     """
-    cols = df.columns
-    return df.select(F.explode(F.array(F.struct(*[F.col(c) for c in cols]))).alias("_m")) \
-        .select(*[F.col("_m")[c].alias(c) for c in cols])
+    return df.select(F.inline(F.array(F.struct(*df.columns))))

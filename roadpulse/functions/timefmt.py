@@ -15,6 +15,8 @@ Two readings of a time are used:
 Nothing here depends on the session time zone.
 """
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -110,3 +112,19 @@ def metric_date(ts: Column) -> Column:
 
 def metric_hour(ts: Column) -> Column:
     return F.hour(ts)
+
+
+# Cached builders for a named column: the expressions are reused by every DataFrame.
+@functools.cache
+def written_parts_of(name: str) -> dict[str, Column]:
+    return written_parts(F.col(name))
+
+
+@functools.cache
+def iso_valid_of(name: str) -> Column:
+    return iso_valid(F.col(name))
+
+
+@functools.cache
+def event_instant_of(name: str, reporting_zone: str = "UTC") -> Column:
+    return event_instant(F.col(name), reporting_zone)

@@ -4,6 +4,8 @@ These wire sources to operators; all logic lives in ``roadpulse.operators``,
 ``roadpulse.plans`` and ``roadpulse.streaming``.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from roadpulse.operators import metrics as M
 from roadpulse.operators import offsets as O
 from roadpulse.operators import quality as Q
 from roadpulse.operators import registry as R
+from roadpulse.plans import lake_maintenance, metrics_run
 from roadpulse.sources import lake as L
 from roadpulse.sources import tables as T
+from roadpulse.workspace import new_run_dir
 
 
 # --- topic records -------------------------------------------------------
@@ -321,8 +325,6 @@ def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 def metrics_full_run(spark: SparkSession, root: str) -> DataFrame:
     """Full run over the stored lake lines into a fresh output folder under the shared root."""
-    from roadpulse.plans import metrics_run
-    from roadpulse.workspace import new_run_dir
     out = f"{new_run_dir(spark, 'metrics_output')}"
     lines_path = f"{root.rstrip('/')}/lake_lines.parquet"
     report = metrics_run.metrics_full_run(spark, T.lake_lines(spark, root), lines_path, out)
@@ -334,10 +336,6 @@ REFRESH_CUTOFF = "2024-03-18T00:00:00+00:00"
 
 def metrics_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Build the tables as of the cutoff, then refresh the dates touched by files written after it."""
-    import datetime as dt
-
-    from roadpulse.plans import metrics_run
-    from roadpulse.workspace import new_run_dir
     cutoff = dt.datetime.fromisoformat(REFRESH_CUTOFF)
     out = new_run_dir(spark, "metrics_output")
     lines, files = T.lake_lines(spark, root), T.lake_files(spark, root)
@@ -351,8 +349,6 @@ def metrics_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def lake_dedupe_merge(spark: SparkSession, root: str) -> DataFrame:
     """Survivors of the merge; directories holding repeated keys are rewritten into a fresh folder."""
-    from roadpulse.plans import lake_maintenance
-    from roadpulse.workspace import new_run_dir
     lines, files = T.lake_lines(spark, root), T.lake_files(spark, root)
     out = new_run_dir(spark, "lake_dedupe_merge")
     lake_maintenance.lake_dedupe_merge(lines, files).write.parquet(f"{out}/survivors")
@@ -363,8 +359,6 @@ def lake_dedupe_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def lake_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Plan and write the compacted lake into a fresh folder; returns the per-directory report."""
-    from roadpulse.plans import lake_maintenance
-    from roadpulse.workspace import new_run_dir
     out = new_run_dir(spark, "lake_compaction")
     report = lake_maintenance.compact_lake(spark, T.lake_lines(spark, root), T.lake_files(spark, root), out)
     report.write.parquet(f"{out}/report")
@@ -373,8 +367,6 @@ def lake_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 def lake_catchup_from_commits(spark: SparkSession, root: str) -> DataFrame:
     """Land the lake-lander group's backlog in a fresh lake and record its new positions."""
-    from roadpulse.plans import lake_maintenance
-    from roadpulse.workspace import new_run_dir
     work = new_run_dir(spark, "lake_catchup")
     backlog = lake_maintenance.backlog_for(T.sensor_messages(spark, root), T.offset_commits(spark, root), "lake-lander")
     return lake_maintenance.catch_up(spark, backlog, f"{work}/lake", f"{work}/ledger", f"{work}/commits",

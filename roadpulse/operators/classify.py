@@ -10,15 +10,18 @@ from roadpulse.functions.plan import materialize
 
 def derive_time(readings: DataFrame, reporting_zone: str = "UTC") -> DataFrame:
     """Add event_timestamp (timestamp_ntz in the reporting zone), date ('yyyy-MM-dd') and hour_of_day."""
-    ts = timefmt.event_instant(F.col("event_time"), reporting_zone)
+    ts = timefmt.event_instant_of("event_time", reporting_zone)
     df = materialize(readings.withColumn("event_timestamp", ts))
     return (df.withColumn("date", timefmt.metric_date(F.col("event_timestamp")))
               .withColumn("hour_of_day", timefmt.metric_hour(F.col("event_timestamp"))))
 
 
 def congestion_level(derived: DataFrame, thresholds: dict | None = None, default: dict | None = None) -> DataFrame:
-    level = congestion.congestion_level(F.col("occupancy_rate"), F.col("average_speed"), F.col("road_type"),
-                                        thresholds, default)
+    if thresholds is None and default is None:
+        level = congestion.default_level_of("occupancy_rate", "average_speed", "road_type")
+    else:
+        level = congestion.congestion_level(F.col("occupancy_rate"), F.col("average_speed"), F.col("road_type"),
+                                            thresholds, default)
     return derived.withColumn("congestion_level", level)
 
 

@@ -9,6 +9,8 @@ the same on a batch or a streaming DataFrame.
   reaches the metrics.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,20 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return d.select("msg_id", "decoded", F.when(F.col("decoded"), F.col("_text")).alias("doc"))
 
 
+# Column builders below are cached: an expression built from column names can be
+# used by any DataFrame, and building large expression trees is not free.
+@functools.cache
+def _strict_field_columns() -> tuple:
+    return tuple(coerce.strict_fields(F.col("_f")))
+
+
+def _freeze(limits: dict) -> tuple:
+    return tuple(sorted((k, tuple(v)) for k, v in limits.items()))
+
+
 def with_strict_fields(decoded: DataFrame) -> DataFrame:
     """Add the ten strictly coerced wire fields (NULL for records that do not decode)."""
-    return decoded.select("*", *coerce.strict_fields(F.col("_f")))
+    return decoded.select("*", *_strict_field_columns())
 
 
 def coerce_readings(messages: DataFrame) -> DataFrame:
@@ -60,7 +73,12 @@ def _empty(c: Column) -> Column:
 
 def strict_reason(limits: dict | None = None) -> Column:
     """First failed strict rule over decoded + strictly coerced columns; NULL when valid."""
-    lim = STRICT_LIMITS if limits is None else limits
+    return _strict_reason(_freeze(STRICT_LIMITS if limits is None else limits))
+
+
+@functools.cache
+def _strict_reason(frozen: tuple) -> Column:
+    lim = dict(frozen)
     vc, sp, oc = F.col("vehicle_count"), F.col("average_speed"), F.col("occupancy_rate")
     return (
         F.when(~F.col("decoded"), F.lit("malformed"))
@@ -71,7 +89,7 @@ def strict_reason(limits: dict | None = None) -> Column:
         .when(vc.isNull() | ~vc.between(*lim["vehicle_count"]), F.lit("vehicle_count"))
         .when(sp.isNull() | F.isnan(sp) | ~sp.between(*lim["average_speed"]), F.lit("average_speed"))
         .when(oc.isNull() | F.isnan(oc) | ~oc.between(*lim["occupancy_rate"]), F.lit("occupancy_rate"))
-        .when(~timefmt.iso_valid(F.col("event_time")), F.lit("event_time"))
+        .when(~timefmt.iso_valid_of("event_time"), F.lit("event_time"))
         .when(F.col("timestamp").isNull(), F.lit("timestamp"))
     )
 
@@ -90,14 +108,19 @@ def validate_strict(messages: DataFrame) -> DataFrame:
 _LAKE_MEASURES = ("vehicle_count", "average_speed", "occupancy_rate")
 
 
-def with_lake_inputs(decoded: DataFrame) -> DataFrame:
-    """Extract once what the lenient rules inspect: JSON types, numeric values, the event-time text."""
+@functools.cache
+def _lake_input_columns() -> tuple:
     f = F.col("_f")
     cols = [coerce.as_string(f["event_time"]).alias("_et")]
     for m in _LAKE_MEASURES:
         cols += [coerce.json_type(f[m]).alias(f"_t_{m}"), F.try_variant_get(f[m], "$", "double").alias(f"_x_{m}")]
-    d = decoded.select("*", *cols)
-    return d.withColumn("_et_ok", timefmt.iso_valid(F.col("_et")))
+    return tuple(cols)
+
+
+def with_lake_inputs(decoded: DataFrame) -> DataFrame:
+    """Extract once what the lenient rules inspect: JSON types, numeric values, the event-time text."""
+    d = decoded.select("*", *_lake_input_columns())
+    return d.withColumn("_et_ok", timefmt.iso_valid_of("_et"))
 
 
 def _lake_measure_fails(m: str, lo, hi) -> Column:
@@ -109,7 +132,12 @@ def _lake_measure_fails(m: str, lo, hi) -> Column:
 
 def lake_reason(limits: dict | None = None) -> Column:
     """First failed lenient rule over the columns added by ``with_lake_inputs``; NULL when valid."""
-    lim = LAKE_LIMITS if limits is None else limits
+    return _lake_reason(_freeze(LAKE_LIMITS if limits is None else limits))
+
+
+@functools.cache
+def _lake_reason(frozen: tuple) -> Column:
+    lim = dict(frozen)
     f = F.col("_f")
     missing = None
     for k in LAKE_REQUIRED:
@@ -127,18 +155,21 @@ def with_route(df: DataFrame) -> DataFrame:
     The date comes from the event time as written, offset ignored; a missing
     zone key goes to ``unknown``; a null or non-string zone cannot be routed.
     """
+    return df.select("*", *_route_columns())
+
+
+@functools.cache
+def _route_columns() -> tuple:
     f = F.col("_f")
-    parts = timefmt.written_parts(F.col("_et"))
+    parts = timefmt.written_parts_of("_et")
     zone_v = f["zone"]
     zone_s = coerce.as_string(zone_v)
     zone_dir = F.when(zone_v.isNull(), F.lit("unknown")).otherwise(zone_directory(zone_s))
     valid = F.col("lake_reason").isNull()
     routed = valid & zone_dir.isNotNull()
-    return (df.withColumn("routed", routed)
-            .withColumn("year", F.when(routed, parts["year"]))
-            .withColumn("month", F.when(routed, parts["month"]))
-            .withColumn("day", F.when(routed, parts["day"]))
-            .withColumn("zone_dir", F.when(routed, zone_dir)))
+    return (routed.alias("routed"), F.when(routed, parts["year"]).alias("year"),
+            F.when(routed, parts["month"]).alias("month"), F.when(routed, parts["day"]).alias("day"),
+            F.when(routed, zone_dir).alias("zone_dir"))
 
 
 def judge_lake(messages: DataFrame, whole_document: bool = False, limits: dict | None = None) -> DataFrame:
@@ -190,7 +221,7 @@ def landed_records(messages: DataFrame) -> DataFrame:
 def enrich_calendar(messages: DataFrame, ingestion_time: Column | None = None) -> DataFrame:
     """Strictly valid readings plus ingestion time and the written year, month, day and hour."""
     d = judge_strict(messages).filter(F.col("valid"))
-    p = timefmt.written_parts(F.col("event_time"))
+    p = timefmt.written_parts_of("event_time")
     ts = F.current_timestamp() if ingestion_time is None else ingestion_time
     return d.select(
         "msg_id", *jsonrec.WIRE_FIELDS, ts.alias("ingestion_time"),

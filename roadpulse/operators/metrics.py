@@ -7,6 +7,8 @@ once per run, the cube is small (keys, not readings), and every mean is
 computed from exact decimal sums, so rolling up never averages averages.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -39,6 +41,11 @@ def traffic_cube(classified: DataFrame) -> DataFrame:
     s_x / c_x: exact sum / count of each measure over all rows, and
     hs_x / hc_x over congested rows only.
     """
+    return classified.groupBy(*CUBE_KEYS).agg(*_cube_aggregates())
+
+
+@functools.cache
+def _cube_aggregates() -> tuple:
     cong = congestion.is_congested(F.col("congestion_level"))
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(cong.cast("long")).alias("n_c"),
             F.sum(F.col("vehicle_count").cast("long")).alias("tv")]
@@ -46,13 +53,14 @@ def traffic_cube(classified: DataFrame) -> DataFrame:
         aggs += [F.sum(exact(F.col(c))).alias(f"s_{k}"), F.count(c).alias(f"c_{k}"),
                  F.sum(F.when(cong, exact(F.col(c)))).alias(f"hs_{k}"),
                  F.count(F.when(cong, F.col(c))).alias(f"hc_{k}")]
-    return classified.groupBy(*CUBE_KEYS).agg(*aggs)
+    return tuple(aggs)
 
 
 def _sum(c: str) -> Column:
     return F.sum(c)
 
 
+@functools.cache
 def _mean(k: str, prefix: str = "") -> Column:
     return mean_of(F.sum(f"{prefix}s_{k}").cast("decimal(28,6)"), F.sum(f"{prefix}c_{k}"))
 

@@ -79,7 +79,7 @@ def measure_quality_by_date(derived: DataFrame) -> DataFrame:
 def late_arrivals(messages: DataFrame, late_seconds: int = 300) -> DataFrame:
     """Per UTC event date: records, late and early arrivals, worst lateness and the late share."""
     j = I.judge_lake(messages).filter(F.col("lake_valid"))
-    inst = timefmt.event_instant(F.col("_et"), "UTC")
+    inst = timefmt.event_instant_of("_et", "UTC")
     j = j.withColumn("_inst", inst).filter(F.col("_inst").isNotNull())
     late_us = clock.instant_micros(F.col("arrival_time")) - clock.ntz_micros(F.col("_inst"))
     j = j.select(timefmt.metric_date(F.col("_inst")).alias("date"), late_us.alias("_late_us"))
@@ -117,7 +117,7 @@ def strict_readings(messages: DataFrame) -> DataFrame:
     """Strictly valid readings with their UTC event instant (``event_instant``) and arrival time."""
     j = I.judge_strict(messages).filter(F.col("valid"))
     return materialize(j.select("msg_id", "topic_partition", "topic_offset", "arrival_time", *jsonrec.WIRE_FIELDS,
-                                timefmt.event_instant(F.col("event_time"), "UTC").alias("event_instant")))
+                                timefmt.event_instant_of("event_time", "UTC").alias("event_instant")))
 
 
 def clock_skew_by_sensor(messages: DataFrame, skew_ms: int = 10_000) -> DataFrame:
@@ -163,8 +163,11 @@ def write_audit(messages: DataFrame) -> DataFrame:
     d = I.judge_lake(messages)
     d = d.select(clock.utc_date(F.col("arrival_time")).alias("arrival_date"), "routed",
                  "year", "month", "day", "zone_dir")
-    g = d.groupBy("arrival_date").agg(
-        F.count(F.lit(1)).alias("received"), F.count_if(F.col("routed")).alias("written"),
-        F.count_distinct("year", "month", "day", "zone_dir").alias("directories"))
+    # Two-level aggregation: per (day, directory) first, so counting directories needs no distinct.
+    per_dir = d.groupBy("arrival_date", "year", "month", "day", "zone_dir").agg(
+        F.count(F.lit(1)).alias("_received"), F.count_if(F.col("routed")).alias("_written"))
+    g = per_dir.groupBy("arrival_date").agg(
+        F.sum("_received").alias("received"), F.sum("_written").alias("written"),
+        F.count_if(F.col("_written") > 0).alias("directories"))
     return g.select("arrival_date", "received", "written", (F.col("received") - F.col("written")).alias("failed"),
                     "directories")

@@ -6,6 +6,8 @@ which case the date range is applied to partition columns and prunes whole
 directories at planning time.
 """
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,19 +52,24 @@ def lake_scan(lines: DataFrame, date_range: tuple[str, str] | None = None, keep:
     """
     keep = list(keep or [])
     df = lines.filter(~under_hidden_directory(F.col("file_path")))
-    df = df.select(
-        *keep, "file_path", "line",
-        path_part(F.col("file_path"), "year").try_cast("int").alias("year"),
-        path_part(F.col("file_path"), "month").try_cast("int").alias("month"),
-        path_part(F.col("file_path"), "day").try_cast("int").alias("day"),
-        path_part(F.col("file_path"), "zone").alias("zone_dir"),
-    )
+    df = df.select(*keep, "file_path", "line", *_path_columns())
     if date_range is not None:
         lo, hi = date_range
         df = df.filter(_dir_date().between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
     df = decode_lines(df).filter(F.col("_is_object"))
-    return materialize(df.select(*keep, "file_path", "year", "month", "day", "zone_dir",
-                                 *coerce.lake_fields(F.col("_f"))))
+    return materialize(df.select(*keep, "file_path", "year", "month", "day", "zone_dir", *_lake_field_columns()))
+
+
+@functools.cache
+def _path_columns() -> tuple:
+    p = F.col("file_path")
+    return (path_part(p, "year").try_cast("int").alias("year"), path_part(p, "month").try_cast("int").alias("month"),
+            path_part(p, "day").try_cast("int").alias("day"), path_part(p, "zone").alias("zone_dir"))
+
+
+@functools.cache
+def _lake_field_columns() -> tuple:
+    return tuple(coerce.lake_fields(F.col("_f")))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
