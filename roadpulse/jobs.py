@@ -20,7 +20,7 @@ from roadpulse.operators import registry as R
 from roadpulse.plans import lake_maintenance, metrics_run
 from roadpulse.sources import lake as L
 from roadpulse.sources import tables as T
-from roadpulse.workspace import new_run_dir
+from roadpulse.workspace import new_run_dir, stage
 
 
 # --- topic records -------------------------------------------------------
@@ -128,7 +128,7 @@ def extreme_hotspots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metrics_consistency(spark: SparkSession, root: str) -> DataFrame:
-    cube = _cube(spark, root).cache()
+    cube = stage(_cube(spark, root), "metrics_consistency")
     t = F.current_timestamp()
     return M.metrics_consistency(M.zone_metrics(cube, t), M.road_metrics(cube, t),
                                  M.hourly_metrics(cube, t), M.congestion_hotspots(cube, t))
@@ -327,8 +327,7 @@ def metrics_full_run(spark: SparkSession, root: str) -> DataFrame:
     """Full run over the stored lake lines into a fresh output folder under the shared root."""
     out = f"{new_run_dir(spark, 'metrics_output')}"
     lines_path = f"{root.rstrip('/')}/lake_lines.parquet"
-    report = metrics_run.metrics_full_run(spark, T.lake_lines(spark, root), lines_path, out)
-    return spark.createDataFrame(report.collect(), report.schema)
+    return metrics_run.metrics_full_run(spark, T.lake_lines(spark, root), lines_path, out)
 
 
 REFRESH_CUTOFF = "2024-03-18T00:00:00+00:00"

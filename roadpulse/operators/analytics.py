@@ -7,6 +7,7 @@ from pyspark.sql.window import Window
 from roadpulse.functions import congestion
 from roadpulse.functions.numeric import mean_of, pct
 from roadpulse.operators import runs
+from roadpulse.workspace import stage
 
 
 def _mean(k: str) -> F.Column:
@@ -95,7 +96,7 @@ def congestion_episodes(classified: DataFrame, gap_seconds: int = 900,
         F.max(congestion.is_congested(lvl).cast("int")).alias("_cong"),
         F.max((lvl == "CRITICAL").cast("int")).alias("_crit"),
         F.max("occupancy_rate").alias("_occ"))
-    steps = steps.withColumn("_tb", F.lit(0))
+    steps = stage(steps.withColumn("_tb", F.lit(0)), "congestion_episodes")
     s = runs.with_previous(steps, "sensor_id", "event_timestamp", "_tb", ["_cong"], bucket_seconds)
     prev = F.col("_prev")
     continues = (prev.isNotNull() & (prev["_cong"] == 1)
@@ -115,6 +116,7 @@ def stuck_sensors(readings: DataFrame, min_run: int = 20,
     """Runs of at least ``min_run`` consecutive readings repeating exactly the same measures."""
     measures = ["vehicle_count", "average_speed", "occupancy_rate"]
     r = readings.filter(F.col("event_instant").isNotNull()).select("sensor_id", "msg_id", "event_instant", *measures)
+    r = stage(r, "stuck_sensors")
     r = runs.with_previous(r, "sensor_id", "event_instant", "msg_id", measures, bucket_seconds)
     prev = F.col("_prev")
     same = prev.isNotNull()

@@ -238,19 +238,26 @@ def wire_publish(messages: DataFrame) -> DataFrame:
     return d.select("msg_id", value.alias("value"))
 
 
-def dedupe_keyed(df: DataFrame, key: list[str], order: list[str], keep: list[str]) -> DataFrame:
-    """Keep, per key, the row with the greatest ``order`` tuple; rows with a NULL key column pass through.
-
-    Runs as one aggregation whose partial stage already drops superseded rows
-    inside each input partition before the shuffle.
+def dedupe_keyed(df: DataFrame, key: list[str], order: list[str], keep: list[str],
+                 unique: str | None = None) -> DataFrame:
+    """Keep, per key, the row with the greatest ``order`` tuple; rows with a NULL key column all survive.
+
+    With ``unique`` (a column unique per row) everything runs as one
+    aggregation: a keyless row gets its own group through that column. The
+    partial stage already drops superseded rows inside each input split
+    before the shuffle.
     """
     null_key = None
     for k in key:
         c = F.col(k).isNull()
         null_key = c if null_key is None else (null_key | c)
     fields = order + [c for c in keep if c not in order]
-    winners = (df.filter(~null_key).groupBy(*key)
-               .agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("_w"))
+    best = F.max(F.struct(*[F.col(c) for c in fields])).alias("_w")
+    if unique is not None:
+        solo = F.when(null_key, F.col(unique)).alias("_solo")
+        return (df.groupBy(*key, solo).agg(best)
+                .select(*key, *[F.col("_w")[c].alias(c) for c in keep]))
+    winners = (df.filter(~null_key).groupBy(*key).agg(best)
                .select(*key, *[F.col("_w")[c].alias(c) for c in keep]))
     passthrough = df.filter(null_key).select(*key, *keep)
     return winners.unionByName(passthrough)
@@ -263,5 +270,6 @@ def dedupe_readings(messages: DataFrame) -> DataFrame:
                  F.regexp_replace(F.col("sensor_id"), "/", "_").alias("sensor_key"),
                  "timestamp", "vehicle_count", "arrival_time", "topic_partition", "topic_offset")
     out = dedupe_keyed(d, ["year", "month", "day", "zone_dir", "sensor_key", "timestamp"],
-                       ["arrival_time", "topic_partition", "topic_offset"], ["msg_id", "vehicle_count"])
+                       ["arrival_time", "topic_partition", "topic_offset"], ["msg_id", "vehicle_count"],
+                       unique="msg_id")
     return out.select("msg_id", "year", "month", "day", "zone_dir", "sensor_key", "timestamp", "vehicle_count")

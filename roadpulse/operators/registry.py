@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import clock, timefmt
 from roadpulse.functions.numeric import pct
+from roadpulse.workspace import stage
 
 
 def sensor_last_seen(sensors: DataFrame, readings: DataFrame) -> DataFrame:
@@ -68,6 +69,8 @@ def silent_sensors(sensors: DataFrame, readings: DataFrame) -> DataFrame:
     days are generated from its own service period (no registry-by-calendar
     product), then kept only if some reading falls on that day.
     """
+    readings = stage(readings.filter(F.col("event_instant").isNotNull()).select("sensor_id", "event_instant"),
+                     "silent_sensors")
     days = (readings.filter(F.col("event_instant").isNotNull())
             .select(F.col("event_instant").cast("date").alias("date")).distinct())
     span = days.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))

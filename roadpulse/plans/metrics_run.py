@@ -10,6 +10,7 @@ counted) and overwrites only those date partitions of the four tables.
 """
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,18 +63,39 @@ def metrics_full_run(spark: SparkSession, lines: DataFrame, input_path: str, out
     """
     out = output_path.rstrip("/")
     clock = _clock_literal(run_time)
-    bad = quarantine(lines)
     cube = _write_cube(spark, C.classify(lake_scan(lines), reporting_zone), "metrics_full_run")
-    report = cube_report(cube, input_path, output_path, clock)
-    if report.first()["records_processed"] == 0:
+    report_row = cube_report(cube, input_path, output_path, clock).first()
+    report = spark.createDataFrame([report_row], _REPORT_SCHEMA)
+    if report_row["records_processed"] == 0:
         return report
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    for name, (build, _) in _BUILDERS.items():
-        build(cube, clock).write.mode("overwrite").partitionBy("date").parquet(f"{out}/{name}")
-    report.write.mode("overwrite").json(f"{out}/reports")
+    writes = [lambda: quarantine(lines).write.mode("overwrite").parquet(f"{out}/quarantine"),
+              lambda: report.write.mode("overwrite").json(f"{out}/reports")]
+    writes += [_table_writer(build(cube, clock), f"{out}/{name}") for name, (build, _) in _BUILDERS.items()]
+    _run_together(writes)
     return report
 
 
+_REPORT_SCHEMA = ("processing_time timestamp, input_path string, output_path string, records_processed bigint, "
+                  "zones_count bigint, roads_count bigint, metrics_generated int")
+
+
+def _table_writer(table: DataFrame, path: str, dynamic: bool = False):
+    """A write of one metric table: one file per date partition, replacing the table (or its dates)."""
+    def write() -> None:
+        w = table.repartition("date").write.mode("overwrite")
+        if dynamic:
+            w = w.option("partitionOverwriteMode", "dynamic")
+        w.partitionBy("date").parquet(path)
+    return write
+
+
+def _run_together(writes) -> None:
+    """Run independent writes as concurrent Spark jobs; the tables are small and share one cube."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
+
+
 def read_metric_table(spark: SparkSession, output_path: str, name: str) -> DataFrame:
     """A metric table written by a run, with its columns in order and ``date`` kept as text."""
     cols = _BUILDERS[name][1]
@@ -125,9 +147,8 @@ def metrics_refresh(spark: SparkSession, lines: DataFrame, files: DataFrame, out
     dates = spark.read.parquet(dates_path)
     readings = C.classify(lake_scan(lines_near_dates(lines, dates)), reporting_zone).join(dates, "date", "left_semi")
     cube = _write_cube(spark, readings, "metrics_refresh")
-    for name, (build, _) in _BUILDERS.items():
-        (build(cube, clock).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(f"{out}/{name}"))
+    _run_together([_table_writer(build(cube, clock), f"{out}/{name}", dynamic=True)
+                   for name, (build, _) in _BUILDERS.items()])
     zone = read_metric_table(spark, out, "zone_metrics")
     road = read_metric_table(spark, out, "road_metrics")
     totals = zone.agg(F.coalesce(F.sum("total_measurements"), F.lit(0)).cast("long").alias("records_processed"),

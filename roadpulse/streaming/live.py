@@ -114,7 +114,8 @@ def start_dedupe(records: DataFrame, path: str, checkpoint: str, trigger: dict |
             old = fresh.limit(0)
         both = old.unionByName(fresh)
         keyed = I.dedupe_keyed(both, DEDUPE_KEY, ["arrival_time", "topic_partition", "topic_offset"],
-                               ["msg_id", "vehicle_count", "arrival_time", "topic_partition", "topic_offset"])
+                               ["msg_id", "vehicle_count", "arrival_time", "topic_partition", "topic_offset"],
+                               unique="msg_id")
         overwrite_partitions(keyed.select(*cols).dropDuplicates(["msg_id"]), path, dirs)
     return _start(records, batch, checkpoint, trigger)
 

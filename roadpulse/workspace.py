@@ -7,7 +7,7 @@ sub-folder, so concurrent or repeated runs never collide.
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,3 +27,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_root(spark)}/roadpulse/checkpoints")
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write df once as Parquet under the shared root and read it back.
+
+    Used where a plan would otherwise evaluate an expensive input (JSON
+    parsing, classification) in several branches; the written table also cuts
+    the lineage, so a lost executor does not re-run the parsing.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, job)}/staged"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
