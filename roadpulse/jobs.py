@@ -20,6 +20,7 @@ from roadpulse.operators import registry as R
 from roadpulse.plans import lake_maintenance, metrics_run
 from roadpulse.sources import lake as L
 from roadpulse.sources import tables as T
+from roadpulse.sources.topic import publish_text
 from roadpulse.workspace import new_run_dir, stage
 
 
@@ -58,7 +59,12 @@ def dedupe_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wire_publish(spark: SparkSession, root: str) -> DataFrame:
-    return I.wire_publish(T.sensor_messages(spark, root))
+    """Encode strictly valid readings as wire messages and publish them to a text sink."""
+    out = new_run_dir(spark, "wire_publish")
+    I.wire_publish(T.sensor_messages(spark, root)).write.parquet(f"{out}/messages")
+    messages = spark.read.parquet(f"{out}/messages")
+    publish_text(messages, f"{out}/topic")
+    return messages
 
 
 # --- lake readings and metrics ----------------------------------------

@@ -75,3 +75,27 @@ def _lake_field_columns() -> tuple:
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lake lines that are not exactly one JSON object (directories starting with '_' included)."""
     return decode_lines(lines).filter(~F.col("_is_object")).select("file_path", "line")
+
+
+def list_lake_files(spark: SparkSession, root: str) -> DataFrame:
+    """The lake's file listing (file_path relative to root, size_bytes, modified_at), without reading contents.
+
+    Only the file metadata columns of the binaryFile source are selected, so
+    no file body is read. Folders starting with '_' are not listed.
+    """
+    root = root.rstrip("/")
+    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    rel = F.regexp_extract(F.col("path"), r"(year=[^/]*/month=[^/]*/day=[^/]*/zone=[^/]*/[^/]*)$", 1)
+    return df.select(rel.alias("file_path"), F.col("length").alias("size_bytes"),
+                     F.col("modificationTime").alias("modified_at"))
+
+
+def write_lake(landed: DataFrame, root: str) -> None:
+    """Append landed records (year, month, day, zone_dir, payload) as JSON lines under year=/month=/day=/zone=.
+
+    Records are clustered by directory first, so each task writes one file per
+    directory it holds instead of scattering small files.
+    """
+    (landed.select(F.col("payload").alias("value"), "year", "month", "day", F.col("zone_dir").alias("zone"))
+     .repartition(*LAKE_PARTITIONS)
+     .write.mode("append").partitionBy(*LAKE_PARTITIONS).text(root.rstrip("/")))

@@ -41,3 +41,15 @@ def file_topic(spark: SparkSession, path: str, files_per_trigger: int = 1) -> Da
     """Stored topic records (Parquet files) read as a stream, a bounded number of files per trigger."""
     return (spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", str(files_per_trigger))
             .parquet(path))
+
+
+def publish_kafka(values: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Send each row's ``value`` (one-line JSON) to the topic without a key."""
+    (values.select(F.col("value").cast("binary").alias("value"))
+     .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic).save())
+
+
+def publish_text(values: DataFrame, path: str) -> None:
+    """Write each row's ``value`` as one line of a text sink (the file form of a topic)."""
+    values.select("value").write.mode("append").text(path)
