@@ -13,8 +13,15 @@ _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def ntz_micros(ts_ntz: Column) -> Column:
-    """Microseconds since 1970-01-01 of a UTC wall-clock timestamp_ntz."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), ts_ntz)
+    """Microseconds since 1970-01-01 of a UTC wall-clock timestamp_ntz.
+
+    Built from the value's own fields (date, hour, minute, second), which
+    Spark reads from a timestamp_ntz without any time-zone conversion.
+    """
+    day_us = F.unix_date(ts_ntz.cast("date")).cast("long") * DAY_US
+    clock_us = (F.hour(ts_ntz) * 3600 + F.minute(ts_ntz) * 60).cast("long") * 1_000_000
+    second_us = (F.extract(F.lit("SECOND"), ts_ntz) * 1_000_000).cast("long")
+    return day_us + clock_us + second_us
 
 
 def instant_micros(ts: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadpulse.functions import congestion
+from roadpulse.functions import clock, congestion
 from roadpulse.functions.numeric import mean_of, pct
 from roadpulse.operators import runs
 from roadpulse.workspace import stage
@@ -99,8 +99,8 @@ def congestion_episodes(classified: DataFrame, gap_seconds: int = 900,
     steps = stage(steps.withColumn("_tb", F.lit(0)), "congestion_episodes")
     s = runs.with_previous(steps, "sensor_id", "event_timestamp", "_tb", ["_cong"], bucket_seconds)
     prev = F.col("_prev")
-    continues = (prev.isNotNull() & (prev["_cong"] == 1)
-                 & (F.timestamp_diff("MICROSECOND", prev["t"], F.col("event_timestamp")) <= gap_seconds * 1_000_000))
+    gap_us = clock.ntz_micros(F.col("event_timestamp")) - clock.ntz_micros(prev["t"])
+    continues = prev.isNotNull() & (prev["_cong"] == 1) & (gap_us <= gap_seconds * 1_000_000)
     member = F.col("_cong") == 1
     s = runs.with_run_start(s, "sensor_id", "event_timestamp", "_tb", member & ~continues)
     e = s.filter(member).groupBy("sensor_id", F.col("_run.t").alias("start_time")).agg(
