@@ -5,14 +5,29 @@ here keeps one partition per batch id and replaces it on a rerun, so a
 replayed batch rewrites the same rows instead of adding copies.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
+                          group_by: list[str] | None = None) -> None:
+    """Store a batch's rows in partition batch_id (under ``group_by`` partitions first, if given)."""
+    cols = list(group_by or []) + ["batch_id"]
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").format(fmt).save(path))
+     .partitionBy(*cols).format(fmt).save(path))
+
+
+def only_values(col: str, values: list) -> Column:
+    """A filter keeping rows whose ``col`` is one of ``values`` (NULL included when listed).
+
+    On a partition column this prunes the scan to those partitions.
+    """
+    present = [v for v in values if v is not None]
+    cond = F.col(col).isin(present) if present else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(col).isNull()
+    return cond
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:

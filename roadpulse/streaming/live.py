@@ -21,7 +21,12 @@ from roadpulse.operators import ingest as I
 from roadpulse.operators import metrics as M
 from roadpulse.operators import quality as Q
 from roadpulse.sources.lake import lake_scan
-from roadpulse.streaming.batches import overwrite_partitions, write_batch_partition
+from roadpulse.streaming.batches import only_values, overwrite_partitions, write_batch_partition
+
+# Stored cube partials: dates stay text (not inferred as dates) when read back.
+_CUBE_SCHEMA = ("zone string, road_id string, road_type string, hour_of_day int, n bigint, n_c bigint, tv bigint, "
+                + ", ".join(f"s_{k} decimal(28,6), c_{k} bigint, hs_{k} decimal(28,6), hc_{k} bigint" for k in "vso")
+                + ", date string, batch_id bigint")
 
 
 def landed_readings(records: DataFrame, reporting_zone: str = "UTC") -> DataFrame:
@@ -48,11 +53,16 @@ def start_metrics(records: DataFrame, out: str, checkpoint: str, trigger: dict |
     """Maintain zone, road, hourly and hotspot metric tables under ``out``."""
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
+        cube_path = f"{out}/_cube"
         cube = M.traffic_cube(landed_readings(df))
-        write_batch_partition(cube, f"{out}/_cube", batch_id)
-        stored = spark.read.parquet(f"{out}/_cube")
-        touched = stored.filter(F.col("batch_id") == batch_id).select(F.col("date").alias("_d")).distinct()
-        parts = stored.drop("batch_id").join(touched, F.col("date").eqNullSafe(F.col("_d")), "left_semi")
+        # Partials are stored per date and batch, so recomputing a date reads only that date's partials.
+        write_batch_partition(cube, cube_path, batch_id, group_by=["date"])
+        stored = spark.read.schema(_CUBE_SCHEMA).parquet(cube_path)
+        # The dates of one micro-batch are few; listing them lets the scan prune to their partitions.
+        dates = [r.date for r in stored.filter(F.col("batch_id") == batch_id).select("date").distinct().collect()]
+        if not dates:
+            return
+        parts = stored.filter(only_values("date", dates)).drop("batch_id")
         merged = parts.groupBy(*M.CUBE_KEYS).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in M.CUBE_KEYS])
         t = _trigger_clock()
         for name, build in (("zone_metrics", M.zone_metrics), ("road_metrics", M.road_metrics),
@@ -105,9 +115,13 @@ def start_dedupe(records: DataFrame, path: str, checkpoint: str, trigger: dict |
         new_path = f"{path}_incoming"
         write_batch_partition(new, new_path, batch_id)
         fresh = spark.read.parquet(new_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
-        touched = fresh.select(*dirs).distinct()
+        # The directories of one micro-batch are few; filtering on them prunes the survivor scan.
+        touched = [tuple(r) for r in fresh.select(*dirs).distinct().collect()]
+        if not touched:
+            return
+        keep_dirs = F.struct(*dirs).isin([F.struct(*[F.lit(v) for v in t]) for t in touched])
         try:
-            old = spark.read.schema(SURVIVOR_SCHEMA).parquet(path).select(*cols).join(touched, dirs, "left_semi")
+            old = spark.read.schema(SURVIVOR_SCHEMA).parquet(path).select(*cols).filter(keep_dirs)
         except Exception as err:  # first batch: the table does not exist yet
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
