@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roadpulse.functions import congestion
-from roadpulse.functions.numeric import exact, exact_mean, mean_of, pct, r2
+from roadpulse.functions.numeric import exact, exact_mean, mean_of, pct
 
 CUBE_KEYS = ["zone", "road_id", "road_type", "date", "hour_of_day"]
 _MEASURES = {"v": "vehicle_count", "s": "average_speed", "o": "occupancy_rate"}
