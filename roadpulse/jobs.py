@@ -373,6 +373,7 @@ def lake_compaction(spark: SparkSession, root: str) -> DataFrame:
 def lake_catchup_from_commits(spark: SparkSession, root: str) -> DataFrame:
     """Land the lake-lander group's backlog in a fresh lake and record its new positions."""
     work = new_run_dir(spark, "lake_catchup")
-    backlog = lake_maintenance.backlog_for(T.sensor_messages(spark, root), T.offset_commits(spark, root), "lake-lander")
-    return lake_maintenance.catch_up(spark, backlog, f"{work}/lake", f"{work}/ledger", f"{work}/commits",
-                                     "lake-lander", f"{work}/cp")
+    commits = T.offset_commits(spark, root)
+    backlog = lake_maintenance.backlog_for(T.sensor_messages(spark, root), commits, "lake-lander")
+    return lake_maintenance.catch_up(spark, backlog, f"{work}/lake", f"{work}/ledger", commits,
+                                     f"{work}/commits", "lake-lander", f"{work}/cp")
