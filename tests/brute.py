@@ -116,3 +116,17 @@ def zone_metrics(lines):
         out[k] = (mean(vc), mean([r["average_speed"] for r in rs]), mean([r["occupancy_rate"] for r in rs]),
                   len(rs), sum(total) if total else None, r2(Decimal(100 * cong) / len(rs)))
     return out
+
+
+def hotspots(lines):
+    """(zone, road_id, road_type, date) -> (events, occupancy, speed, vehicles, severity) over congested readings."""
+    groups = {}
+    for r in readings(lines):
+        if r["level"] in ("HIGH", "CRITICAL"):
+            groups.setdefault((r["zone"], r["road_id"], r["road_type"], r["date"]), []).append(r)
+    out = {}
+    for k, rs in groups.items():
+        occ = mean([r["occupancy_rate"] for r in rs])
+        grade = "EXTRÊME" if occ is not None and occ > 80 else "ÉLEVÉE" if occ is not None and occ > 70 else "MODÉRÉE"
+        out[k] = (len(rs), occ, mean([r["average_speed"] for r in rs]), mean([r["vehicle_count"] for r in rs]), grade)
+    return out

@@ -37,3 +37,13 @@ def test_tables_agree(spark, cube):
     rows = M.metrics_consistency(M.zone_metrics(cube, t), M.road_metrics(cube, t),
                                  M.hourly_metrics(cube, t), M.congestion_hotspots(cube, t)).collect()
     assert rows and all(r.consistent for r in rows)
+
+
+def test_hotspots_match_restatement(spark, tables, cube):
+    t = pq.read_table(f"{tables}/lake_lines.parquet").to_pydict()
+    want = brute.hotspots(zip(t["file_path"], t["line"]))
+    got = {(r.zone, r.road_id, r.road_type, r.date): (r.congestion_events, r.avg_occupancy_during_congestion,
+                                                     r.avg_speed_during_congestion, r.avg_vehicles_during_congestion,
+                                                     r.severity_level)
+           for r in M.congestion_hotspots(cube).collect()}
+    assert got == want

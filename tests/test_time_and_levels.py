@@ -66,3 +66,10 @@ def test_time_period(spark, hour, label):
 def test_severity(spark, occ, grade):
     df = spark.createDataFrame([(occ,)], "o double")
     assert df.select(congestion.severity_level(F.col("o")).alias("g")).first().g == grade
+
+
+def test_reporting_zone_converts_only_offset_times(spark):
+    df = spark.createDataFrame([("2024-03-01T08:15:00",), ("2024-03-01T08:15:00Z",), ("2024-03-01T23:30:00-05:00",)],
+                               "t string")
+    got = [r.x for r in df.select(timefmt.event_instant(F.col("t"), "Europe/Paris").alias("x")).collect()]
+    assert got == [dt.datetime(2024, 3, 1, 8, 15), dt.datetime(2024, 3, 1, 9, 15), dt.datetime(2024, 3, 2, 5, 30)]
