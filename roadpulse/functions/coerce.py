@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.jsonrec import STRING_FIELDS
 
+# Lane given to readings that do not name one.
+DEFAULT_LANE = "Voie_1"
+
 _INT_TEXT = r"^[ \t\n\r\f\u000b]*[+-]?[0-9]+[ \t\n\r\f\u000b]*$"
 _DECIMAL_TEXT = r"^[ \t\n\r\f\u000b]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\f\u000b]*$"
 
@@ -56,7 +59,8 @@ def strict_fields(fields: Column) -> list[Column]:
     """The ten wire fields as the strict consumer coerces them; a missing lane is Voie_1."""
     out = [as_string(fields[f]).alias(f) for f in STRING_FIELDS if f not in ("lane", "event_time")]
     return out + [
-        F.coalesce(as_string(fields["lane"]), F.lit("Voie_1")).alias("lane"),
+        F.when(fields["lane"].isNull() | F.is_variant_null(fields["lane"]), F.lit(DEFAULT_LANE))
+        .otherwise(as_string(fields["lane"])).alias("lane"),
         strict_integer(fields["vehicle_count"], "int").alias("vehicle_count"),
         strict_measure(fields["average_speed"]).alias("average_speed"),
         strict_measure(fields["occupancy_rate"]).alias("occupancy_rate"),
