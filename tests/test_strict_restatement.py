@@ -110,3 +110,53 @@ def test_lake_reasons_match_restatement(spark, data_dir, folder):
     got = {r.msg_id: r.reject_reason for r in I.validate_lake(spark.read.parquet(path)).collect()}
     diff = {k: (got.get(k), want[k]) for k in want if got.get(k) != want[k]}
     assert not diff, list(diff.items())[:10]
+
+
+def coerced(obj):
+    def text(k):
+        v = obj.get(k)
+        return v if isinstance(v, str) else None
+    lane = obj.get("lane")
+    return (text("sensor_id"), text("road_id"), text("road_type"), text("zone"),
+            "Voie_1" if lane is None else (lane if isinstance(lane, str) else None),
+            count(obj.get("vehicle_count"), 32), measure(obj.get("average_speed")),
+            measure(obj.get("occupancy_rate")), text("event_time"), count(obj.get("timestamp"), 64))
+
+
+def _same(a, b):
+    return all((x == y) or (isinstance(x, float) and isinstance(y, float) and math.isnan(x) and math.isnan(y))
+               for x, y in zip(a, b))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_coerced_fields_match_restatement(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder, "sensor_messages.parquet")
+    rows = pq.read_table(path, columns=["msg_id", "value"]).to_pylist()
+    want = {r["msg_id"]: coerced(obj) for r in rows if (obj := decode(r["value"])) is not None}
+    got = {r.msg_id: tuple(r)[1:] for r in I.coerce_readings(spark.read.parquet(path)).collect()}
+    assert set(got) == set(want)
+    diff = {k: (got[k], want[k]) for k in want if not _same(got[k], want[k])}
+    assert not diff, list(diff.items())[:5]
+
+
+def route(value):
+    obj = decode(value)
+    if lake_reason(value) is not None:
+        return None
+    if "zone" not in obj:
+        zone_dir = "unknown"
+    elif not isinstance(obj["zone"], str):
+        return (False, None, None, None, None)
+    else:
+        zone_dir = obj["zone"].replace("/", "_").replace(" ", "_")
+    t = obj["event_time"]
+    return (True, t[0:4], t[5:7], t[8:10], zone_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_partition_keys_match_restatement(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder, "sensor_messages.parquet")
+    rows = pq.read_table(path, columns=["msg_id", "value"]).to_pylist()
+    want = {r["msg_id"]: k for r in rows if (k := route(r["value"])) is not None}
+    got = {r.msg_id: tuple(r)[1:] for r in I.partition_keys(spark.read.parquet(path)).collect()}
+    assert got == want
