@@ -47,3 +47,16 @@ def test_hotspots_match_restatement(spark, tables, cube):
                                                      r.severity_level)
            for r in M.congestion_hotspots(cube).collect()}
     assert got == want
+
+
+def test_classified_readings_match_restatement(spark, tables):
+    import collections
+    t = pq.read_table(f"{tables}/lake_lines.parquet").to_pydict()
+    want = collections.Counter(
+        (r["zone"], r["road_id"], r["road_type"], r["vehicle_count"], r["average_speed"], r["occupancy_rate"],
+         r["date"], r["level"]) for r in brute.readings(zip(t["file_path"], t["line"])))
+    lines = spark.read.parquet(f"{tables}/lake_lines.parquet")
+    cols = ["zone", "road_id", "road_type", "vehicle_count", "average_speed", "occupancy_rate", "date",
+            "congestion_level"]
+    got = collections.Counter(tuple(r) for r in C.classify(lake_scan(lines)).select(*cols).collect())
+    assert got == want
