@@ -39,9 +39,14 @@ _WRAPPER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "
 
 
 def _closes_cleanly(text: Column) -> Column:
-    """The text parses as the value of an object key; no field is materialised, only syntax is checked."""
+    """The text parses as the value of an object key; no field is materialised, only syntax is checked.
+
+    The array wrapper can only be fooled by a ']' following the object, so
+    texts without any ']' skip this second parse.
+    """
     wrapped = F.concat(F.lit('{"k":'), text, F.lit("}"))
-    return F.from_json(wrapped, _WRAPPER_CHECK, _WRAPPER_OPTIONS)["_corrupt"].isNull()
+    check = F.from_json(wrapped, _WRAPPER_CHECK, _WRAPPER_OPTIONS)["_corrupt"].isNull()
+    return F.when(F.instr(text, "]") > 0, check).otherwise(F.lit(True))
 
 
 def fields_array(text: Column) -> Column:
