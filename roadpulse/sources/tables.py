@@ -11,11 +11,12 @@ def spread(df: DataFrame) -> DataFrame:
     A large table already scans in many splits and is returned unchanged; a
     single-file table is redistributed so per-row parsing uses every core.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without direct SparkContext access (remote clients) keep the scan as is
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
