@@ -34,14 +34,14 @@ def _clock(processing_time: Column | None) -> Column:
     return F.current_timestamp() if processing_time is None else processing_time
 
 
-def traffic_cube(classified: DataFrame) -> DataFrame:
+def traffic_cube(classified: DataFrame, extra_keys: tuple = ()) -> DataFrame:
     """Exact partial sums per (zone, road_id, road_type, date, hour_of_day).
 
     n: rows; n_c: congested rows; tv: sum of vehicle_count (long);
     s_x / c_x: exact sum / count of each measure over all rows, and
     hs_x / hc_x over congested rows only.
     """
-    return classified.groupBy(*CUBE_KEYS).agg(*_cube_aggregates())
+    return classified.groupBy(*CUBE_KEYS, *extra_keys).agg(*_cube_aggregates())
 
 
 @functools.cache

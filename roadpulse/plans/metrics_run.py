@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators import classify as C
 from roadpulse.functions.paths import path_part
 from roadpulse.operators import metrics as M
-from roadpulse.sources.lake import lake_scan, quarantine
+from roadpulse.sources.lake import lake_scan, scan_with_quarantine
 from roadpulse.workspace import new_run_dir
 
 METRIC_TABLES = ("zone_metrics", "road_metrics", "hourly_metrics", "congestion_hotspots")
@@ -36,10 +36,10 @@ def _clock_literal(run_time: dt.datetime | None) -> Column:
     return F.lit(t).cast("timestamp")
 
 
-def _write_cube(spark: SparkSession, classified: DataFrame, job: str) -> DataFrame:
+def _write_cube(spark: SparkSession, classified: DataFrame, job: str, extra_keys: tuple = ()) -> DataFrame:
     """Aggregate readings to the cube, store it once under the shared root and read it back."""
     path = f"{new_run_dir(spark, job)}/cube"
-    M.traffic_cube(classified).write.mode("overwrite").parquet(path)
+    M.traffic_cube(classified, extra_keys).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -63,12 +63,18 @@ def metrics_full_run(spark: SparkSession, lines: DataFrame, input_path: str, out
     """
     out = output_path.rstrip("/")
     clock = _clock_literal(run_time)
-    cube = _write_cube(spark, C.classify(lake_scan(lines), reporting_zone), "metrics_full_run")
+    # One pass over the lake: readings and not-object lines aggregate together; the quarantined
+    # lines are the cube rows keyed by _bad_file/_bad_line (n = how often each is stored).
+    scanned = C.classify(scan_with_quarantine(lines), reporting_zone)
+    both = _write_cube(spark, scanned, "metrics_full_run", ("_bad_file", "_bad_line"))
+    cube = both.filter(F.col("_bad_file").isNull()).drop("_bad_file", "_bad_line")
+    bad = both.filter(F.col("_bad_file").isNotNull()).select(
+        F.col("_bad_file").alias("file_path"), F.col("_bad_line").alias("line"), F.col("n").alias("copies"))
     report_row = cube_report(cube, input_path, output_path, clock).first()
     report = spark.createDataFrame([report_row], _REPORT_SCHEMA)
     if report_row["records_processed"] == 0:
         return report
-    writes = [lambda: quarantine(lines).write.mode("overwrite").parquet(f"{out}/quarantine"),
+    writes = [lambda: bad.write.mode("overwrite").parquet(f"{out}/quarantine"),
               lambda: report.write.mode("overwrite").json(f"{out}/reports")]
     writes += [_table_writer(build(cube, clock), f"{out}/{name}") for name, (build, _) in _BUILDERS.items()]
     _run_together(writes)

@@ -72,6 +72,23 @@ def _lake_field_columns() -> tuple:
     return tuple(coerce.lake_fields(F.col("_f")))
 
 
+def scan_with_quarantine(lines: DataFrame) -> DataFrame:
+    """lake_scan and the quarantine in one pass over the lines.
+
+    Lines that are JSON objects outside '_' folders become typed readings
+    (``_bad_file`` and ``_bad_line`` NULL); lines that are not objects, in any
+    folder, keep their path and text in ``_bad_file`` and ``_bad_line`` with
+    every reading column NULL.
+    """
+    hidden = under_hidden_directory(F.col("file_path"))
+    df = lines.select("file_path", "line", hidden.alias("_hidden"), *_path_columns())
+    df = decode_lines(df).filter(~(F.col("_is_object") & F.col("_hidden")))
+    bad = ~F.col("_is_object")
+    return materialize(df.select("file_path", "year", "month", "day", "zone_dir", *_lake_field_columns(),
+                                 F.when(bad, F.col("file_path")).alias("_bad_file"),
+                                 F.when(bad, F.col("line")).alias("_bad_line")))
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lake lines that are not exactly one JSON object (directories starting with '_' included)."""
     return decode_lines(lines).filter(~F.col("_is_object")).select("file_path", "line")

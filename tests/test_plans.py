@@ -57,3 +57,12 @@ def test_refresh_recomputes_only_touched_dates(spark, data_dir, tmp_path):
     assert _rows(after.filter(untouched)) == _rows(before.filter(untouched))
     again = metrics_run.metrics_refresh(spark, lines, files, out, cutoff, RUN)
     assert _rows(again) == _rows(refreshed)
+
+
+def test_full_run_quarantines_in_the_same_pass(spark, data_dir, tmp_path):
+    from roadpulse.operators.lakeops import corrupt_lake_lines
+    lines = spark.read.parquet(os.path.join(data_dir, "odd", "lake_lines.parquet"))
+    out = str(tmp_path / "metrics")
+    metrics_run.metrics_full_run(spark, lines, "lake", out, RUN)
+    got = spark.read.parquet(f"{out}/quarantine")
+    assert _rows(got) == _rows(corrupt_lake_lines(lines))
