@@ -22,13 +22,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/roadpulse/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point SparkContext checkpoints at the shared root (needed by DataFrame.checkpoint)."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_root(spark)}/roadpulse/checkpoints")
-
-
 def stage(df: DataFrame, job: str) -> DataFrame:
     """Write df once as Parquet under the shared root and read it back.
 

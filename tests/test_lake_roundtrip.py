@@ -41,3 +41,12 @@ def test_date_range_prunes_directories(spark, data_dir, tmp_path):
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
     days = {r.file_path.split("/")[2] for r in df.select("file_path").distinct().collect()}
     assert days <= {"day=10", "day=11"} and days
+
+
+def test_scan_of_stored_lines_honours_date_range(spark, data_dir):
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.01", "lake_lines.parquet"))
+    everything = lake_scan(lines)
+    some = lake_scan(lines, ("2024-03-10", "2024-03-12"))
+    want = everything.filter(F.make_date("year", "month", "day").between(F.lit("2024-03-10").cast("date"),
+                                                                         F.lit("2024-03-12").cast("date")))
+    assert some.count() == want.count() > 0
