@@ -122,7 +122,9 @@ def zone_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_report(spark: SparkSession, root: str) -> DataFrame:
-    return M.run_report(lake_scan(spark, root), f"{root.rstrip('/')}/lake_lines.parquet", "")
+    """Readings, distinct zones and roads: counted from the traffic cube, whose keys keep every value."""
+    return metrics_run.cube_report(_cube(spark, root), f"{root.rstrip('/')}/lake_lines.parquet", "",
+                                   F.current_timestamp())
 
 
 def zone_preview(spark: SparkSession, root: str) -> DataFrame:

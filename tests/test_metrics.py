@@ -60,3 +60,11 @@ def test_classified_readings_match_restatement(spark, tables):
             "congestion_level"]
     got = collections.Counter(tuple(r) for r in C.classify(lake_scan(lines)).select(*cols).collect())
     assert got == want
+
+
+def test_run_report_from_cube_matches_readings(spark, tables, cube):
+    from roadpulse.plans.metrics_run import cube_report
+    lines = spark.read.parquet(f"{tables}/lake_lines.parquet")
+    a = M.run_report(lake_scan(lines), "in", "out", F.current_timestamp()).first()
+    b = cube_report(cube, "in", "out", F.current_timestamp()).first()
+    assert (a.records_processed, a.zones_count, a.roads_count) == (b.records_processed, b.zones_count, b.roads_count)
