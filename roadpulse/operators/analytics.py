@@ -97,7 +97,8 @@ def congestion_episodes(classified: DataFrame, gap_seconds: int = 900,
         F.max((lvl == "CRITICAL").cast("int")).alias("_crit"),
         F.max("occupancy_rate").alias("_occ"))
     steps = stage(steps.withColumn("_tb", F.lit(0)), "congestion_episodes")
-    s = runs.with_previous(steps, "sensor_id", "event_timestamp", "_tb", ["_cong"], bucket_seconds)
+    s = stage(runs.with_previous(steps, "sensor_id", "event_timestamp", "_tb", ["_cong"], bucket_seconds),
+              "congestion_episodes")
     prev = F.col("_prev")
     gap_us = clock.ntz_micros(F.col("event_timestamp")) - clock.ntz_micros(prev["t"])
     continues = prev.isNotNull() & (prev["_cong"] == 1) & (gap_us <= gap_seconds * 1_000_000)
@@ -117,7 +118,8 @@ def stuck_sensors(readings: DataFrame, min_run: int = 20,
     measures = ["vehicle_count", "average_speed", "occupancy_rate"]
     r = readings.filter(F.col("event_instant").isNotNull()).select("sensor_id", "msg_id", "event_instant", *measures)
     r = stage(r, "stuck_sensors")
-    r = runs.with_previous(r, "sensor_id", "event_instant", "msg_id", measures, bucket_seconds)
+    r = stage(runs.with_previous(r, "sensor_id", "event_instant", "msg_id", measures, bucket_seconds),
+              "stuck_sensors")
     prev = F.col("_prev")
     same = prev.isNotNull()
     for m in measures:
