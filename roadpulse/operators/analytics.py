@@ -48,8 +48,13 @@ def speed_percentiles(derived: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def _sketch_distinct(c: str, lg_k: int = 12) -> F.Column:
-    """Distinct count from an HLL sketch (exact coupon list for small counts)."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)), F.lit(0))
+    """Distinct count from an HLL sketch (exact coupon list for small counts).
+
+    Values get a one-character prefix because the sketch skips empty strings,
+    while '' is a value of its own here; NULL stays NULL and is not counted.
+    """
+    value = F.concat(F.lit("v"), F.col(c))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)), F.lit(0))
 
 
 def approx_sensors_per_zone_day(derived: DataFrame) -> DataFrame:
