@@ -146,6 +146,11 @@ def daily_road_ranking(spark: SparkSession, root: str) -> DataFrame:
     return M.daily_road_ranking(road_metrics(spark, root))
 
 
+def zone_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day change of each zone's readings, vehicles and congestion rate."""
+    return M.zone_daily_trend(zone_metrics(spark, root))
+
+
 def recurring_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return M.recurring_hotspots(congestion_hotspots(spark, root))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roadpulse.functions import congestion
-from roadpulse.functions.numeric import exact, exact_mean, mean_of, pct
+from roadpulse.functions.numeric import exact, exact_mean, mean_of, pct, r2
 
 CUBE_KEYS = ["zone", "road_id", "road_type", "date", "hour_of_day"]
 _MEASURES = {"v": "vehicle_count", "s": "average_speed", "o": "occupancy_rate"}
@@ -207,3 +207,21 @@ def recurring_hotspots(hotspots: DataFrame, min_days: int = 3) -> DataFrame:
         F.count_distinct(F.when(F.col("severity_level") == congestion.SEVERITY_HIGH, F.col("date"))).alias("high_days"),
         F.sum("congestion_events").alias("events"), F.min("date").alias("first_date"), F.max("date").alias("last_date")))
     return g.filter(F.col("hotspot_days") >= min_days)
+
+
+def zone_daily_trend(zone_metrics_df: DataFrame) -> DataFrame:
+    """Day-over-day change per zone: readings, vehicles and congestion rate against the zone's previous date.
+
+    Runs on the daily zone table (one row per zone and date), so the window per
+    zone holds at most one row per day.
+    """
+    d = zone_metrics_df.filter(F.col("date").isNotNull())
+    w = Window.partitionBy("zone").orderBy("date")
+    prev = F.lag(F.struct("date", "total_measurements", "total_vehicles", "congestion_rate")).over(w)
+    d = d.withColumn("_prev", prev)
+    return d.select(
+        "zone", "date", "total_measurements", "total_vehicles", "congestion_rate",
+        F.col("_prev.date").alias("previous_date"),
+        (F.col("total_measurements") - F.col("_prev.total_measurements")).alias("measurements_change"),
+        (F.col("total_vehicles") - F.col("_prev.total_vehicles")).alias("vehicles_change"),
+        r2(F.col("congestion_rate") - F.col("_prev.congestion_rate")).alias("congestion_rate_change"))

@@ -68,3 +68,20 @@ def test_run_report_from_cube_matches_readings(spark, tables, cube):
     a = M.run_report(lake_scan(lines), "in", "out", F.current_timestamp()).first()
     b = cube_report(cube, "in", "out", F.current_timestamp()).first()
     assert (a.records_processed, a.zones_count, a.roads_count) == (b.records_processed, b.zones_count, b.roads_count)
+
+
+def test_zone_daily_trend_matches_previous_day(spark, cube):
+    zone = M.zone_metrics(cube).cache()
+    rows = {(r.zone, r.date): r for r in zone.filter(F.col("date").isNotNull()).collect()}
+    got = {(r.zone, r.date): r for r in M.zone_daily_trend(zone).collect()}
+    assert got.keys() == rows.keys()
+    for (z, d), r in got.items():
+        earlier = sorted(k[1] for k in rows if k[0] == z and k[1] < d)
+        if not earlier:
+            assert r.previous_date is None and r.measurements_change is None
+            continue
+        p = rows[(z, earlier[-1])]
+        assert r.previous_date == p.date
+        assert r.measurements_change == rows[(z, d)].total_measurements - p.total_measurements
+        if rows[(z, d)].congestion_rate is not None and p.congestion_rate is not None:
+            assert abs(r.congestion_rate_change - (rows[(z, d)].congestion_rate - p.congestion_rate)) < 0.006
