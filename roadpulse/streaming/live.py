@@ -1,15 +1,15 @@
 """Live tables maintained from the topic stream.
 
 Late records of any delay must still correct their group, so no watermark is
-used. Each trigger stores small per-batch partial results (exact sums and
-counts) in a partition named after the batch id, then recomputes only the
-groups that batch touched from all partials and replaces those partitions of
-the published table. A replayed batch overwrites its own partial, so results
-never double count, and rounded values are always derived from exact totals.
+used. Metric state is kept as exact sums and counts (never rounded values):
+per date for the metric tables, stamped with the last merged batch so a
+replayed batch is not counted twice; per batch id for the small counters,
+where a replay overwrites its own partition.
 """
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,10 +23,10 @@ from roadpulse.operators import quality as Q
 from roadpulse.sources.lake import lake_scan
 from roadpulse.streaming.batches import only_values, overwrite_partitions, write_batch_partition
 
-# Stored cube partials: dates stay text (not inferred as dates) when read back.
-_CUBE_SCHEMA = ("zone string, road_id string, road_type string, hour_of_day int, n bigint, n_c bigint, tv bigint, "
-                + ", ".join(f"s_{k} decimal(28,6), c_{k} bigint, hs_{k} decimal(28,6), hc_{k} bigint" for k in "vso")
-                + ", date string, batch_id bigint")
+# Stored cube state: dates stay text (not inferred as dates) when read back.
+_STATE_SCHEMA = ("zone string, road_id string, road_type string, hour_of_day int, n bigint, n_c bigint, tv bigint, "
+                 + ", ".join(f"s_{k} decimal(38,6), c_{k} bigint, hs_{k} decimal(38,6), hc_{k} bigint" for k in "vso")
+                 + ", last_batch bigint, date string")
 
 
 def landed_readings(records: DataFrame, reporting_zone: str = "UTC") -> DataFrame:
@@ -50,27 +50,57 @@ def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None) -> Streamin
 # --- metrics -----------------------------------------------------------------
 
 def start_metrics(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Maintain zone, road, hourly and hotspot metric tables under ``out``."""
+    """Maintain zone, road, hourly and hotspot metric tables under ``out``.
+
+    State is the traffic cube per date (``_state``), each date partition
+    stamped with the last batch merged into it. A batch merges its own cube
+    into the dates it touches, skipping dates already stamped with its id (a
+    replay), then republishes the four tables for those dates.
+    """
+    state_path = f"{out}/_state"
+
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        cube_path = f"{out}/_cube"
-        cube = M.traffic_cube(landed_readings(df))
-        # Partials are stored per date and batch, so recomputing a date reads only that date's partials.
-        write_batch_partition(cube, cube_path, batch_id, group_by=["date"])
-        stored = spark.read.schema(_CUBE_SCHEMA).parquet(cube_path)
-        # The dates of one micro-batch are few; listing them lets the scan prune to their partitions.
-        dates = [r.date for r in stored.filter(F.col("batch_id") == batch_id).select("date").distinct().collect()]
-        if not dates:
-            return
-        parts = stored.filter(only_values("date", dates)).drop("batch_id")
-        merged = parts.groupBy(*M.CUBE_KEYS).agg(*[F.sum(c).alias(c) for c in parts.columns if c not in M.CUBE_KEYS])
-        t = _trigger_clock()
-        for name, build in (("zone_metrics", M.zone_metrics), ("road_metrics", M.road_metrics),
-                            ("hourly_metrics", M.hourly_metrics), ("congestion_hotspots", M.congestion_hotspots)):
-            overwrite_partitions(build(merged, t), f"{out}/{name}", ["date"])
+        partial = M.traffic_cube(landed_readings(df)).persist()
+        try:
+            # The dates of one micro-batch are few; listing them lets every read prune to them.
+            dates = [r.date for r in partial.select("date").distinct().collect()]
+            if not dates:
+                return
+            state = _read_state(spark, state_path, dates)
+            if state is None:
+                todo = dates
+            else:
+                done = {r.date for r in state.filter(F.col("last_batch") >= batch_id).select("date").distinct().collect()}
+                todo = [d for d in dates if d not in done]
+            if todo:
+                parts = partial.filter(only_values("date", todo))
+                if state is not None:
+                    parts = state.filter(only_values("date", todo)).drop("last_batch").unionByName(parts)
+                sums = [F.sum(c).alias(c) for c in parts.columns if c not in M.CUBE_KEYS]
+                merged = parts.groupBy(*M.CUBE_KEYS).agg(*sums).withColumn("last_batch", F.lit(batch_id).cast("long"))
+                overwrite_partitions(merged, state_path, ["date"])
+            current = _read_state(spark, state_path, dates).drop("last_batch")
+            t = _trigger_clock()
+            for name, build in (("zone_metrics", M.zone_metrics), ("road_metrics", M.road_metrics),
+                                ("hourly_metrics", M.hourly_metrics), ("congestion_hotspots", M.congestion_hotspots)):
+                overwrite_partitions(build(current, t), f"{out}/{name}", ["date"])
+        finally:
+            partial.unpersist()
     return _start(records, batch, checkpoint, trigger)
 
 
+def _read_state(spark: SparkSession, path: str, dates: list) -> DataFrame | None:
+    """The stored cube rows of the given dates, or None before the first batch wrote any."""
+    try:
+        state = spark.read.schema(_STATE_SCHEMA).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+    return state.filter(only_values("date", dates))
+
+
 def metric_table(spark: SparkSession, out: str, name: str, columns: list[str]) -> DataFrame:
     df = spark.read.parquet(f"{out}/{name}")
     return df.withColumn("date", F.col("date").cast("string")).select(*columns)
