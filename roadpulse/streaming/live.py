@@ -141,26 +141,27 @@ def start_dedupe(records: DataFrame, path: str, checkpoint: str, trigger: dict |
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        new = _dedupe_input(df).select(*cols)
-        new_path = f"{path}_incoming"
-        write_batch_partition(new, new_path, batch_id)
-        fresh = spark.read.parquet(new_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
-        # The directories of one micro-batch are few; filtering on them prunes the survivor scan.
-        touched = [tuple(r) for r in fresh.select(*dirs).distinct().collect()]
-        if not touched:
-            return
-        keep_dirs = F.struct(*dirs).isin([F.struct(*[F.lit(v) for v in t]) for t in touched])
+        fresh = _dedupe_input(df).select(*cols).persist()
         try:
-            old = spark.read.schema(SURVIVOR_SCHEMA).parquet(path).select(*cols).filter(keep_dirs)
-        except Exception as err:  # first batch: the table does not exist yet
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            old = fresh.limit(0)
-        both = old.unionByName(fresh)
-        keyed = I.dedupe_keyed(both, DEDUPE_KEY, ["arrival_time", "topic_partition", "topic_offset"],
-                               ["msg_id", "vehicle_count", "arrival_time", "topic_partition", "topic_offset"],
-                               unique="msg_id")
-        overwrite_partitions(keyed.select(*cols).dropDuplicates(["msg_id"]), path, dirs)
+            # The directories of one micro-batch are few; filtering on them prunes the survivor scan.
+            touched = [tuple(r) for r in fresh.select(*dirs).distinct().collect()]
+            if not touched:
+                return
+            keep_dirs = F.struct(*dirs).isin([F.struct(*[F.lit(v) for v in t]) for t in touched])
+            try:
+                old = spark.read.schema(SURVIVOR_SCHEMA).parquet(path).select(*cols).filter(keep_dirs)
+            except AnalysisException as err:  # first batch: the table does not exist yet
+                if "PATH_NOT_FOUND" not in str(err):
+                    raise
+                old = fresh.limit(0)
+            # Merging is idempotent (a replayed record meets itself), so a replay changes nothing.
+            both = old.unionByName(fresh)
+            keyed = I.dedupe_keyed(both, DEDUPE_KEY, ["arrival_time", "topic_partition", "topic_offset"],
+                                   ["msg_id", "vehicle_count", "arrival_time", "topic_partition", "topic_offset"],
+                                   unique="msg_id")
+            overwrite_partitions(keyed.select(*cols).dropDuplicates(["msg_id"]), path, dirs)
+        finally:
+            fresh.unpersist()
     return _start(records, batch, checkpoint, trigger)
 
 
