@@ -1,10 +1,12 @@
 """Idempotent micro-batch writes.
 
-``foreachBatch`` may run a batch again after a failure. Every table written
-here keeps one partition per batch id and replaces it on a rerun, so a
-replayed batch rewrites the same rows instead of adding copies.
+``foreachBatch`` may run a batch again after a failure. Tables written here
+either keep one partition per batch id (replaced on a rerun) or keep keyed
+state whose partitions are stamped with the last merged batch id, so a
+replayed batch never adds copies or counts twice.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +36,42 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     """Replace exactly the partitions present in df."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
+
+
+def read_state(spark, path: str, schema: str, part_col: str, values: list):
+    """Stored state rows of the given partitions, or None before anything was written."""
+    try:
+        state = spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+    return state.filter(only_values(part_col, values))
+
+
+def merge_into_state(partial: DataFrame, path: str, schema: str, part_col: str, batch_id: int,
+                     keys: list[str], merges: dict) -> None:
+    """Merge a batch's partial aggregates into keyed state, once per batch.
+
+    State is partitioned by ``part_col``; every partition carries the id of
+    the last batch merged into it. A partition already stamped with this
+    batch id (a replay after a failure) is left as it is; the others are
+    rewritten with their merged rows (dynamic partition overwrite).
+    ``merges`` maps each value column to its merge function (sum, max, ...).
+    """
+    spark = partial.sparkSession
+    parts = [r[0] for r in partial.select(part_col).distinct().collect()]
+    if not parts:
+        return
+    state = read_state(spark, path, schema, part_col, parts)
+    done = set() if state is None else {
+        r[0] for r in state.filter(F.col("last_batch") >= batch_id).select(part_col).distinct().collect()}
+    todo = [p for p in parts if p not in done]
+    if not todo:
+        return
+    src = partial.filter(only_values(part_col, todo)).select(part_col, *keys, *merges)
+    if state is not None:
+        src = state.filter(only_values(part_col, todo)).select(part_col, *keys, *merges).unionByName(src)
+    merged = (src.groupBy(part_col, *keys).agg(*[fn(c).alias(c) for c, fn in merges.items()])
+              .withColumn("last_batch", F.lit(batch_id).cast("long")))
+    overwrite_partitions(merged, path, [part_col])

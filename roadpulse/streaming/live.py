@@ -21,7 +21,7 @@ from roadpulse.operators import ingest as I
 from roadpulse.operators import metrics as M
 from roadpulse.operators import quality as Q
 from roadpulse.sources.lake import lake_scan
-from roadpulse.streaming.batches import only_values, overwrite_partitions, write_batch_partition
+from roadpulse.streaming.batches import merge_into_state, only_values, overwrite_partitions, write_batch_partition
 
 # Stored cube state: dates stay text (not inferred as dates) when read back.
 _STATE_SCHEMA = ("zone string, road_id string, road_type string, hour_of_day int, n bigint, n_c bigint, tv bigint, "
@@ -179,16 +179,48 @@ def start_partials(records: DataFrame, path: str, checkpoint: str, partial, trig
     return _start(records, batch, checkpoint, trigger)
 
 
+HOURLY_INGEST_SCHEMA = "window_start_utc timestamp_ntz, processed bigint, valid bigint, last_batch bigint, day string"
+LAST_SEEN_SCHEMA = ("sensor_id string, readings bigint, last_event timestamp_ntz, last_arrival timestamp, "
+                    "last_batch bigint, bucket int")
+# Sensors are spread over this many state partitions (a batch rewrites only those it touches).
+LAST_SEEN_BUCKETS = 64
+
+
+def start_state(records: DataFrame, path: str, checkpoint: str, partial, schema: str, part_col: str,
+                keys: list[str], merges: dict, trigger: dict | None = None) -> StreamingQuery:
+    """Merge ``partial(batch)`` into keyed state once per batch (see ``merge_into_state``)."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        rows = partial(df).persist()
+        try:
+            merge_into_state(rows, path, schema, part_col, batch_id, keys, merges)
+        finally:
+            rows.unpersist()
+    return _start(records, batch, checkpoint, trigger)
+
+
+def start_ingest_by_hour(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Processed and valid records per UTC arrival hour, kept up to date as the stream runs."""
+    return start_state(records, path, checkpoint, ingest_by_hour_partial, HOURLY_INGEST_SCHEMA, "day",
+                       ["window_start_utc"], {"processed": F.sum, "valid": F.sum}, trigger)
+
+
+def start_last_seen(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per sender of strictly valid readings: readings, last event and last arrival."""
+    return start_state(records, path, checkpoint, last_seen_partial, LAST_SEEN_SCHEMA, "bucket", ["sensor_id"],
+                       {"readings": F.sum, "last_event": F.max, "last_arrival": F.max}, trigger)
+
+
 def ingest_by_hour_partial(df: DataFrame) -> DataFrame:
     j = I.judge_strict(df)
-    hour = F.date_trunc("hour", clock.utc_wall_clock(F.col("arrival_time")))
-    return j.groupBy(hour.alias("window_start_utc")).agg(F.count(F.lit(1)).alias("processed"),
-                                                         F.count_if(F.col("valid")).alias("valid"))
+    hour = F.date_trunc("hour", clock.utc_wall_clock(F.col("arrival_time"))).cast("timestamp_ntz")
+    g = j.groupBy(hour.alias("window_start_utc")).agg(F.count(F.lit(1)).alias("processed"),
+                                                      F.count_if(F.col("valid")).alias("valid"))
+    return g.withColumn("day", F.col("window_start_utc").cast("date").cast("string"))
 
 
 def ingest_by_hour(spark: SparkSession, path: str) -> DataFrame:
-    g = spark.read.parquet(path).groupBy("window_start_utc").agg(F.sum("processed").alias("processed"),
-                                                                 F.sum("valid").alias("valid"))
+    g = spark.read.schema(HOURLY_INGEST_SCHEMA).parquet(path).groupBy("window_start_utc").agg(
+        F.sum("processed").alias("processed"), F.sum("valid").alias("valid"))
     start = F.timestamp_micros(clock.ntz_micros(F.col("window_start_utc")))
     return g.select(start.alias("window_start"), "processed", "valid",
                     (F.col("processed") - F.col("valid")).alias("invalid"),
@@ -197,13 +229,14 @@ def ingest_by_hour(spark: SparkSession, path: str) -> DataFrame:
 
 def last_seen_partial(df: DataFrame) -> DataFrame:
     r = Q.strict_readings(df)
-    return r.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"),
-                                      F.max("event_instant").alias("last_event"),
-                                      F.max("arrival_time").alias("last_arrival"))
+    g = r.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"),
+                                   F.max("event_instant").alias("last_event"),
+                                   F.max("arrival_time").alias("last_arrival"))
+    return g.withColumn("bucket", F.pmod(F.xxhash64("sensor_id"), F.lit(LAST_SEEN_BUCKETS)).cast("int"))
 
 
 def last_seen(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).groupBy("sensor_id").agg(
+    return spark.read.schema(LAST_SEEN_SCHEMA).parquet(path).groupBy("sensor_id").agg(
         F.sum("readings").alias("readings"), F.max("last_event").alias("last_event"),
         F.max("last_arrival").alias("last_arrival"))
 
