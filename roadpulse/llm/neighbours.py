@@ -52,8 +52,11 @@ class Tables:
         cells = np.searchsorted(EDGES[1:-1], places, side="right")
         return cells @ CELLS ** np.arange(PROJECTIONS)
 
-    def probes(self, queries: np.ndarray) -> list[list[list[int]]]:
-        """For each query and table the buckets to visit, likeliest first."""
+    def probes(self, queries: np.ndarray, held: np.ndarray, k: int) -> list[list[list[int]]]:
+        """For each query and table the buckets to visit, likeliest first, until they hold k other vectors too.
+
+        held has the number of vectors of each table's buckets.
+        """
         unit = queries * (self.length / np.linalg.norm(queries, axis=1, keepdims=True))
         expected = SIMILARITY * self.places(np.column_stack((unit, np.zeros(len(unit))))) + self.shift.reshape(TABLES, PROJECTIONS)
         spread = np.sqrt(1 - SIMILARITY ** 2)
@@ -63,8 +66,9 @@ class Tables:
         chance = np.prod([chances[:, :, i, codes[:, i]] for i in range(PROJECTIONS)], axis=0)
         order = np.argsort(-chance, axis=-1)
         reached = np.cumsum(np.take_along_axis(chance, order, -1), axis=-1)
-        visits = (reached < SUCCESS).sum(axis=-1) + 1
         numbers = codes @ CELLS ** np.arange(PROJECTIONS)
+        sizes = np.cumsum(np.take_along_axis(held[None][..., numbers], order, -1), axis=-1)
+        visits = ((reached < SUCCESS) | (sizes < k + 1)).sum(axis=-1) + 1
         return [[numbers[order[q, t, :visits[q, t]]].tolist() for t in range(TABLES)] for q in range(len(queries))]
 
 
@@ -84,8 +88,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     Both tables have vec_id and embedding; other columns are ignored. A query never finds rows of its own id.
     Equal scores rank the smaller vec_id first; repeated rows of one id count once. Unusable vectors take no part,
-    and neither do vectors of another length than the longest. A query that finds fewer than k rows in its
-    buckets is compared with all vectors.
+    and neither do vectors of another length than the longest. With k candidates or fewer, all are returned.
     """
     fields = lambda df: df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding")))
     vectors, queries = fields(vectors), fields(queries)
@@ -99,11 +102,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     def place(column: pa.Array) -> pa.Array:
         return pa.array(tables.buckets(matrix(column)).tolist(), pa.list_(pa.int32()))
 
-    def visit(column: pa.Array) -> pa.Array:
-        return pa.array(tables.probes(matrix(column)), pa.list_(pa.list_(pa.int32())))
-
     placed = (vectors.withColumn("buckets", F.arrow_udf(place, "array<int>")("embedding"))
               .select("vec_id", "embedding", F.posexplode("buckets").alias("table", "bucket")))
+    held = np.zeros((TABLES, CELLS ** PROJECTIONS), np.int64)
+    for r in placed.groupBy("table", "bucket").agg(F.count_distinct("vec_id").alias("n")).collect():
+        held[r["table"], r["bucket"]] = r["n"]
+
+    def visit(column: pa.Array) -> pa.Array:
+        return pa.array(tables.probes(matrix(column), held, k), pa.list_(pa.list_(pa.int32())))
+
     visits = (queries.withColumn("buckets", F.arrow_udf(visit, "array<array<int>>")("embedding"))
               .select(F.col("vec_id").alias("query_id"), "embedding", F.posexplode("buckets").alias("table", "visited")).withColumn("bucket", F.explode("visited")).drop("visited"))
 
