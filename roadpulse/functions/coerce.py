@@ -45,13 +45,18 @@ def strict_integer(v: Column, spark_type: str) -> Column:
     )
 
 
+def _finite(x: Column) -> Column:
+    """NULL for numbers beyond the range of doubles; NaN stays."""
+    return F.when(F.abs(x) != float("inf"), x)
+
+
 def strict_measure(v: Column) -> Column:
     t = json_type(v)
     text = F.variant_get(v, "$", "string")
     return (
-        F.when(is_number(t), F.try_variant_get(v, "$", "double"))
+        F.when(is_number(t), _finite(F.try_variant_get(v, "$", "double")))
         .when(t == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
-        .when((t == "STRING") & text.rlike(_DECIMAL_TEXT), F.trim(text, F.lit(" \t\n\r\f\u000b")).try_cast("double"))
+        .when((t == "STRING") & text.rlike(_DECIMAL_TEXT), _finite(F.trim(text, F.lit(" \t\n\r\f\u000b")).try_cast("double")))
     )
 
 

@@ -26,7 +26,6 @@ STRING_FIELDS = ["sensor_id", "road_id", "road_type", "zone", "lane", "event_tim
 # key is a NULL field, a JSON null is a variant null.
 _FIELDS_AS_VARIANT = ", ".join(f"{f}: variant" for f in WIRE_FIELDS)
 _ARRAY_OF_FIELDS = f"array<struct<{_FIELDS_AS_VARIANT}>>"
-_ARRAY_OF_VARIANT = "array<variant>"
 _JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
@@ -54,11 +53,6 @@ def fields_array(text: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), _ARRAY_OF_FIELDS, _JSON_OPTIONS)
 
 
-def document_array(text: Column) -> Column:
-    """The text parsed as a one-element array holding the whole object as a variant."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), _ARRAY_OF_VARIANT, _JSON_OPTIONS)
-
-
 def decoded_from(text: Column, arr: Column, closes: Column) -> Column:
     """True when ``text`` is exactly one JSON object, given its parsed wrappers."""
     ok = (
@@ -70,39 +64,29 @@ def decoded_from(text: Column, arr: Column, closes: Column) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def with_decoded(df, text_col: str, whole_document: bool = False):
+def with_decoded(df, text_col: str):
     """Add ``decoded`` and ``_f`` (wire fields as variants, NULL unless decoded) to df.
 
-    With ``whole_document`` also ``_doc``: the whole object as a variant.
-
     The two parses are produced by a one-row generator, which makes them plain
     columns of its output. Without it, the optimizer would substitute the parse
     expression into every later reference (predicate pushdown inlines project
     aliases), re-parsing the text once per field referenced.
     """
-    parsed, after = _decode_columns(text_col, whole_document)
+    parsed, after = _decode_columns(text_col)
     df = df.select("*", parsed)
     return df.select(*[c for c in df.columns if c != "_p"], *after)
 
 
 @functools.cache
-def _decode_columns(text_col: str, whole_document: bool) -> tuple:
+def _decode_columns(text_col: str) -> tuple:
     text = F.col(text_col)
-    arr = document_array(text) if whole_document else fields_array(text)
+    arr = fields_array(text)
     parsed = F.explode(F.array(F.struct(arr.alias("arr"), _closes_cleanly(text).alias("closes")))).alias("_p")
     decoded = decoded_from(text, F.col("_p.arr"), F.col("_p.closes"))
     first = F.when(decoded, F.col("_p.arr").getItem(0))
-    if whole_document:
-        return parsed, (decoded.alias("decoded"), first.alias("_doc"),
-                        F.when(decoded, fields_of_document(first)).alias("_f"))
     return parsed, (decoded.alias("decoded"), first.alias("_f"))
 
 
-def fields_of_document(doc: Column) -> Column:
-    """The wire-field struct of a whole-document variant (same shape as parse_fields)."""
-    return F.struct(*[F.try_variant_get(doc, f"$.{f}", "variant").alias(f) for f in WIRE_FIELDS])
-
-
 def text_of_binary(value: Column) -> tuple[Column, Column]:
     """(is_utf8, text) for a binary payload; text is NULL when the bytes are not UTF-8."""
     raw = value.cast("string")

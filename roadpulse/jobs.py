@@ -136,6 +136,17 @@ def road_summary(spark: SparkSession, root: str) -> DataFrame:
     return M.road_summary(_cube(spark, root))
 
 
+def road_summary_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly summary per road."""
+    return M.road_summary_by_week(_cube(spark, root))
+
+
+def zone_metrics_by_reporting_zone(spark: SparkSession, root: str, reporting_zone: str = "America/Los_Angeles") -> DataFrame:
+    """Zone metrics per day and hour, with dates and hours in a reporting time zone."""
+    readings = L.lake_scan(T.lake_lines(spark, root))
+    return M.zone_metrics_by_grain(M.traffic_cube(C.classify(readings, reporting_zone)))
+
+
 def zone_summary(spark: SparkSession, root: str) -> DataFrame:
     """Whole-period summary per zone, missing values defaulted before classifying."""
     return M.zone_summary(derive_time(spark, root))
@@ -420,7 +431,7 @@ def metrics_refresh(spark: SparkSession, root: str) -> DataFrame:
     new_files = files.filter(F.col("modified_at") > F.lit(cutoff).cast("timestamp")).select("file_path")
     before = lines.join(new_files, "file_path", "left_anti")
     metrics_run.metrics_full_run(spark, before, "lake_lines", out)
-    return metrics_run.metrics_refresh(spark, lines, files, out, cutoff)
+    return metrics_run.metrics_refresh(spark, lines, files, out, cutoff, input_path=f"{root.rstrip('/')}/lake_lines.parquet")
 
 
 # --- lake maintenance ------------------------------------------------------

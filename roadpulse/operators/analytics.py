@@ -47,7 +47,7 @@ def speed_percentiles(derived: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_p")[1].alias("p85_speed"))
 
 
-def _sketch_distinct(c: str, lg_k: int = 12) -> F.Column:
+def _sketch_distinct(c: str, lg_k: int = 14) -> F.Column:
     """Distinct count from an HLL sketch (exact coupon list for small counts).
 
     Values get a one-character prefix because the sketch skips empty strings,

@@ -30,14 +30,10 @@ LAKE_REQUIRED = ("sensor_id", "road_id", "vehicle_count", "average_speed", "occu
 UNROUTABLE = "unroutable_zone"
 
 
-def decode(messages: DataFrame, whole_document: bool = False) -> DataFrame:
-    """Add ``_text`` (UTF-8 value or NULL), ``decoded`` and ``_f`` (wire fields as variants).
-
-    With ``whole_document`` also ``_doc``, the whole object as a variant, used
-    when the record must be written back out.
-    """
+def decode(messages: DataFrame) -> DataFrame:
+    """Add ``_text`` (UTF-8 value or NULL), ``decoded`` and ``_f`` (wire fields as variants)."""
     _, text = jsonrec.text_of_binary(F.col("value"))
-    return jsonrec.with_decoded(messages.withColumn("_text", text), "_text", whole_document)
+    return jsonrec.with_decoded(messages.withColumn("_text", text), "_text")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -172,9 +168,9 @@ def _route_columns() -> tuple:
             F.when(routed, zone_dir).alias("zone_dir"))
 
 
-def judge_lake(messages: DataFrame, whole_document: bool = False, limits: dict | None = None) -> DataFrame:
+def judge_lake(messages: DataFrame, limits: dict | None = None) -> DataFrame:
     """Decoded records with ``lake_reason``, ``lake_valid`` and routing columns."""
-    d = with_lake_inputs(decode(messages, whole_document=whole_document))
+    d = with_lake_inputs(decode(messages))
     d = d.withColumn("lake_reason", lake_reason(limits)).withColumn("lake_valid", F.col("lake_reason").isNull())
     return materialize(with_route(d))
 
@@ -201,11 +197,15 @@ def split_rejects(messages: DataFrame) -> DataFrame:
 
 
 def landing_split(messages: DataFrame) -> DataFrame:
-    """Every record with ``routed``, lake directory keys, ``payload`` (one-line JSON) and reject fields."""
-    d = judge_lake(messages, whole_document=True)
+    """Every record with ``routed``, lake directory keys, ``payload`` (one-line JSON) and reject fields.
+
+    The payload is the record's own text on one line: JSON has no raw line break inside a string, so each one
+    can become a space. Repeated keys and numbers stay as they were sent.
+    """
+    d = judge_lake(messages)
     return d.select(
         "msg_id", "routed", "year", "month", "day", "zone_dir",
-        F.when(F.col("routed"), F.to_json(F.col("_doc"))).alias("payload"),
+        F.when(F.col("routed"), F.trim(F.translate("_text", "\r\n", "  "))).alias("payload"),
         F.when(~F.col("routed"), jsonrec.lossy_text(F.col("value"))).alias("original_data"),
         reject_error().alias("error"),
         "arrival_time", "topic_partition", "topic_offset",

@@ -74,6 +74,18 @@ def zone_metrics(cube: DataFrame, processing_time: Column | None = None) -> Data
         .withColumn("processing_time", _clock(processing_time)).select(*ZONE_METRICS_COLUMNS))
 
 
+def zone_metrics_by_grain(cube: DataFrame, processing_time: Column | None = None) -> DataFrame:
+    """Zone metrics per day (hour_of_day NULL) and per hour, told apart by ``grain``."""
+    keys = ("zone", "date", "hour_of_day")
+    return (cube.groupingSets([[F.col(k) for k in keys[:2]], [F.col(k) for k in keys]], *keys).agg(
+        F.when(F.grouping("hour_of_day") == 1, F.lit("day")).otherwise(F.lit("hour")).alias("grain"),
+        _mean("v").alias("avg_vehicle_count"), _mean("s").alias("avg_speed"),
+        _mean("o").alias("avg_occupancy_rate"), _sum("n").alias("total_measurements"),
+        _sum("tv").alias("total_vehicles"), pct(F.sum("n_c"), F.sum("n")).alias("congestion_rate"))
+        .withColumn("processing_time", _clock(processing_time))
+        .select("grain", "zone", "date", "hour_of_day", *ZONE_METRICS_COLUMNS[2:]))
+
+
 def road_metrics(cube: DataFrame, processing_time: Column | None = None) -> DataFrame:
     """Daily means, congested count and percentage per road."""
     return (cube.groupBy("road_id", "road_type", "zone", "date").agg(
@@ -103,17 +115,23 @@ def congestion_hotspots(cube: DataFrame, processing_time: Column | None = None)
         .withColumn("processing_time", _clock(processing_time)).select(*HOTSPOT_COLUMNS))
 
 
-def road_summary(cube: DataFrame, processing_time: Column | None = None) -> DataFrame:
-    """Whole-period record per road, the congested percentage 0 when a road has no readings."""
-    return (cube.groupBy("road_id", "road_type", "zone").agg(
+def road_summary(cube: DataFrame, processing_time: Column | None = None, period: tuple[str, ...] = ()) -> DataFrame:
+    """Record per road, and per value of the period columns if any; the congested percentage is 0 without readings."""
+    return (cube.groupBy(*period, "road_id", "road_type", "zone").agg(
         _mean("s").alias("avg_speed"), _mean("v").alias("avg_vehicle_count"),
         F.coalesce(pct(F.sum("n_c"), F.sum("n")), F.lit(0.0)).alias("congestion_percentage"),
         _sum("n").alias("total_measurements"))
         .withColumn("processing_time", _clock(processing_time))
-        .select("road_id", "road_type", "zone", "avg_speed", "avg_vehicle_count", "congestion_percentage",
+        .select(*period, "road_id", "road_type", "zone", "avg_speed", "avg_vehicle_count", "congestion_percentage",
                 "total_measurements", "processing_time"))
 
 
+def road_summary_by_week(cube: DataFrame, processing_time: Column | None = None) -> DataFrame:
+    """Road summary per week, named by its Monday; readings without a date have a NULL week."""
+    monday = F.date_sub(F.next_day(F.col("date").cast("date"), "Mon"), 7).cast("string")
+    return road_summary(cube.withColumn("week_start", monday), processing_time, ("week_start",))
+
+
 # Defaults applied before classifying in the zone summary.
 SUMMARY_DEFAULTS = {"vehicle_count": 0, "average_speed": 0.0, "occupancy_rate": 0.0,
                     "road_type": "rue", "road_id": "", "zone": "Unknown"}

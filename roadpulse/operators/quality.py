@@ -8,6 +8,7 @@ from roadpulse.functions import clock, coerce, jsonrec, timefmt
 from roadpulse.functions.numeric import exact_mean, pct, r2
 from roadpulse.functions.plan import materialize
 from roadpulse.operators import ingest as I
+from roadpulse.workspace import stage
 
 
 def ingest_quality(messages: DataFrame) -> DataFrame:
@@ -121,13 +122,16 @@ def strict_readings(messages: DataFrame) -> DataFrame:
 
 
 def clock_skew_by_sensor(messages: DataFrame, skew_ms: int = 10_000) -> DataFrame:
-    """Per sensor: mean and worst gap between its epoch-ms timestamp and its event time."""
+    """Per sensor: mean and worst gap between its epoch-ms timestamp and its event time.
+
+    A worst gap beyond the range of bigint is NULL.
+    """
     r = strict_readings(messages)
     inst_ms = F.floor(clock.ntz_micros(F.col("event_instant")) / 1000).cast("long")
-    r = r.select("sensor_id", (F.col("timestamp") - inst_ms).alias("skew")).filter(F.col("skew").isNotNull())
+    r = r.select("sensor_id", (F.col("timestamp").cast("decimal(20,0)") - inst_ms).alias("skew")).filter(F.col("skew").isNotNull())
     return r.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("readings"), exact_mean(F.col("skew"), integral=True).alias("mean_skew_ms"),
-        F.max(F.abs("skew")).alias("max_abs_skew_ms"),
+        F.max(F.abs("skew")).try_cast("bigint").alias("max_abs_skew_ms"),
         F.count_if(F.abs("skew") > skew_ms).alias("skewed_readings"))
 
 
@@ -138,11 +142,15 @@ def sender_counts(messages: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("records"))
 
 
+def with_total(counts: DataFrame) -> DataFrame:
+    """Add ``_total``, the sum of all counts; they are written once, so the messages are decoded once."""
+    counts = stage(counts, "sender_counts")
+    return counts.withColumn("_total", F.lit(counts.agg(F.sum("records")).first()[0]).cast("long"))
+
+
 def chatty_sensors(messages: DataFrame, share_pct: float = 2.0) -> DataFrame:
     """Senders whose records exceed ``share_pct`` percent of all topic records."""
-    g = sender_counts(messages)
-    total = F.sum("records").over(Window.partitionBy())
-    g = g.withColumn("_total", total)
+    g = with_total(sender_counts(messages))
     return (g.filter(F.col("sensor_id").isNotNull() & (F.col("records") * 100 > F.col("_total") * share_pct))
             .select("sensor_id", "records", pct(F.col("records"), F.col("_total")).alias("pct")))
 
@@ -153,7 +161,7 @@ def heavy_hitter_sensors(messages: DataFrame, support: float = 0.01) -> DataFram
     Counts are exact: per-sender partial aggregation shrinks each input split to
     one row per sender before the shuffle, so the cost is one scan.
     """
-    g = sender_counts(messages).withColumn("_total", F.sum("records").over(Window.partitionBy()))
+    g = with_total(sender_counts(messages))
     return (g.filter(F.col("sensor_id").isNotNull() & (F.col("records") >= F.col("_total") * support))
             .select("sensor_id", "records"))
 

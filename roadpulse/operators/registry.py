@@ -65,30 +65,27 @@ def out_of_service_readings(sensors: DataFrame, readings: DataFrame) -> DataFram
 def silent_sensors(sensors: DataFrame, readings: DataFrame) -> DataFrame:
     """(sensor, day) pairs where a sensor was in service all day yet sent no valid reading.
 
-    Days are the UTC event dates seen in the readings. Each sensor's candidate
-    days are generated from its own service period (no registry-by-calendar
-    product), then kept only if some reading falls on that day.
+    Days are the UTC event dates seen in the readings. A sensor's candidate
+    days are those of them within its service period.
     """
     readings = stage(readings.filter(F.col("event_instant").isNotNull()).select("sensor_id", "event_instant"),
                      "silent_sensors")
     days = (readings.filter(F.col("event_instant").isNotNull())
             .select(F.col("event_instant").cast("date").alias("date")).distinct())
-    span = days.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    seen_days = days.agg(F.collect_set("date").alias("_days"))
     inst_us = clock.instant_micros(F.col("installed_at"))
     ret_us = clock.instant_micros(F.col("retired_at"))
     # First day starting at or after installation; last day ending at or before retirement.
     first_day = F.date_from_unix_date(F.ceil(inst_us / clock.DAY_US).cast("int"))
     last_day = F.date_from_unix_date((F.floor(ret_us / clock.DAY_US) - 1).cast("int"))
     reg = sensors.select("sensor_id", first_day.alias("_first"), last_day.alias("_last"), ret_us.alias("_ret_us"))
-    # span is exactly one row (a global min/max), so broadcasting it is bounded.
-    reg = reg.withColumn("_one", F.lit(1)).join(F.broadcast(span.withColumn("_one", F.lit(1))), "_one")
-    lo = F.greatest(F.col("_first"), F.col("_lo"))
-    hi = F.when(F.col("_last").isNull(), F.col("_hi")).otherwise(F.least(F.col("_last"), F.col("_hi")))
-    cand = reg.filter(lo <= hi).select("sensor_id", F.explode(F.sequence(lo, hi)).alias("date"))
+    # One row with the distinct days; the calendar of valid event times bounds its size.
+    reg = reg.withColumn("_one", F.lit(1)).join(F.broadcast(seen_days.withColumn("_one", F.lit(1))), "_one")
+    served = F.filter("_days", lambda d: (d >= F.col("_first")) & (F.col("_last").isNull() | (d <= F.col("_last"))))
+    cand = reg.select("sensor_id", F.explode(served).alias("date"))
     end_us = (F.unix_date(F.col("date")).cast("long") + 1) * clock.DAY_US
     cand = cand.join(reg.select("sensor_id", "_ret_us"), "sensor_id") \
         .filter(F.col("_ret_us").isNull() | (F.col("_ret_us") > end_us))
-    cand = cand.join(days, "date", "left_semi")
     seen = readings.filter(F.col("event_instant").isNotNull()).select(
         "sensor_id", F.col("event_instant").cast("date").alias("date")).distinct()
     out = cand.join(seen, ["sensor_id", "date"], "left_anti")

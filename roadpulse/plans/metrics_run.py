@@ -73,6 +73,8 @@ def metrics_full_run(spark: SparkSession, lines: DataFrame, input_path: str, out
     report_row = cube_report(cube, input_path, output_path, clock).first()
     report = spark.createDataFrame([report_row], _REPORT_SCHEMA)
     if report_row["records_processed"] == 0:
+        if not bad.isEmpty():
+            bad.write.mode("overwrite").parquet(f"{out}/quarantine")
         return report
     writes = [lambda: bad.write.mode("overwrite").parquet(f"{out}/quarantine"),
               lambda: report.write.mode("overwrite").json(f"{out}/reports")]
@@ -88,9 +90,8 @@ _REPORT_SCHEMA = ("processing_time timestamp, input_path string, output_path str
 def _table_writer(table: DataFrame, path: str, dynamic: bool = False):
     """A write of one metric table: one file per date partition, replacing the table (or its dates)."""
     def write() -> None:
-        w = table.repartition("date").write.mode("overwrite")
-        if dynamic:
-            w = w.option("partitionOverwriteMode", "dynamic")
+        w = (table.repartition("date").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic" if dynamic else "static"))
         w.partitionBy("date").parquet(path)
     return write
 
@@ -123,12 +124,12 @@ def lines_near_dates(lines: DataFrame, dates: DataFrame) -> DataFrame:
     """Lines that can hold readings of the given metric dates, chosen from their paths before parsing.
 
     A reading is stored under the day its event time names as written; an
-    offset moves its metric date by less than a day, so only directories of
-    the day before, the day itself and the day after are read. Lines whose path
+    offset moves its metric date by up to a day and a reporting zone by up to
+    another, so directories of two days before to two days after are read. Lines whose path
     names no day are kept.
     """
     near = dates.select(F.explode(F.array(
-        *[F.date_add(F.col("date").cast("date"), k) for k in (-1, 0, 1)])).alias("_dir_date")).distinct()
+        *[F.date_add(F.col("date").cast("date"), k) for k in range(-2, 3)])).alias("_dir_date")).distinct()
     y, m, d = (path_part(F.col("file_path"), k) for k in ("year", "month", "day"))
     dir_date = F.format_string("%s-%s-%s", y, m, d).try_cast("date")
     tagged = lines.withColumn("_dir_date", dir_date)
@@ -139,7 +140,7 @@ def lines_near_dates(lines: DataFrame, dates: DataFrame) -> DataFrame:
 
 def metrics_refresh(spark: SparkSession, lines: DataFrame, files: DataFrame, output_path: str,
                     cutoff: dt.datetime, run_time: dt.datetime | None = None,
-                    reporting_zone: str = "UTC") -> DataFrame:
+                    reporting_zone: str = "UTC", input_path: str = "lake_lines") -> DataFrame:
     """Recompute and overwrite the touched dates of the four tables; returns the refreshed zone rows.
 
     Only partitions of touched dates are replaced (dynamic partition
@@ -162,7 +163,7 @@ def metrics_refresh(spark: SparkSession, lines: DataFrame, files: DataFrame, out
     roads = road.agg(F.coalesce(M.distinct_with_null("road_id"), F.lit(0)).cast("long").alias("roads_count"))
     # Both sides are single-row global aggregates.
     report = totals.withColumn("_one", F.lit(1)).join(roads.withColumn("_one", F.lit(1)), "_one").select(
-        clock.alias("processing_time"), F.lit(out).alias("input_path"), F.lit(out).alias("output_path"),
+        clock.alias("processing_time"), F.lit(input_path).alias("input_path"), F.lit(out).alias("output_path"),
         "records_processed", "zones_count", "roads_count", F.lit(len(METRIC_TABLES)).cast("int").alias("metrics_generated"))
     report.write.mode("overwrite").json(f"{out}/reports")
     return zone.join(dates, "date", "left_semi").select(*M.ZONE_METRICS_COLUMNS)

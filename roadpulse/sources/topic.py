@@ -11,22 +11,22 @@ from pyspark.sql import functions as F
 TOPIC_SCHEMA = ("msg_id bigint, topic string, topic_partition int, topic_offset bigint, "
                 "arrival_time timestamp, msg_key binary, value binary")
 
-# Records per trigger and starting position used by the topic readers.
-MAX_RECORDS_PER_TRIGGER = 100
 STARTING_OFFSETS = "earliest"
 
 
 def kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
-                max_records_per_trigger: int = MAX_RECORDS_PER_TRIGGER) -> DataFrame:
-    """Subscribe from the earliest offsets, at most ``max_records_per_trigger`` records per trigger."""
-    raw = (spark.readStream.format("kafka")
+                max_records_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe from the earliest offsets; each trigger reads all that has arrived, or at most the given number.
+
+    Records that expire before they are read stop the stream instead of going missing unnoticed.
+    """
+    source = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", bootstrap_servers)
            .option("subscribe", topic)
-           .option("startingOffsets", STARTING_OFFSETS)
-           .option("maxOffsetsPerTrigger", str(max_records_per_trigger))
-           .option("failOnDataLoss", "false")
-           .load())
-    return kafka_records(raw)
+           .option("startingOffsets", STARTING_OFFSETS))
+    if max_records_per_trigger is not None:
+        source = source.option("maxOffsetsPerTrigger", str(max_records_per_trigger))
+    return kafka_records(source.load())
 
 
 def kafka_records(raw: DataFrame) -> DataFrame:
@@ -47,6 +47,7 @@ def publish_kafka(values: DataFrame, bootstrap_servers: str, topic: str) -> None
     """Send each row's ``value`` (one-line JSON) to the topic without a key."""
     (values.select(F.col("value").cast("binary").alias("value"))
      .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("kafka.acks", "all").option("kafka.compression.type", "snappy")
      .option("topic", topic).save())
 
 

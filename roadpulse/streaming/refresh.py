@@ -18,6 +18,7 @@ from roadpulse.operators import classify as C
 from roadpulse.operators import metrics as M
 from roadpulse.sources.lake import lake_scan, read_lake_lines
 from roadpulse.streaming.batches import only_values, overwrite_partitions
+from roadpulse.workspace import stage
 
 _LAKE_STREAM_SCHEMA = "value string, year int, month int, day int, zone string"
 _RELATIVE = r"(year=[^/]*/month=[^/]*/day=[^/]*/zone=[^/]*/[^/]*)$"
@@ -48,7 +49,7 @@ def refresh_dates(spark: SparkSession, lake_root: str, out: str, dates: list, re
                  .select(F.regexp_extract(F.col("_metadata.file_path"), _RELATIVE, 1).alias("file_path"),
                          F.col("value").alias("line")))
     readings = C.classify(lake_scan(lines), reporting_zone).filter(only_values("date", dates))
-    cube = M.traffic_cube(readings)
+    cube = stage(M.traffic_cube(readings), "lake_refresh")
     clock = F.current_timestamp()
     for name, build in _TABLES:
         overwrite_partitions(build(cube, clock), f"{out.rstrip('/')}/{name}", ["date"])
@@ -56,7 +57,7 @@ def refresh_dates(spark: SparkSession, lake_root: str, out: str, dates: list, re
 
 def _days_around(date_text: str) -> list[str]:
     d = dt.date.fromisoformat(date_text)
-    return [(d + dt.timedelta(days=k)).isoformat() for k in (-1, 0, 1)]
+    return [(d + dt.timedelta(days=k)).isoformat() for k in range(-2, 3)]
 
 
 def start_lake_refresh(spark: SparkSession, lake_root: str, out: str, checkpoint: str,
