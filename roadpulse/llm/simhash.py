@@ -108,7 +108,7 @@ def connect(links: DataFrame) -> DataFrame:
     Links are turned to point at ever smaller neighbours, larger ones first, then smaller ones, until each
     component is a star. Every round is written to the shared folder, which also cuts the lineage.
     """
-    state = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
+    state = stage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b"), "simhash-links")
     before = None
     while True:
         both = state.union(state.select(F.col("b"), F.col("a")))
