@@ -74,9 +74,10 @@ def fit(texts: list[bytes], languages: list[str], ridge: float = 1e-3) -> Model:
 def learn(docs: DataFrame, sample: int = SAMPLE) -> Model:
     """Fit on documents (doc_id, text, lang) with a language that are not held out, at most ``sample`` of each."""
     in_language = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # The chosen ids are as bounded as the sample itself, whose texts go to the driver.
     known = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(in_language)).where(F.col("n") <= sample)
-    rows = known.select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"]).orderBy("n", "lang", "text").collect()
+    rows = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).orderBy("n", "lang", "text").collect()
     rows = [r for r in rows if LETTER.search(r.text or "")]
     return fit([r.text.encode() for r in rows], [r.lang for r in rows])
 
