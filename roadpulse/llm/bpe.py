@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 #: How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 WORD_START = re.compile(r" (?=\S)")
-MOST_STATES = 150_000
-MOST_WORDS = 500_000
+MOST_STATES = 100_000
+MOST_WORDS = 250_000
 #: Token ids whose bytes are decoded in one step.
 DECODE_STEP = 8192
 
