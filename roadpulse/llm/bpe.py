@@ -14,8 +14,10 @@ import codecs
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate, islice
+from operator import getitem
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,9 @@ from pyspark.sql import functions as F
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 WORD_START = re.compile(r" (?=\S)")
 MOST_STATES = 100_000
-MOST_WORDS = 250_000
+MOST_WORDS = 500_000
+#: Bytes read before looking whether tokens can be emitted.
+READ_STEP = 32
 #: Token ids whose bytes are decoded in one step.
 DECODE_STEP = 8192
 
@@ -38,17 +42,22 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return file.read()
 
 
-class State:
-    """The starts of tokens that may still grow, with the token before each.
+class State(dict):
+    """The next states by byte, each found when first asked for.
 
-    ``token`` is the last token of what has been read; ``settled``, if no earlier token can still grow.
+    ``starts`` are the starts of tokens that may still grow, with the token before each; ``token`` is the last
+    token of what has been read; ``settled``, if no earlier token can still grow.
     """
 
-    __slots__ = ("starts", "token", "length", "settled", "next")
+    __slots__ = ("find", "starts", "token", "length", "settled")
 
-    def __init__(self, starts: tuple[int, ...], token: int, length: int):
-        self.starts, self.token, self.length = starts, token, length
-        self.settled, self.next = len(starts) == 1, {}
+    def __init__(self, find: Callable[["State", int], "State"], starts: tuple[int, ...], token: int, length: int):
+        self.find, self.starts, self.token, self.length = find, starts, token, length
+        self.settled = len(starts) == 1
+
+    def __missing__(self, byte: int) -> "State":
+        found = self[byte] = self.find(self, byte)
+        return found
 
 
 class Transducer:
@@ -71,35 +80,51 @@ class Transducer:
                 node = self.trie.setdefault(node << 8 | byte, len(self.trie) + 1)
             self.ending[node] = rank, len(token)
         self.leaves = set(self.ending) - inner
-        self.fits: dict[int, bool] = {}
+        self.undo_merges()
         self.forget()
 
     def forget(self) -> None:
-        self.first = State((self.NONE,), -1, 0)
+        self.first = State(self.step, (self.NONE,), -1, 0)
         self.states: dict[tuple, State] = {}
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Merge pairs in order of rank until none is left; for the few bytes of one or two tokens."""
-        parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
-            if rank == 1 << 60:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[part] for part in parts]
+    def undo_merges(self) -> None:
+        """Find the two tokens that each longer token is merged from, in order of rank."""
+        self.heads: dict[int, int] = {}
+        self.tails: dict[int, int] = {}
+        known, self.ranks = self.ranks, {}
+        for token, rank in sorted(known.items(), key=lambda entry: entry[1]):
+            for at in range(1, len(token)):
+                head, tail = self.ranks.get(token[:at]), self.ranks.get(token[at:])
+                if head is not None and tail is not None and self.follows(head, tail):
+                    self.heads[rank], self.tails[rank] = head, tail
+                    break
+            self.ranks[token] = rank
 
     def follows(self, before: int, token: int) -> bool:
-        """Whether token can come next after the token before (NONE: at the start)."""
-        head = [] if before == self.NONE else [before]
-        if len(self.fits) > 8 * MOST_STATES:
-            self.fits.clear()
-        fit = self.merge(b"".join(self.tokens[t] for t in (*head, token))) == [*head, token]
-        self.fits[before << self.LOW | token] = fit
-        return fit
+        """Whether token can come next after the token before (NONE: at the start).
+
+        Merges are undone from the latest back. The two tokens stay apart if what touches at their border never
+        merges earlier than what it became part of; of equal ranks, the left pair merges first.
+        """
+        if before == self.NONE:
+            return True
+        ranks, tokens, heads, tails = self.ranks, self.tokens, self.heads, self.tails
+        limit = len(tokens)
+        while True:
+            if ranks.get(tokens[before] + tokens[token], limit) < limit:
+                return False
+            if before > token:
+                if before not in tails:
+                    return True
+                limit, before = before, tails[before]
+            elif token in heads:
+                limit, token = token + 1, heads[token]
+            else:
+                return True
 
     def step(self, state: State, byte: int) -> State:
-        """Find the next state, and keep it for the next time."""
-        low, none, trie, fits = self.LOW, self.NONE, self.trie, self.fits
+        """Find the state after one more byte."""
+        low, none, trie = self.LOW, self.NONE, self.trie
         starts, last, length = [], -1, 0
         for start in state.starts:
             node = trie.get(start >> low << 8 | byte)
@@ -108,16 +133,14 @@ class Transducer:
             before = start & none
             if last < 0 and node in self.ending:
                 token, size = self.ending[node]
-                fit = fits.get(before << low | token)
-                if self.follows(before, token) if fit is None else fit:
+                if self.follows(before, token):
                     last, length = token, size
             if node not in self.leaves:
                 starts.append(node << low | before)
         starts.append(last)
         key = tuple(starts)
         if (found := self.states.get(key)) is None:
-            found = self.states[key] = State(key, last, length)
-        state.next[byte] = found
+            found = self.states[key] = State(self.step, key, last, length)
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -127,9 +150,9 @@ class Transducer:
         if len(self.states) > MOST_STATES:
             self.forget()
         ids, state, read = [], self.first, []
-        for byte in piece:
-            state = state.next.get(byte) or self.step(state, byte)
-            read.append(state)
+        for at in range(0, len(piece), READ_STEP):
+            read += islice(accumulate(piece[at:at + READ_STEP], getitem, initial=state), 1, None)
+            state = read[-1]
             if state.settled:
                 ids += emit(read)
                 read = []
@@ -151,16 +174,20 @@ class Words(dict):
 
     A word is what stands between two single spaces that open a word each. The split pattern always starts
     a new piece at such a space, so words can be encoded one by one. ``opening`` goes before each word.
+    A word of several pieces is put together from theirs; ``inner`` holds the pieces after its first.
     """
 
-    def __init__(self, transducer: Transducer, opening: str):
+    def __init__(self, transducer: Transducer, opening: str, inner: "Words | None" = None):
         super().__init__()
-        self.transducer, self.opening = transducer, opening
+        self.transducer, self.opening, self.inner = transducer, opening, self if inner is None else inner
 
     def __missing__(self, word: str) -> bytes:
-        encode, text = self.transducer.encode, self.opening + word
-        pieces = [text] if word.isalpha() else SPLIT.findall(text)
-        ids = array("i", [i for piece in pieces for i in encode(piece.encode())]).tobytes()
+        text = self.opening + word
+        first, *others = [text] if word.isalpha() else SPLIT.findall(text) or [""]
+        if others:
+            ids = self[first[len(self.opening):]] + b"".join(map(self.inner.__getitem__, others))
+        else:
+            ids = array("i", self.transducer.encode(first.encode())).tobytes()
         if len(word) <= 64:
             if len(self) >= MOST_WORDS:
                 self.clear()
@@ -171,7 +198,8 @@ class Words(dict):
 class Encoder:
     def __init__(self, vocabulary: bytes):
         self.transducer = Transducer(vocabulary)
-        self.first, self.others = Words(self.transducer, ""), Words(self.transducer, " ")
+        self.first = Words(self.transducer, "")
+        self.others = Words(self.transducer, " ", self.first)
 
     def encode(self, text: str) -> np.ndarray:
         first, *others = WORD_START.split(text)

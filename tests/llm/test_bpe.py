@@ -39,6 +39,27 @@ def test_dropped_states_change_nothing(monkeypatch, vocabulary, library):
     assert all(encoder.encode(t).tolist() == library.encode_ordinary(t) for t in texts()[1:500])
 
 
+def test_neighbours_stay_apart_as_merging_leaves_them(vocabulary):
+    """Against merging the two tokens' bytes pair by pair, for tokens cut out of longer strings."""
+    transducer, draw = bpe.Transducer(vocabulary), random.Random(5)
+    ranks, tokens = transducer.ranks, sorted(transducer.ranks, key=transducer.ranks.get)
+    found = {True: 0, False: 0}
+    for _ in range(20_000):
+        both = draw.choice(tokens) + draw.choice([b" ", *draw.choices(tokens, k=3)])[:draw.randint(0, 9)]
+        if len(both) < 2:
+            continue
+        cut = draw.randrange(1, len(both))
+        if both[:cut] in ranks and both[cut:] in ranks:
+            parts = [both[i:i + 1] for i in range(len(both))]
+            while (joins := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]):
+                at = min(joins)[1]
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            apart = parts == [both[:cut], both[cut:]]
+            assert transducer.follows(ranks[both[:cut]], ranks[both[cut:]]) == apart
+            found[apart] += 1
+    assert min(found.values()) > 100
+
+
 def test_characters_wait_for_their_last_byte(monkeypatch, vocabulary):
     monkeypatch.setattr(bpe, "DECODE_STEP", 1)
     tokens = {i: bytes([i]) for i in range(256)}
