@@ -30,6 +30,7 @@ HOTSPOT_COLUMNS = ["zone", "road_id", "road_type", "date", "congestion_events",
                    "processing_time"]
 
 
+# The daily tables take the latest processing time of the cube rows behind each row.
 def _clock(processing_time: Column | None) -> Column:
     return F.current_timestamp() if processing_time is None else processing_time
 
@@ -68,10 +69,11 @@ def _mean(k: str, prefix: str = "") -> Column:
 def zone_metrics(cube: DataFrame, processing_time: Column | None = None) -> DataFrame:
     """Daily means, totals and congestion rate per zone."""
     return (cube.groupBy("zone", "date").agg(
+        F.max(_clock(processing_time)).alias("processing_time"),
         _mean("v").alias("avg_vehicle_count"), _mean("s").alias("avg_speed"),
         _mean("o").alias("avg_occupancy_rate"), _sum("n").alias("total_measurements"),
         _sum("tv").alias("total_vehicles"), pct(F.sum("n_c"), F.sum("n")).alias("congestion_rate"))
-        .withColumn("processing_time", _clock(processing_time)).select(*ZONE_METRICS_COLUMNS))
+        .select(*ZONE_METRICS_COLUMNS))
 
 
 def zone_metrics_by_grain(cube: DataFrame, processing_time: Column | None = None) -> DataFrame:
@@ -89,30 +91,33 @@ def zone_metrics_by_grain(cube: DataFrame, processing_time: Column | None = None
 def road_metrics(cube: DataFrame, processing_time: Column | None = None) -> DataFrame:
     """Daily means, congested count and percentage per road."""
     return (cube.groupBy("road_id", "road_type", "zone", "date").agg(
+        F.max(_clock(processing_time)).alias("processing_time"),
         _mean("s").alias("avg_speed"), _mean("v").alias("avg_vehicle_count"),
         _sum("n").alias("total_measurements"), _sum("n_c").alias("congestion_count"),
         pct(F.sum("n_c"), F.sum("n")).alias("congestion_percentage"))
-        .withColumn("processing_time", _clock(processing_time)).select(*ROAD_METRICS_COLUMNS))
+        .select(*ROAD_METRICS_COLUMNS))
 
 
 def hourly_metrics(cube: DataFrame, processing_time: Column | None = None) -> DataFrame:
     """Hourly means per zone and date, labelled with the time-of-day period."""
     return (cube.groupBy("zone", "date", "hour_of_day").agg(
+        F.max(_clock(processing_time)).alias("processing_time"),
         _mean("v").alias("avg_vehicle_count"), _mean("s").alias("avg_speed"),
         _mean("o").alias("avg_occupancy_rate"), _sum("n").alias("total_measurements"))
         .withColumn("time_period", congestion.time_period(F.col("hour_of_day")))
-        .withColumn("processing_time", _clock(processing_time)).select(*HOURLY_METRICS_COLUMNS))
+        .select(*HOURLY_METRICS_COLUMNS))
 
 
 def congestion_hotspots(cube: DataFrame, processing_time: Column | None = None) -> DataFrame:
     """Daily means over congested readings per road, graded by the rounded mean occupancy."""
     return (cube.filter(F.col("n_c") > 0).groupBy("zone", "road_id", "road_type", "date").agg(
+        F.max(_clock(processing_time)).alias("processing_time"),
         _sum("n_c").alias("congestion_events"),
         _mean("o", "h").alias("avg_occupancy_during_congestion"),
         _mean("s", "h").alias("avg_speed_during_congestion"),
         _mean("v", "h").alias("avg_vehicles_during_congestion"))
         .withColumn("severity_level", congestion.severity_level(F.col("avg_occupancy_during_congestion")))
-        .withColumn("processing_time", _clock(processing_time)).select(*HOTSPOT_COLUMNS))
+        .select(*HOTSPOT_COLUMNS))
 
 
 def road_summary(cube: DataFrame, processing_time: Column | None = None, period: tuple[str, ...] = ()) -> DataFrame:

@@ -1,13 +1,15 @@
 """Idempotent micro-batch writes.
 
 ``foreachBatch`` may run a batch again after a failure. Tables written here
-either keep one partition per batch id (replaced on a rerun) or keep keyed
-state whose partitions are stamped with the last merged batch id, so a
-replayed batch never adds copies or counts twice.
+either keep one partition per batch id (replaced on a rerun) or keep state in
+versions: a batch never overwrites the state it read, so stopping at any point
+leaves the last complete version in place and a rerun repeats the same merge.
 """
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -38,40 +40,45 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
      .partitionBy(*partition_cols).parquet(path))
 
 
-def read_state(spark, path: str, schema: str, part_col: str, values: list):
-    """Stored state rows of the given partitions, or None before anything was written."""
+def read_state(spark: SparkSession, path: str, schema: str, part_col: str, values: list | None = None,
+               before: int | None = None) -> DataFrame:
+    """The newest version of each state partition; no rows before anything was written.
+
+    ``values`` limits the partitions read; ``before`` leaves out versions of that batch and later ones.
+    """
+    full = f"{schema}, last_batch bigint, {part_col} string, slot int"
     try:
-        state = spark.read.schema(schema).parquet(path)
+        state = spark.read.schema(full).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return None
-    return state.filter(only_values(part_col, values))
+        return spark.createDataFrame([], full)
+    if values is not None:
+        state = state.filter(only_values(part_col, values))
+    if before is not None:
+        state = state.filter(F.col("last_batch") < before)
+    newest = state.groupBy(F.col(part_col).alias("_part")).agg(F.max("last_batch").alias("_newest"))
+    current = F.col(part_col).eqNullSafe(F.col("_part")) & (F.col("last_batch") == F.col("_newest"))
+    return state.join(newest, current, "left_semi")
 
 
-def merge_into_state(partial: DataFrame, path: str, schema: str, part_col: str, batch_id: int,
-                     keys: list[str], merges: dict) -> None:
-    """Merge a batch's partial aggregates into keyed state, once per batch.
+def merge_into_state(fresh: DataFrame, path: str, schema: str, part_col: str, batch_id: int,
+                     merge: Callable[[DataFrame], DataFrame]) -> list:
+    """Merge a batch's rows into the state once; returns the partitions it touched.
 
-    State is partitioned by ``part_col``; every partition carries the id of
-    the last batch merged into it. A partition already stamped with this
-    batch id (a replay after a failure) is left as it is; the others are
-    rewritten with their merged rows (dynamic partition overwrite).
-    ``merges`` maps each value column to its merge function (sum, max, ...).
+    ``merge`` turns old and fresh rows together (columns of ``schema`` and ``part_col``) into the new state.
+    Each partition has two slots. A batch reads the newest version that earlier batches left and writes the
+    other slot, so at most two versions are stored and the one that was read stays whole.
     """
-    spark = partial.sparkSession
-    parts = [r[0] for r in partial.select(part_col).distinct().collect()]
+    spark = fresh.sparkSession
+    # The partitions of one micro-batch are few; listing them lets the reads prune to them.
+    parts = [r[0] for r in fresh.select(part_col).distinct().collect()]
     if not parts:
-        return
-    state = read_state(spark, path, schema, part_col, parts)
-    done = set() if state is None else {
-        r[0] for r in state.filter(F.col("last_batch") >= batch_id).select(part_col).distinct().collect()}
-    todo = [p for p in parts if p not in done]
-    if not todo:
-        return
-    src = partial.filter(only_values(part_col, todo)).select(part_col, *keys, *merges)
-    if state is not None:
-        src = state.filter(only_values(part_col, todo)).select(part_col, *keys, *merges).unionByName(src)
-    merged = (src.groupBy(part_col, *keys).agg(*[fn(c).alias(c) for c, fn in merges.items()])
-              .withColumn("last_batch", F.lit(batch_id).cast("long")))
-    overwrite_partitions(merged, path, [part_col])
+        return parts
+    old = read_state(spark, path, schema, part_col, parts, before=batch_id)
+    free = old.select(F.col(part_col).alias("_part"), (1 - F.col("slot")).alias("slot")).distinct()
+    merged = merge(old.drop("last_batch", "slot").unionByName(fresh))
+    placed = merged.join(free, F.col(part_col).eqNullSafe(F.col("_part")), "left").drop("_part")
+    overwrite_partitions(placed.withColumn("slot", F.coalesce("slot", F.lit(0)))
+                         .withColumn("last_batch", F.lit(batch_id).cast("long")), path, [part_col, "slot"])
+    return parts

@@ -1,15 +1,13 @@
 """Live tables maintained from the topic stream.
 
 Late records of any delay must still correct their group, so no watermark is
-used. Metric state is kept as exact sums and counts (never rounded values):
-per date for the metric tables, stamped with the last merged batch so a
-replayed batch is not counted twice; per batch id for the small counters,
-where a replay overwrites its own partition.
+used. State is kept as exact sums and counts (never rounded values) in
+versions, so a replayed batch is not counted twice; the write audit keeps one
+partition per batch id, which a replay overwrites.
 """
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,12 +19,11 @@ from roadpulse.operators import ingest as I
 from roadpulse.operators import metrics as M
 from roadpulse.operators import quality as Q
 from roadpulse.sources.lake import lake_scan
-from roadpulse.streaming.batches import merge_into_state, only_values, overwrite_partitions, write_batch_partition
+from roadpulse.streaming.batches import merge_into_state, overwrite_partitions, read_state, write_batch_partition
 
-# Stored cube state: dates stay text (not inferred as dates) when read back.
 _STATE_SCHEMA = ("zone string, road_id string, road_type string, hour_of_day int, n bigint, n_c bigint, tv bigint, "
                  + ", ".join(f"s_{k} decimal(38,6), c_{k} bigint, hs_{k} decimal(38,6), hc_{k} bigint" for k in "vso")
-                 + ", last_batch bigint, date string")
+                 + ", changed_at timestamp")
 
 
 def landed_readings(records: DataFrame, reporting_zone: str = "UTC") -> DataFrame:
@@ -52,55 +49,31 @@ def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None) -> Streamin
 def start_metrics(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain zone, road, hourly and hotspot metric tables under ``out``.
 
-    State is the traffic cube per date (``_state``), each date partition
-    stamped with the last batch merged into it. A batch merges its own cube
-    into the dates it touches, skipping dates already stamped with its id (a
-    replay), then republishes the four tables for those dates.
+    State is the traffic cube per date (``_state``), each row with the time of
+    the trigger that last changed it. A batch merges its own cube into the dates
+    it touches, then republishes the four tables for those dates.
     """
     state_path = f"{out}/_state"
 
+    def merge(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(c).alias(c) for c in rows.columns if c not in {*M.CUBE_KEYS, "changed_at"}]
+        return rows.groupBy(*M.CUBE_KEYS).agg(*sums, F.max("changed_at").alias("changed_at"))
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        partial = M.traffic_cube(landed_readings(df)).persist()
+        fresh = M.traffic_cube(landed_readings(df)).withColumn("changed_at", _trigger_clock()).persist()
         try:
-            # The dates of one micro-batch are few; listing them lets every read prune to them.
-            dates = [r.date for r in partial.select("date").distinct().collect()]
+            dates = merge_into_state(fresh, state_path, _STATE_SCHEMA, "date", batch_id, merge)
             if not dates:
                 return
-            state = _read_state(spark, state_path, dates)
-            if state is None:
-                todo = dates
-            else:
-                done = {r.date for r in state.filter(F.col("last_batch") >= batch_id).select("date").distinct().collect()}
-                todo = [d for d in dates if d not in done]
-            if todo:
-                parts = partial.filter(only_values("date", todo))
-                if state is not None:
-                    parts = state.filter(only_values("date", todo)).drop("last_batch").unionByName(parts)
-                sums = [F.sum(c).alias(c) for c in parts.columns if c not in M.CUBE_KEYS]
-                merged = parts.groupBy(*M.CUBE_KEYS).agg(*sums).withColumn("last_batch", F.lit(batch_id).cast("long"))
-                overwrite_partitions(merged, state_path, ["date"])
-            current = _read_state(spark, state_path, dates).drop("last_batch")
-            t = _trigger_clock()
+            current = read_state(df.sparkSession, state_path, _STATE_SCHEMA, "date", dates)
             for name, build in (("zone_metrics", M.zone_metrics), ("road_metrics", M.road_metrics),
                                 ("hourly_metrics", M.hourly_metrics), ("congestion_hotspots", M.congestion_hotspots)):
-                overwrite_partitions(build(current, t), f"{out}/{name}", ["date"])
+                overwrite_partitions(build(current, F.col("changed_at")), f"{out}/{name}", ["date"])
         finally:
-            partial.unpersist()
+            fresh.unpersist()
     return _start(records, batch, checkpoint, trigger)
 
 
-def _read_state(spark: SparkSession, path: str, dates: list) -> DataFrame | None:
-    """The stored cube rows of the given dates, or None before the first batch wrote any."""
-    try:
-        state = spark.read.schema(_STATE_SCHEMA).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return None
-    return state.filter(only_values("date", dates))
-
-
 def metric_table(spark: SparkSession, out: str, name: str, columns: list[str]) -> DataFrame:
     df = spark.read.parquet(f"{out}/{name}")
     return df.withColumn("date", F.col("date").cast("string")).select(*columns)
@@ -136,38 +109,28 @@ def start_dedupe(records: DataFrame, path: str, checkpoint: str, trigger: dict |
     Each batch rewrites only the directories it touches, from their current
     survivors plus the batch's records; keyless records stay, one per msg_id.
     """
-    cols = ["msg_id", *DEDUPE_KEY, "vehicle_count", "arrival_time", "topic_partition", "topic_offset"]
-    dirs = ["year", "month", "day", "zone_dir"]
+    order = ["arrival_time", "topic_partition", "topic_offset"]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        kept = I.dedupe_keyed(rows, DEDUPE_KEY, order, ["msg_id", "vehicle_count", *order], unique="msg_id")
+        return kept.withColumn("directory", _directory())
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        fresh = _dedupe_input(df).select(*cols).persist()
+        fresh = _dedupe_input(df).withColumn("directory", _directory()).persist()
         try:
-            # The directories of one micro-batch are few; filtering on them prunes the survivor scan.
-            touched = [tuple(r) for r in fresh.select(*dirs).distinct().collect()]
-            if not touched:
-                return
-            keep_dirs = F.struct(*dirs).isin([F.struct(*[F.lit(v) for v in t]) for t in touched])
-            try:
-                old = spark.read.schema(SURVIVOR_SCHEMA).parquet(path).select(*cols).filter(keep_dirs)
-            except AnalysisException as err:  # first batch: the table does not exist yet
-                if "PATH_NOT_FOUND" not in str(err):
-                    raise
-                old = fresh.limit(0)
-            # Merging is idempotent (a replayed record meets itself), so a replay changes nothing.
-            both = old.unionByName(fresh)
-            keyed = I.dedupe_keyed(both, DEDUPE_KEY, ["arrival_time", "topic_partition", "topic_offset"],
-                                   ["msg_id", "vehicle_count", "arrival_time", "topic_partition", "topic_offset"],
-                                   unique="msg_id")
-            overwrite_partitions(keyed.select(*cols).dropDuplicates(["msg_id"]), path, dirs)
+            merge_into_state(fresh, path, SURVIVOR_SCHEMA, "directory", batch_id, merge)
         finally:
             fresh.unpersist()
     return _start(records, batch, checkpoint, trigger)
 
 
+def _directory() -> F.Column:
+    """The lake directory as one name, which is not empty even where the zone is."""
+    return F.concat_ws("-", "year", "month", "day", "zone_dir")
+
+
 def survivors(spark: SparkSession, path: str) -> DataFrame:
-    # Directory values stay text ('03', not 3): the schema names the partition column types.
-    return spark.read.schema(SURVIVOR_SCHEMA).parquet(path).select("msg_id", *DEDUPE_KEY, "vehicle_count")
+    return read_state(spark, path, SURVIVOR_SCHEMA, "directory").select("msg_id", *DEDUPE_KEY, "vehicle_count")
 
 
 # --- partial-aggregate tables ----------------------------------------------------
@@ -179,9 +142,8 @@ def start_partials(records: DataFrame, path: str, checkpoint: str, partial, trig
     return _start(records, batch, checkpoint, trigger)
 
 
-HOURLY_INGEST_SCHEMA = "window_start_utc timestamp_ntz, processed bigint, valid bigint, last_batch bigint, day string"
-LAST_SEEN_SCHEMA = ("sensor_id string, readings bigint, last_event timestamp_ntz, last_arrival timestamp, "
-                    "last_batch bigint, bucket int")
+HOURLY_INGEST_SCHEMA = "window_start_utc timestamp_ntz, processed bigint, valid bigint"
+LAST_SEEN_SCHEMA = "sensor_id string, readings bigint, last_event timestamp_ntz, last_arrival timestamp"
 # Sensors are spread over this many state partitions (a batch rewrites only those it touches).
 LAST_SEEN_BUCKETS = 64
 
@@ -189,10 +151,13 @@ LAST_SEEN_BUCKETS = 64
 def start_state(records: DataFrame, path: str, checkpoint: str, partial, schema: str, part_col: str,
                 keys: list[str], merges: dict, trigger: dict | None = None) -> StreamingQuery:
     """Merge ``partial(batch)`` into keyed state once per batch (see ``merge_into_state``)."""
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(part_col, *keys).agg(*[fn(c).alias(c) for c, fn in merges.items()])
+
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = partial(df).persist()
         try:
-            merge_into_state(rows, path, schema, part_col, batch_id, keys, merges)
+            merge_into_state(rows, path, schema, part_col, batch_id, merge)
         finally:
             rows.unpersist()
     return _start(records, batch, checkpoint, trigger)
@@ -219,8 +184,7 @@ def ingest_by_hour_partial(df: DataFrame) -> DataFrame:
 
 
 def ingest_by_hour(spark: SparkSession, path: str) -> DataFrame:
-    g = spark.read.schema(HOURLY_INGEST_SCHEMA).parquet(path).groupBy("window_start_utc").agg(
-        F.sum("processed").alias("processed"), F.sum("valid").alias("valid"))
+    g = read_state(spark, path, HOURLY_INGEST_SCHEMA, "day")
     start = F.timestamp_micros(clock.ntz_micros(F.col("window_start_utc")))
     return g.select(start.alias("window_start"), "processed", "valid",
                     (F.col("processed") - F.col("valid")).alias("invalid"),
@@ -232,13 +196,12 @@ def last_seen_partial(df: DataFrame) -> DataFrame:
     g = r.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"),
                                    F.max("event_instant").alias("last_event"),
                                    F.max("arrival_time").alias("last_arrival"))
-    return g.withColumn("bucket", F.pmod(F.xxhash64("sensor_id"), F.lit(LAST_SEEN_BUCKETS)).cast("int"))
+    return g.withColumn("bucket", F.pmod(F.xxhash64("sensor_id"), F.lit(LAST_SEEN_BUCKETS)).cast("string"))
 
 
 def last_seen(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LAST_SEEN_SCHEMA).parquet(path).groupBy("sensor_id").agg(
-        F.sum("readings").alias("readings"), F.max("last_event").alias("last_event"),
-        F.max("last_arrival").alias("last_arrival"))
+    return read_state(spark, path, LAST_SEEN_SCHEMA, "bucket").select(
+        "sensor_id", "readings", "last_event", "last_arrival")
 
 
 def write_audit_partial(df: DataFrame) -> DataFrame:
