@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 #: How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 WORD_START = re.compile(r" (?=\S)")
-MOST_STATES = 100_000
-MOST_WORDS = 500_000
+MOST_STATES = 200_000
+MOST_WORDS = 250_000
 #: Bytes read before looking whether tokens can be emitted.
 READ_STEP = 32
 #: Token ids whose bytes are decoded in one step.
@@ -219,23 +219,37 @@ def decode_stream(ids: list[int], tokens: dict[int, bytes]) -> Iterator[str]:
     yield decoder.decode(b"", True)
 
 
-def token_ids(text: Column, vocabulary: bytes) -> Column:
-    """Ids of each text, without special tokens, as array<int>. Null and empty texts have none."""
+def encode_texts(texts: pa.Array, vocabulary: bytes) -> pa.ListArray:
+    encoder = encoder_of(vocabulary)
+    found = [encoder.encode(t.as_py() or "") for t in texts]
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.empty(0, np.int32))
+
 
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = encoder_of(vocabulary)
-        found = [encoder.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.empty(0, np.int32))
+def decode_ids(lists: pa.ListArray, vocabulary: bytes) -> pa.StringArray:
+    tokens = encoder_of(vocabulary).transducer.tokens
+    rows = (x.values.to_numpy().tolist() if x.is_valid else None for x in lists)
+    return pa.array((None if ids is None else "".join(decode_stream(ids, tokens)) for ids in rows), pa.string())
 
-    return F.arrow_udf(encode, "array<int>")(text)
+
+def token_ids(text: Column, vocabulary: bytes) -> Column:
+    """Ids of each text, without special tokens, as array<int>. Null and empty texts have none."""
+    return F.arrow_udf(lambda texts: encode_texts(texts, vocabulary), "array<int>")(text)
 
 
 def text_of(ids: Column, vocabulary: bytes) -> Column:
     """The text that token ids stand for. A null list gives null; bytes that are no UTF-8 give U+FFFD."""
+    return F.arrow_udf(lambda lists: decode_ids(lists, vocabulary), "string")(ids)
+
+
+def round_trip(text: Column, vocabulary: bytes) -> Column:
+    """Each text's ids and the text decoded from them, as a struct.
+
+    Asking for both ``token_ids`` and ``text_of`` it in one query would encode every text twice.
+    """
 
-    def decode(lists: pa.Array) -> pa.Array:
-        tokens = encoder_of(vocabulary).transducer.tokens
-        return pa.array((None if x.as_py() is None else "".join(decode_stream(x.values.to_pylist(), tokens)) for x in lists), pa.string())
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, decode_ids(ids, vocabulary)], ["ids", "text"])
 
-    return F.arrow_udf(decode, "string")(ids)
+    return F.arrow_udf(both, "ids array<int>, text string")(text)

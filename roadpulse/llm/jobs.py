@@ -37,11 +37,10 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded as token ids and decoded again, with fingerprints of both."""
-    vocabulary = bpe.read_vocabulary()
-    encoded = table(spark, root, "documents").select("doc_id", bpe.token_ids(F.col("text"), vocabulary).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.text_of(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+    coded = table(spark, root, "documents").select("doc_id", bpe.round_trip(F.col("text"), bpe.read_vocabulary()).alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("coded.ids", " "), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

@@ -27,9 +27,11 @@ def texts():
 
 def test_ids_and_texts(spark, vocabulary, library):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts())], "doc_id long, text string")
-    coded = docs.withColumn("ids", bpe.token_ids(F.col("text"), vocabulary)).withColumn("back", bpe.text_of(F.col("ids"), vocabulary))
+    coded = docs.withColumn("ids", bpe.token_ids(F.col("text"), vocabulary)).withColumn(
+        "back", bpe.text_of(F.col("ids"), vocabulary)).withColumn("both", bpe.round_trip(F.col("text"), vocabulary))
     for r in coded.collect():
         assert r.ids == library.encode_ordinary(r.text or "") and r.back == (r.text or "")
+        assert (r.both.ids, r.both.text) == (r.ids, r.back)
 
 
 def test_dropped_states_change_nothing(monkeypatch, vocabulary, library):
