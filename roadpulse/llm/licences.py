@@ -4,37 +4,68 @@ Texts that differ in case, punctuation, white space, copyright lines or equivale
 form. Whole documents, and each of their lines, are looked up by digest in a table of known texts.
 """
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Common notices and short licences, as published.
-KNOWN = (
+#: Common notices, and lines of the standard file headers that name their licence, as published.
+NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+    ("Apache-2.0", "The ASF licenses this file to You under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
+    ("MPL-2.0", "License, v. 2.0. If a copy of the MPL was not distributed with this"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-associated documentation files (the "Software"), to deal in the Software without restriction, including without
-limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
-Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of
-the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
-LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
-THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
-TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
-    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS
-PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES
-OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL
-DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
-NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
 )
+#: Titles that licences are also published under, besides the first line of the stored text.
+TITLES = {
+    "MIT": ("The MIT License", "The MIT License (MIT)"),
+    "ISC": ("The ISC License", "ISC License (ISC)"),
+    "BSD-2-Clause": ("The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'),
+}
+#: The file header that a licence's text recommends.
+HEADER = re.compile(r"(?:Licensed under the Apache License|This (?:program|library) is free software|This Source Code Form is subject)"
+                    r".*?(?:limitations under the License\.|either version [\d.]+ of the License, or\s+\(at your option\) any later version\.|MPL/2\.0/\.)", re.S)
+
+
+def published_forms(licence: str, text: str) -> set[str]:
+    """The ways in which a licence text, stored with its title in the first line, is published.
+
+    With and without title, "All rights reserved" (BSD), item numbers (BSD), the appendix after the terms and the
+    introduction before them; with web addresses of either scheme; and the file header that the text recommends.
+    """
+    title, body = text.strip().split("\n", 1)
+    titles = {"", title, *TITLES.get(licence, ())}
+    terms, end, _ = body.partition("END OF TERMS AND CONDITIONS")
+    bodies = {body, terms, terms + end}
+    if licence.startswith("BSD-"):
+        bodies.add(re.sub(r"(?m)^\s*\d\. ", "", body))
+        bodies |= {"All rights reserved.\n" + one for one in bodies}
+    forms = {f"{one}\n{other}" for one in titles for other in bodies}
+    forms.add(max(re.split(r"(?m)^={60,}$", text), key=len))
+    forms.update(HEADER.findall(text))
+    return {form.replace(old, new) for form in forms for old, new in (("", ""), ("https://", "http://"), ("http://", "https://"))}
+
+
+def known_texts() -> tuple[tuple[str, str], ...]:
+    """(licence, text) of all notices, identifier lines and full texts."""
+    files = [f for f in (resources.files("roadpulse.llm") / "licence_texts").iterdir() if f.name.endswith(".txt")]
+    full = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in files}
+    names = sorted({*full, *(licence for licence, _ in NOTICES)})
+    endings = lambda name: ("", "-only", "-or-later") if "GPL" in name else ("",)
+    return (*NOTICES, *((name, f"SPDX-License-Identifier: {name}{end}") for name in names for end in endings(name)),
+            *((name, form) for name in sorted(full) for form in sorted(published_forms(name, full[name]))))
+
+
+KNOWN = known_texts()
 
 
 #: White space and punctuation of ASCII, Latin-1 and the general blocks; line ends stay.
@@ -46,7 +77,7 @@ def canonical_lines(text: Column) -> Column:
     """The text in lower case, its words single-spaced, without copyright lines; line ends stay."""
     plain = F.lower(text)
     owned = F.contains(plain, F.lit("copyright")) | F.contains(plain, F.lit("(c)")) | F.contains(plain, F.lit("\u00a9"))
-    plain = F.when(owned, F.regexp_replace(plain, r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|\u00a9)[^\n]*\d{4}[^\n]*$", "")).otherwise(plain)
+    plain = F.when(owned, F.regexp_replace(plain, r"(?m)^[^\p{L}\n]*(?:copyright *(?:\(c\)|\u00a9|[\[<{])|(?:copyright|\(c\)|\u00a9)[^\n]*\d{4})[^\n]*$", "")).otherwise(plain)
     for one, other in SPELLINGS.items():
         plain = F.replace(plain, F.lit(one), F.lit(other))
     return F.regexp_replace(plain, MARKS, " ")
