@@ -8,6 +8,7 @@ its neighbours, until the estimated chance of success is reached, and ranks all
 No bucket is capped: crowded ones are dealt to parts, each compared with all the queries that visit the bucket.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -77,6 +78,17 @@ def matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
+def by_size(column: pa.Array, work: Callable[[int, np.ndarray], list]) -> list:
+    """What work returns for the vectors of each size, in the column's order."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    sizes, out = np.diff(column.offsets.to_numpy()), [None] * len(column)
+    for size in np.unique(sizes):
+        places = np.flatnonzero(sizes == size)
+        for place, result in zip(places, work(int(size), matrix(column.take(pa.array(places))))):
+            out[place] = result
+    return out
+
+
 def usable(vector: Column) -> Column:
     """Neither null nor zero, and all components finite numbers."""
     bad = lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))
@@ -87,41 +99,45 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query its k best vectors by inner product, in double precision.
 
     Both tables have vec_id and embedding; other columns are ignored. A query never finds rows of its own id.
-    Equal scores rank the smaller vec_id first; repeated rows of one id count once. Unusable vectors take no part,
-    and neither do vectors of another length than the longest. With k candidates or fewer, all are returned.
+    Equal scores rank the smaller vec_id first; repeated rows of one id count once. Unusable vectors take no part.
+    Vectors are compared with those of as many components only. With k candidates or fewer, all are returned.
     """
     fields = lambda df: df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding")))
     vectors, queries = fields(vectors), fields(queries)
     square = F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v * v)
-    size, longest = vectors.agg(F.max(F.size("embedding")), F.sqrt(F.max(square))).first()
-    if size is None:
+    vectors, queries = (df.withColumn("size", F.size("embedding")) for df in (vectors, queries))
+    longest = {r["size"]: r["length"] for r in vectors.groupBy("size").agg(F.sqrt(F.max(square)).alias("length")).collect()}
+    if not longest:
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    vectors, queries = (df.where(F.size("embedding") == size) for df in (vectors, queries))
-    tables = Tables.draw(size, longest)
 
     def place(column: pa.Array) -> pa.Array:
-        return pa.array(tables.buckets(matrix(column)).tolist(), pa.list_(pa.int32()))
+        buckets = by_size(column, lambda size, rows: Tables.draw(size, longest[size]).buckets(rows).tolist())
+        return pa.array(buckets, pa.list_(pa.int32()))
 
     placed = (vectors.withColumn("buckets", F.arrow_udf(place, "array<int>")("embedding"))
-              .select("vec_id", "embedding", F.posexplode("buckets").alias("table", "bucket")))
-    held = np.zeros((TABLES, CELLS ** PROJECTIONS), np.int64)
-    for r in placed.groupBy("table", "bucket").agg(F.count_distinct("vec_id").alias("n")).collect():
-        held[r["table"], r["bucket"]] = r["n"]
+              .select("vec_id", "embedding", "size", F.posexplode("buckets").alias("table", "bucket")))
+    held = {size: np.zeros((TABLES, CELLS ** PROJECTIONS), np.int64) for size in longest}
+    for r in placed.groupBy("size", "table", "bucket").agg(F.count_distinct("vec_id").alias("n")).collect():
+        held[r["size"]][r["table"], r["bucket"]] = r["n"]
 
     def visit(column: pa.Array) -> pa.Array:
-        return pa.array(tables.probes(matrix(column), held, k), pa.list_(pa.list_(pa.int32())))
+        def probes(size: int, rows: np.ndarray) -> list:
+            return Tables.draw(size, longest[size]).probes(rows, held[size], k) if size in longest else [[]] * len(rows)
+
+        return pa.array(by_size(column, probes), pa.list_(pa.list_(pa.int32())))
 
     visits = (queries.withColumn("buckets", F.arrow_udf(visit, "array<array<int>>")("embedding"))
-              .select(F.col("vec_id").alias("query_id"), "embedding", F.posexplode("buckets").alias("table", "visited")).withColumn("bucket", F.explode("visited")).drop("visited"))
+              .select(F.col("vec_id").alias("query_id"), "embedding", "size", F.posexplode("buckets").alias("table", "visited")).withColumn("bucket", F.explode("visited")).drop("visited"))
 
     def parts(rows: DataFrame, name: str) -> DataFrame:
-        # One row for each bucket: their number is fixed by the constants above.
-        return F.broadcast(rows.groupBy("table", "bucket").agg(F.ceil(F.count("*") / PART).cast("int").alias(name)))
+        # One row for each bucket: their number is fixed by the constants above and the sizes that occur.
+        return F.broadcast(rows.groupBy("size", "table", "bucket").agg(F.ceil(F.count("*") / PART).cast("int").alias(name)))
 
-    sized = lambda rows: rows.join(parts(placed, "v"), ["table", "bucket"]).join(parts(visits, "q"), ["table", "bucket"])
+    bucket = ["size", "table", "bucket"]
+    sized = lambda rows: rows.join(parts(placed, "v"), bucket).join(parts(visits, "q"), bucket)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
-    keys = ["table", "bucket", "v_part", "q_part"]
+    keys = [*bucket, "v_part", "q_part"]
     left = sized(placed).withColumn("v_part", own("vec_id", "v")).withColumn("q_part", every("q")).select(*keys, "vec_id", "embedding")
     right = sized(visits).withColumn("q_part", own("query_id", "q")).withColumn("v_part", every("v")).select(*keys, "query_id", "embedding")
 

@@ -34,3 +34,11 @@ def test_few_rows(spark):
     got = neighbours.nearest(table, table.where("vec_id = 0"), 5).orderBy("rank").collect()
     assert [(r.rank, r.vec_id, r.score) for r in got] == [(1, 2, 0.0), (2, 1, -1.0)]
     assert neighbours.nearest(table.limit(0), table, 5).count() == 0
+
+
+def test_each_vector_length_is_searched_on_its_own(spark):
+    rows = [(0, [1.0, 0.0], "x"), (1, [0.5, 0.5], "x"), (2, [0.0, 1.0], "x"), (3, [9.0, 9.0, 9.0], "x"), (4, [1.0, 0.0, 0.0], "x"), (5, [1.0], "x")]
+    table = spark.createDataFrame(rows, SCHEMA)
+    got = neighbours.nearest(table, table.unionByName(spark.createDataFrame([(6, [1.0] * 4, "x")], SCHEMA)), 5).collect()
+    assert {(r.query_id, r.rank, r.vec_id, r.score) for r in got} == {
+        (0, 1, 1, 0.5), (0, 2, 2, 0.0), (1, 1, 0, 0.5), (1, 2, 2, 0.5), (2, 1, 1, 0.5), (2, 2, 0, 0.0), (3, 1, 4, 9.0), (4, 1, 3, 9.0)}
