@@ -37,8 +37,9 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256) ->
     end exclusive) of the window's own assistant texts.
 
     Null roles and texts count as empty. Rows of equal turn are all kept, in the order of role and text. A
-    window exceeds the budget only where a single turn does: turns are never cut. History reaches back over
-    two spans at most. An empty table has no windows.
+    window exceeds the budget only where a single turn does: turns are never cut. Long turns are shown with less
+    history, and without the system turn if both don't fit. History reaches back over two spans at most. An empty
+    table has no windows.
     """
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     whole = Window.partitionBy("conv_id")
@@ -53,14 +54,19 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256) ->
     # A turn that crosses a multiple of the stride is a span of its own between the cells on either side.
     cell, last = F.floor(F.col("start") / F.col("stride")), F.floor((F.col("end") - 1) / F.col("stride"))
     own = (sums.withColumn("span", 2 * cell + (last > cell).cast("long")).groupBy("conv_id", "span")
-           .agg(F.array_sort(F.collect_list(F.struct("start", "role", "text"))).alias("turns")))
+           .agg(F.array_sort(F.collect_list(F.struct("start", "role", "text", "tokens"))).alias("turns"),
+                F.sum("tokens").alias("own")))
     opened = own.withColumns({
         "earlier": F.flatten(F.collect_list("turns").over(spans.rowsBetween(-2, -1))),
         "system": F.first(F.try_element_at(F.filter("turns", lambda t: t["role"] == "system"), F.lit(1)), ignorenulls=True)
                    .over(spans.rowsBetween(Window.unboundedPreceding, -1)),
         "window": F.row_number().over(spans) - 1,
     })
-    recent = opened.withColumn("recent", F.filter("earlier", lambda t: t["start"] >= F.col("turns")[0]["start"] - history))
+    # What is repeated must leave room for the span's own turns.
+    fitting = opened.withColumn("system", F.when(F.col("system")["tokens"] + F.col("own") <= budget, F.col("system")))
+    reach = F.least(F.lit(history), F.lit(budget) - F.col("own") - F.coalesce(F.col("system")["tokens"], F.lit(0)))
+    recent = fitting.withColumn("reach", reach).withColumn(
+        "recent", F.filter("earlier", lambda t: t["start"] >= F.col("turns")[0]["start"] - F.col("reach")))
     seen = F.coalesce(F.try_element_at("recent", F.lit(1))["start"], F.col("turns")[0]["start"])
     shown = recent.withColumn("again", F.when(F.col("system")["start"] < seen, F.concat(F.array("system"), "recent")).otherwise(F.col("recent")))
     written = shown.withColumn("parts", F.transform(F.concat("again", "turns"), lambda t: F.struct(

@@ -47,5 +47,18 @@ def test_windows_keep_the_system_turn_and_the_budget(spark):
     assert all(r.repeated > 1 for r in rows[1:]) and all(r.tokens <= 400 for r in rows)
 
 
+def test_long_turns_leave_less_room_for_history(spark):
+    # Made-up turns: the long ones stand between the stride and the budget.
+    short = [(t, "user", "w " * 46) for t in range(1, 11)]
+    rows = [(c, t, role, text) for c, rules in ((5, "be brief"), (6, "rule " * 200))
+            for t, role, text in [(0, "system", rules), *short, (11, "assistant", "w " * 900), (12, "user", "w " * 20)]]
+    windows = chat.format_windows(frame(spark, rows))
+    got = windows.withColumn("tokens", chat.count_tokens(F.regexp_replace("text", r"<\|im_(start|end)\|>", ""))).collect()
+    assert max(r.tokens for r in got) <= 1024
+    long = {r.conv_id: r for r in got if "w " * 900 in r.text and r.loss}
+    assert "be brief" in long[5].text and long[5].repeated == 3 and long[6].repeated == 2
+    assert {r.conv_id: r.n_turns for r in chat.conversation_digests(frame(spark, rows)).collect()} == {5: 13, 6: 13}
+
+
 def test_empty_table(spark):
     assert chat.format_windows(frame(spark, TURNS).limit(0)).count() == 0
