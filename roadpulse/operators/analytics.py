@@ -33,8 +33,9 @@ def period_comparison(cube: DataFrame) -> DataFrame:
 
 
 def road_type_level_matrix(classified: DataFrame) -> DataFrame:
-    g = classified.groupBy("road_type", "congestion_level").agg(F.count(F.lit(1)).alias("readings"))
-    return g.withColumn("share", pct(F.col("readings"), F.sum("readings").over(Window.partitionBy())))
+    """Readings of each road type and congestion level, and their share of all; written once, then summed."""
+    g = stage(classified.groupBy("road_type", "congestion_level").agg(F.count(F.lit(1)).alias("readings")), "road_type_levels")
+    return g.withColumn("share", pct(F.col("readings"), F.lit(g.agg(F.sum("readings")).first()[0]).cast("long")))
 
 
 def speed_percentiles(derived: DataFrame, accuracy: int = 10_000) -> DataFrame:

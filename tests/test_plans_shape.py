@@ -23,3 +23,9 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     df = jobs.ingest_throughput(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<topic_partition:int,arrival_time:timestamp>" in plan
+
+
+def test_shares_of_all_readings_need_no_window(spark, data_dir):
+    df = jobs.road_type_level_matrix(spark, os.path.join(data_dir, "sf0.001"))
+    assert "Window" not in df._jdf.queryExecution().executedPlan().toString()
+    assert abs(sum(r.share for r in df.collect()) - 100) < 1
