@@ -35,3 +35,10 @@ def test_compaction_keeps_lines_and_bounds_files(spark, data_dir, tmp_path):
     files_by_dir = collections.Counter(d for d, _ in sizes)
     for d, r in report.items():
         assert r.files_after == files_by_dir.get(d, 0)
+
+
+def test_planned_files_are_numbered_without_gathering_them(spark, tmp_path):
+    slots = spark.range(1000).repartition(7).selectExpr("CAST(id % 9 AS STRING) AS dir", "id AS _slot")
+    numbered = lake_maintenance.number_slots(slots, str(tmp_path / "slots"))
+    assert sorted(r.slot_id for r in numbered.collect()) == list(range(1000))
+    assert "Window" not in numbered._jdf.queryExecution().executedPlan().toString()
