@@ -10,6 +10,7 @@ a benchmark item; an item of fewer words is one phrase.
 """
 
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadpulse.llm.spans import replace_spans
+from roadpulse.workspace import stage
 
 PHRASE_WORDS = 13
 #: Bytes of text in one index, and of benchmark text sent to the tasks at once. Longer documents stay whole.
@@ -150,21 +152,30 @@ class ShardIndex:
 
 @dataclass
 class Benchmark:
-    """Phrases by length, each with its word hashes and the number of its item; and the items' ids."""
+    """Word hashes of all items in a row, and each item's number of words and id."""
 
-    phrases: list[tuple[np.ndarray, np.ndarray]]
+    hashes: np.ndarray
+    counts: np.ndarray
     ids: list[int | None]
 
+    @cached_property
+    def phrases(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Phrases by length, each with its word hashes and the number of its item.
+
+        They take many times the room of the words, so they are built by the tasks that search them.
+        """
+        grouped = {}
+        for item, (end, count) in enumerate(zip(np.cumsum(self.counts), self.counts)):
+            if count:
+                size = min(PHRASE_WORDS, int(count))
+                views = np.lib.stride_tricks.sliding_window_view(self.hashes[end - count:end], size)
+                grouped.setdefault(size, []).append((views, np.full(len(views), item)))
+        return [tuple(np.concatenate(x) for x in zip(*parts)) for parts in grouped.values()]
+
 
-def benchmark_phrases(items: list[Row]) -> Benchmark:
-    words, grouped = split_words([item.text.encode() for item in items]), {}
-    ends = np.cumsum(words.counts)
-    for item, (end, count) in enumerate(zip(ends, words.counts)):
-        if count:
-            size = min(PHRASE_WORDS, int(count))
-            views = np.lib.stride_tricks.sliding_window_view(words.hashes[end - count:end], size)
-            grouped.setdefault(size, []).append((views, np.full(len(views), item)))
-    return Benchmark([tuple(np.concatenate(x) for x in zip(*parts)) for parts in grouped.values()], [item.item_id for item in items])
+def benchmark_words(items: list[Row]) -> Benchmark:
+    words = split_words([item.text.encode() for item in items])
+    return Benchmark(words.hashes, words.counts, [item.item_id for item in items])
 
 
 def search_shard(texts: list[bytes], benchmark: Benchmark) -> list[dict]:
@@ -215,7 +226,8 @@ def characters(text: bytes, runs: list[dict]) -> list[dict]:
     return runs
 
 
-HITS = "struct<n_words:long,runs:array<struct<first:int,last:int,start:int,end:int>>,items:array<long>>"
+RUNS = "array<struct<first:int,last:int,start:int,end:int>>"
+HITS = f"struct<n_words:long,runs:{RUNS},items:array<long>>"
 
 
 def hits(text: Column, benchmark: Benchmark) -> Column:
@@ -252,7 +264,7 @@ def merge_runs(runs: Column) -> Column:
                           last["start"].alias("start"), F.greatest(last["end"], run["end"]).alias("end"))
         return F.when(last["last"] >= run["first"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(run)))
 
-    return F.aggregate(F.array_sort(runs), F.array().cast("array<struct<first:int,last:int,start:int,end:int>>"), extend)
+    return F.aggregate(F.array_sort(runs), F.array().cast(RUNS), extend)
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -263,20 +275,36 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     (first, last exclusive) and their code points (start, end exclusive). Null and empty texts hold no words
     and no phrases; items without an id mark words but aren't listed.
 
-    The benchmark is sent to the tasks in parts of bounded size; the documents are searched for each part.
+    The benchmark is sent to the tasks in parts of bounded size. With several parts, the documents are searched for
+    one at a time; what each finds is written and then merged by text, so that one part is held at once.
     """
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // BENCHMARK_BYTES + 1
-    found, names = docs, []
+    if parts == 1:
+        found = docs.withColumn("_hits", hits(F.col("text"), benchmark_words(items.collect())))
+    else:
+        found = search_parts(docs, items, parts)
+    runs = F.col("_hits.runs")
+    return (found.withColumns({"n_words": F.col("_hits.n_words"), "items": F.array_sort(F.array_distinct("_hits.items")),
+                               "runs": F.when(F.size(runs) > 0, merge_runs(runs)).otherwise(runs)})
+            .withColumn("n_hit", F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["last"] - r["first"])).drop("_hits"))
+
+
+def search_parts(docs: DataFrame, items: DataFrame, parts: int) -> DataFrame:
+    """Add ``_hits``, the hits of all parts of the benchmark in each document."""
+    digest, written = F.sha2("text", 256), []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        found = found.withColumn(f"_hits_{part}", hits(F.col("text"), benchmark_phrases(rows)))
-        names.append(f"_hits_{part}")
-    runs, ids = (F.concat(*[F.col(n)[field] for n in names]) for field in ("runs", "items"))
-    return (found.withColumns({"n_words": F.col(names[0])["n_words"], "items": F.array_sort(F.array_distinct(ids)),
-                               "runs": F.when(F.size(runs) > 0, merge_runs(runs)).otherwise(runs)})
-            .withColumn("n_hit", F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["last"] - r["first"])).drop(*names))
+        if rows:
+            written.append(stage(docs.select(digest.alias("_digest"), hits(F.col("text"), benchmark_words(rows)).alias("hits")), "benchmark_hits"))
+    hit = reduce(DataFrame.union, written).where(F.size("hits.runs") > 0)
+    # Equal texts have equal hits, which are kept once.
+    merged = hit.groupBy("_digest").agg(*[F.flatten(F.collect_set(f"hits.{name}")).alias(f"_{name}") for name in ("runs", "items")])
+    n_words = F.coalesce(F.regexp_count("text", F.lit(r"[0-9A-Za-z[^\x00-\x7F]]+")), F.lit(0)).cast("long")
+    return (docs.withColumn("_digest", digest).join(merged, "_digest", "left")
+            .withColumn("_hits", F.struct(n_words.alias("n_words"), F.coalesce("_runs", F.array().cast(RUNS)).alias("runs"),
+                                          F.coalesce("_items", F.array().cast("array<long>")).alias("items"))).drop("_digest", "_runs", "_items"))
 
 
 def contaminated() -> Column:

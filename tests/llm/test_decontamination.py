@@ -1,3 +1,4 @@
+import pickle
 import re
 
 import numpy as np
@@ -46,6 +47,14 @@ def test_odd_texts_equal_a_plain_search(spark, monkeypatch, part_bytes):
     check(docs, spark.createDataFrame(ITEMS, "item_id long, text string"))
 
 
+def test_one_part_of_the_benchmark_is_held_at_once(spark, monkeypatch):
+    items = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(5000)))], "item_id long, text string")
+    assert len(pickle.dumps(dc.benchmark_words(items.collect()))) < 2 * 8 * 5000
+    monkeypatch.setattr(dc, "BENCHMARK_BYTES", 40)
+    found = dc.find_benchmark(spark.createDataFrame([(1, LONG)], "doc_id long, text string"), spark.createDataFrame(ITEMS, "item_id long, text string"))
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stored_documents_equal_a_plain_search(spark, data_dir):
     check(spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet"), spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet"))
 
