@@ -2,8 +2,8 @@
 
 The merge rules are run as a finite-state transducer that is determinised while it reads. A state holds the
 tokens that may still be growing and the last token of what has been read; tokens are emitted once none is
-growing, at the latest where a piece of the split text ends. States are kept for reuse and dropped together
-when they grow too many.
+growing, at the latest where a piece of the split text ends. States and encoded words are kept for reuse within a
+task; they are dropped together when they grow too many, and when the task ends.
 
 The transducer rests on one property of BPE: a row of tokens is the encoding of its bytes exactly if each
 pair of neighbours is the encoding of the pair's bytes.
@@ -205,6 +205,12 @@ class Encoder:
         first, *others = WORD_START.split(text)
         return np.frombuffer(self.first[first] + b"".join(map(self.others.__getitem__, others)), np.int32)
 
+    def forget(self) -> None:
+        """Give back the memory of what was kept for reuse."""
+        self.first.clear()
+        self.others.clear()
+        self.transducer.forget()
+
 
 @lru_cache(1)
 def encoder_of(vocabulary: bytes) -> Encoder:
@@ -232,14 +238,26 @@ def decode_ids(lists: pa.ListArray, vocabulary: bytes) -> pa.StringArray:
     return pa.array((None if ids is None else "".join(decode_stream(ids, tokens)) for ids in rows), pa.string())
 
 
+def task_udf(work: Callable[[pa.Array], pa.Array], vocabulary: bytes, returns: str) -> Callable[..., Column]:
+    """A UDF that frees the encoder's memory at the end of each task, as Python workers outlive their tasks."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        try:
+            yield from map(work, batches)
+        finally:
+            encoder_of(vocabulary).forget()
+
+    return F.arrow_udf(run, returns)
+
+
 def token_ids(text: Column, vocabulary: bytes) -> Column:
     """Ids of each text, without special tokens, as array<int>. Null and empty texts have none."""
-    return F.arrow_udf(lambda texts: encode_texts(texts, vocabulary), "array<int>")(text)
+    return task_udf(lambda texts: encode_texts(texts, vocabulary), vocabulary, "array<int>")(text)
 
 
 def text_of(ids: Column, vocabulary: bytes) -> Column:
     """The text that token ids stand for. A null list gives null; bytes that are no UTF-8 give U+FFFD."""
-    return F.arrow_udf(lambda lists: decode_ids(lists, vocabulary), "string")(ids)
+    return task_udf(lambda lists: decode_ids(lists, vocabulary), vocabulary, "string")(ids)
 
 
 def round_trip(text: Column, vocabulary: bytes) -> Column:
@@ -252,4 +270,4 @@ def round_trip(text: Column, vocabulary: bytes) -> Column:
         ids = encode_texts(texts, vocabulary)
         return pa.StructArray.from_arrays([ids, decode_ids(ids, vocabulary)], ["ids", "text"])
 
-    return F.arrow_udf(both, "ids array<int>, text string")(text)
+    return task_udf(both, vocabulary, "ids array<int>, text string")(text)

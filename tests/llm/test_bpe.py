@@ -67,3 +67,18 @@ def test_characters_wait_for_their_last_byte(monkeypatch, vocabulary):
     tokens = {i: bytes([i]) for i in range(256)}
     assert [p for p in bpe.decode_stream(list("é\U0001F600".encode()), tokens) if p] == ["é", "\U0001F600"]
     assert "".join(bpe.decode_stream([0xC3], tokens)) == "�"
+
+
+def test_encoder_keeps_nothing_after_a_task(spark, vocabulary):
+    """Python workers run many tasks: what one task kept for reuse must not fill the next one's memory."""
+    from collections.abc import Iterator
+
+    import pyarrow as pa
+
+    def kept(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = bpe.encoder_of(vocabulary)
+        yield from (pa.array([len(encoder.first) + len(encoder.others) + len(encoder.transducer.states)] * len(b)) for b in batches)
+
+    docs = spark.range(0, 8, 1, 4).select(F.concat(F.lit("some words "), F.col("id").cast("string"), F.lit(" antidisestablishmentarianism")).alias("text"))
+    assert docs.select(F.size(bpe.token_ids(F.col("text"), vocabulary)).alias("n")).agg(F.min("n")).first()[0] > 4
+    assert docs.select(F.arrow_udf(kept, "long")("text").alias("n")).agg(F.max("n")).first()[0] == 0

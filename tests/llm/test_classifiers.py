@@ -41,3 +41,10 @@ def test_language_of_odd_texts(spark):
     for model in (language.learn(docs), language.learn(docs.limit(0))):
         rows = docs.select("text", language.predict(F.col("text"), model).alias("p")).collect()
         assert all(0 <= r.p.score <= 1 for r in rows) and all(r.p.lang == "und" for r in rows if not r.text or "1" in r.text)
+
+
+def test_long_texts_are_encoded_in_blocks_without_a_difference():
+    text = bytes(np.random.default_rng(2).integers(32, 120, 3 * quality.BLOCK_BYTES + 5, np.uint8))
+    blocks = list(quality.encode_passages(text))
+    assert [len(b) for b in blocks] == [64, 64, 64, 1]
+    assert np.array_equal(np.concatenate(blocks), quality.encode_block(text, b""))
