@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import bpe, decontamination, language, licences, neighbours, quality, secrets, sharding, simhash
+from roadpulse.llm import bpe, clusters, decontamination, language, licences, likelihood, neighbours, quality, secrets, sharding, simhash
 from roadpulse.llm.sampling import held_out
 
 
@@ -77,3 +77,16 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), decontamination.contaminated().alias("contaminated"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings in 8 clusters, with exact distances to their centroids."""
+    found = clusters.cluster(table(spark, root, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log-10 probability under a piece model and a word model, learned from nine tenths of them."""
+    apart = lambda: held_out(F.col("doc_id"), 10)
+    found = likelihood.score_texts(table(spark, root, "documents"), ~apart(), likelihood.read_pieces())
+    return found.select("doc_id", apart().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
