@@ -9,13 +9,15 @@ expected counts of pieces over all words to learn from, in rounds; the vocabular
 """
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadpulse.workspace import stage
@@ -32,8 +34,8 @@ BLOCK = 4096
 TOGETHER = 100_000
 #: Longer words are cut when learning from them, not when they are scored.
 LEARNED_TOGETHER = 1024
-#: Words that make up more than one in so many are joined from memory: there can't be more of them than this.
-MOST_FREQUENT = 500_000
+#: Words that make up one in so many or more are looked up in memory: there can't be more of them than this.
+MOST_FREQUENT = 200_000
 #: Longer words are never held in memory.
 MOST_LETTERS = 64
 
@@ -185,10 +187,45 @@ def word_score(word: Column, pieces: Pieces) -> Column:
     return F.when(word == END, F.lit(float(pieces.logs[-1] / np.log(10)))).otherwise(F.arrow_udf(score, "double")(word))
 
 
-def text_words(text: Column) -> Column:
+def words_of(text: bytes | None) -> list[bytes]:
     """Words between white space, with A to Z in lower case, and END. Null and empty texts have END only."""
-    lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.concat(F.regexp_extract_all(lower, F.lit(r"([^\x20\x09-\x0D]+)"), F.lit(1)), F.array(F.lit(END)))
+    return [*(text or b"").lower().split(), END.encode()]
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each word stands in all texts (n) and in those to learn from (c), from columns text and learns."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter(), Counter()
+            for text, learns in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist()):
+                found[learns].update(words_of(text.as_py()))
+            for learns, counted in enumerate(found):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(counted), pa.binary()).cast(pa.string()), pa.array(list(counted.values()), pa.int64()), pa.array([bool(learns)] * len(counted), pa.bool_())],
+                    ["word", "n", "learns"])
+
+    parts = docs.select("text", "learns").mapInArrow(count, "word string, n long, learns boolean")
+    return parts.groupBy("word").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("learns"), F.col("n")).otherwise(0)).alias("c"))
+
+
+def sum_frequent(text: Column, frequent: list[Row]) -> Column:
+    """Sums over each text's frequent words, and its other words one by one."""
+    places = {row.word.encode(): i for i, row in enumerate(frequent)}
+    values = np.array([(1, row.c > 0, row.base_score, row.score) for row in frequent] + [(0, 0, 0, 0)], float).reshape(-1, 4)
+
+    def add(texts: pa.Array) -> pa.Array:
+        sums, others = np.zeros((len(texts), 4)), []
+        for i, text in enumerate(texts.cast(pa.binary())):
+            words = words_of(text.as_py())
+            at = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
+            sums[i] = values[at].sum(axis=0)
+            others.append(list(compress(words, at < 0)))
+        return pa.StructArray.from_arrays(
+            [pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1].astype(np.int64)), pa.array(sums[:, 2]), pa.array(sums[:, 3]),
+             pa.array(others, pa.list_(pa.binary())).cast(pa.list_(pa.string()))], ["n_tokens", "n_known", "base_score", "score", "others"])
+
+    return F.arrow_udf(add, "n_tokens long, n_known long, base_score double, score double, others array<string>")(text)
 
 
 def score_texts(docs: DataFrame, learns: Column, pieces: Pieces) -> DataFrame:
@@ -197,22 +234,23 @@ def score_texts(docs: DataFrame, learns: Column, pieces: Pieces) -> DataFrame:
     Returns doc_id, n_tokens and n_known (words and end; those that were learned), train_tokens, base_score (a word
     model with 0.1 added to each count and to one unknown word) and score (the piece model). Repeated rows are all
     returned; a null doc_id is kept; other columns are ignored. Nothing to learn from leaves the vocabulary's ranks.
+
+    Frequent words are summed where the text is; only the others travel to the table of words.
     """
-    rows = docs.select("doc_id", F.hash("text").alias("text_hash"), F.coalesce(learns, F.lit(False)).alias("learns"), F.explode(text_words(F.col("text"))).alias("word"))
-    counts = stage(rows.groupBy("word").agg(F.count("*").alias("n"), F.count_if("learns").alias("c")), "likelihood-counts")
+    counts = stage(count_words(docs.select("text", F.coalesce(learns, F.lit(False)).alias("learns"))), "likelihood-counts")
     totals = counts.agg(F.sum("n").alias("n"), F.sum("c").alias("c"), F.count_if(F.col("c") > 0).alias("distinct")).first()
-    learned = learn(pieces, counts)
-    weights = stage(counts.select("word", "n", "c", word_score(F.col("word"), learned).alias("score")), "likelihood-words")
-
-    frequent = (F.col("n") * MOST_FREQUENT >= (totals.n or 0)) & (F.length("word") <= MOST_LETTERS)
-    in_memory, words = F.broadcast(weights.where(frequent)), rows.select("doc_id", "text_hash", "word")
-    known = words.join(in_memory, "word").unionByName(
-        words.join(F.broadcast(weights.where(frequent).select("word")), "word", "left_anti").join(weights.where(~frequent), "word"))
     chance = (F.col("c") + 0.1) / F.lit((totals.c or 0) + 0.1 * (totals.distinct + 1))
-    # Equal rows of one document are summed together and told apart by their number of ends.
-    sums = known.groupBy("doc_id", "text_hash").agg(
-        F.count_if(F.col("word") == END).alias("rows"), F.count("*").alias("n_tokens"), F.count_if(F.col("c") > 0).alias("n_known"),
-        F.sum(F.log10(chance)).alias("base_score"), F.sum("score").alias("score"))
+    words = stage(counts.select("word", "n", "c", F.log10(chance).alias("base_score"), word_score(F.col("word"), learn(pieces, counts)).alias("score")), "likelihood-words")
+
+    frequent = ((F.col("n") * MOST_FREQUENT >= (totals.n or 0)) & (F.length("word") <= MOST_LETTERS)) | (F.col("word") == END)
+    summed = stage(docs.select("doc_id", F.hash("text").alias("text_hash"), sum_frequent(F.col("text"), words.where(frequent).collect()).alias("found"))
+                   .select("doc_id", "text_hash", "found.*"), "likelihood-texts")
+    others = summed.select("doc_id", "text_hash", F.explode("others").alias("word")).join(words.where(~frequent), "word").select(
+        "doc_id", "text_hash", F.lit(0).alias("rows"), F.lit(1).alias("n_tokens"), (F.col("c") > 0).cast("int").alias("n_known"), "base_score", "score")
+    # Equal rows of one document are summed together and told apart by their number.
+    names = ["n_tokens", "n_known", "base_score", "score"]
+    sums = summed.select("doc_id", "text_hash", F.lit(1).alias("rows"), *names).unionByName(others).groupBy("doc_id", "text_hash").agg(
+        F.sum("rows").alias("rows"), *(F.sum(name).alias(name) for name in names))
     each = lambda name: (F.col(name) / F.col("rows")).alias(name)
     return sums.select("doc_id", each("n_tokens").cast("long"), each("n_known").cast("long"), F.lit(totals.c or 0).cast("long").alias("train_tokens"),
-                       each("base_score"), each("score"), F.explode(F.sequence(F.lit(1), "rows")).alias("copy")).drop("copy")
+                       each("base_score"), each("score"), F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("copy")).drop("copy")

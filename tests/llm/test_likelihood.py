@@ -72,7 +72,7 @@ def test_scores_of_texts(spark, pieces, monkeypatch):
     for i, text, _ in rows:
         base = sum(math.log10((counts[w] + 0.1) / (size + 0.1 * (distinct + 1))) for w in words(text))
         expected[i, len(words(text)), sum(w in counts for w in words(text)), size, round(base, 6)] += 1
-    for most in (500_000, 10):  # with and without words joined by shuffling
+    for most in (200_000, 10):  # with and without words joined by shuffling
         monkeypatch.setattr(likelihood, "MOST_FREQUENT", most)
         found = likelihood.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 10 != 0, pieces).collect()
         assert Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found) == expected
