@@ -17,7 +17,8 @@ from roadpulse.operators import metrics as M
 from roadpulse.operators import offsets as O
 from roadpulse.operators import quality as Q
 from roadpulse.operators import registry as R
-from roadpulse.plans import lake_maintenance, metrics_run
+from roadpulse.operators import typical as Y
+from roadpulse.plans import date_index, lake_maintenance, metrics_run
 from roadpulse.sources import lake as L
 from roadpulse.sources import tables as T
 from roadpulse.sources.topic import publish_text
@@ -255,6 +256,11 @@ def resume_from_commits(spark: SparkSession, root: str) -> DataFrame:
     return O.resume_from_commits(T.sensor_messages(spark, root), T.offset_commits(spark, root))
 
 
+def topic_start_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """The lake-lander group's positions as starting offsets for a topic reader."""
+    return O.topic_start_offsets(T.sensor_messages(spark, root), T.offset_commits(spark, root))
+
+
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     """Each group's position, partition end and records left to read."""
     return O.consumer_lag(T.sensor_messages(spark, root), T.offset_commits(spark, root))
@@ -411,6 +417,19 @@ def congestion_episodes(spark: SparkSession, root: str) -> DataFrame:
     return A.congestion_episodes(classified(spark, root))
 
 
+def incident_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which a road was at most half as fast as usual at that time."""
+    return Y.incident_hours(stage(_cube(spark, root), "incident_hours"))
+
+
+FORECAST_CUTOFF = dt.date(2024, 3, 25)
+
+
+def occupancy_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each zone's hourly occupancy in the week from the cutoff on, predicted from earlier readings, next to what was measured."""
+    return Y.occupancy_forecast(stage(_cube(spark, root), "occupancy_forecast"), FORECAST_CUTOFF)
+
+
 # --- metric runs that write tables ----------------------------------------
 
 def metrics_full_run(spark: SparkSession, root: str) -> DataFrame:
@@ -431,7 +450,14 @@ def metrics_refresh(spark: SparkSession, root: str) -> DataFrame:
     new_files = files.filter(F.col("modified_at") > F.lit(cutoff).cast("timestamp")).select("file_path")
     before = lines.join(new_files, "file_path", "left_anti")
     metrics_run.metrics_full_run(spark, before, "lake_lines", out)
-    return metrics_run.metrics_refresh(spark, lines, files, out, cutoff, input_path=f"{root.rstrip('/')}/lake_lines.parquet")
+    index = date_index.build(before, files.join(new_files, "file_path", "left_anti"))
+    return metrics_run.metrics_refresh(spark, lines, files, out, cutoff, input_path=f"{root.rstrip('/')}/lake_lines.parquet",
+                                       index=date_index.update(index, lines, files))
+
+
+def lake_date_index(spark: SparkSession, root: str) -> DataFrame:
+    """The lake files that hold each metric date's readings, with their number."""
+    return date_index.build(T.lake_lines(spark, root), T.lake_files(spark, root)).dates
 
 
 # --- lake maintenance ------------------------------------------------------

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import classify as C
-from roadpulse.functions.paths import path_part
 from roadpulse.operators import metrics as M
+from roadpulse.plans import date_index
+from roadpulse.plans.date_index import DateIndex
 from roadpulse.sources.lake import lake_scan, scan_with_quarantine
-from roadpulse.workspace import new_run_dir
+from roadpulse.workspace import new_run_dir, stage
 
 METRIC_TABLES = ("zone_metrics", "road_metrics", "hourly_metrics", "congestion_hotspots")
 
@@ -112,47 +113,29 @@ def read_metric_table(spark: SparkSession, output_path: str, name: str) -> DataF
     return df.withColumn("date", F.col("date").cast("string")).select(*cols)
 
 
-def touched_dates(lines: DataFrame, files: DataFrame, cutoff: dt.datetime, reporting_zone: str = "UTC") -> DataFrame:
-    """Distinct metric dates of readings stored in files written after ``cutoff``."""
-    new_files = files.filter(F.col("modified_at") > F.lit(cutoff).cast("timestamp")).select("file_path")
-    fresh = lines.join(new_files, "file_path", "left_semi")
-    return (C.derive_time(lake_scan(fresh), reporting_zone).filter(F.col("date").isNotNull())
-            .select("date").distinct())
-
-
-def lines_near_dates(lines: DataFrame, dates: DataFrame) -> DataFrame:
-    """Lines that can hold readings of the given metric dates, chosen from their paths before parsing.
-
-    A reading is stored under the day its event time names as written; an
-    offset moves its metric date by up to a day and a reporting zone by up to
-    another, so directories of two days before to two days after are read. Lines whose path
-    names no day are kept.
-    """
-    near = dates.select(F.explode(F.array(
-        *[F.date_add(F.col("date").cast("date"), k) for k in range(-2, 3)])).alias("_dir_date")).distinct()
-    y, m, d = (path_part(F.col("file_path"), k) for k in ("year", "month", "day"))
-    dir_date = F.format_string("%s-%s-%s", y, m, d).try_cast("date")
-    tagged = lines.withColumn("_dir_date", dir_date)
-    dated = tagged.join(near, "_dir_date", "left_semi")
-    undated = tagged.filter(F.col("_dir_date").isNull())
-    return dated.unionByName(undated).drop("_dir_date")
+def touched_dates(index: DateIndex, cutoff: dt.datetime) -> DataFrame:
+    """Distinct metric dates of readings stored in files written after ``cutoff``; readings without a date touch none."""
+    new = (F.col("modified_at") > F.lit(cutoff).cast("timestamp")) & F.col("date").isNotNull()
+    return index.dates.filter(new).select("date").distinct()
 
 
 def metrics_refresh(spark: SparkSession, lines: DataFrame, files: DataFrame, output_path: str,
                     cutoff: dt.datetime, run_time: dt.datetime | None = None,
-                    reporting_zone: str = "UTC", input_path: str = "lake_lines") -> DataFrame:
+                    reporting_zone: str = "UTC", input_path: str = "lake_lines", index: DateIndex | None = None) -> DataFrame:
     """Recompute and overwrite the touched dates of the four tables; returns the refreshed zone rows.
 
+    ``index`` is the lake's current date index; without one it is built from all lines. Only files that
+    hold readings of touched dates are parsed again, in whichever directory they lie.
+
     Only partitions of touched dates are replaced (dynamic partition
     overwrite); every other date keeps its rows. Re-running with the same
     cutoff rewrites the same rows.
     """
     out = output_path.rstrip("/")
     clock = _clock_literal(run_time)
-    dates_path = f"{new_run_dir(spark, 'metrics_refresh')}/dates"
-    touched_dates(lines, files, cutoff, reporting_zone).write.mode("overwrite").parquet(dates_path)
-    dates = spark.read.parquet(dates_path)
-    readings = C.classify(lake_scan(lines_near_dates(lines, dates)), reporting_zone).join(dates, "date", "left_semi")
+    index = index or date_index.build(lines, files, reporting_zone)
+    dates = stage(touched_dates(index, cutoff), "metrics_refresh")
+    readings = C.classify(lake_scan(date_index.lines_of_dates(lines, index, dates)), reporting_zone).join(dates, "date", "left_semi")
     cube = _write_cube(spark, readings, "metrics_refresh")
     _run_together([_table_writer(build(cube, clock), f"{out}/{name}", dynamic=True)
                    for name, (build, _) in _BUILDERS.items()])

@@ -16,25 +16,30 @@ from roadpulse.functions.paths import path_part, under_hidden_directory
 from roadpulse.functions.plan import materialize
 
 LAKE_PARTITIONS = ["year", "month", "day", "zone"]
-_LAKE_TEXT_SCHEMA = "value string, year int, month int, day int, zone string"
 
 
 def _dir_date():
     return F.format_string("%04d-%02d-%02d", F.col("year"), F.col("month"), F.col("day")).try_cast("date")
 
 
-def read_lake_lines(spark: SparkSession, root: str, date_range: tuple[str, str] | None = None) -> DataFrame:
+def read_lake_lines(spark: SparkSession, root: str, date_range: tuple[str, str] | None = None,
+                    days: list[str] | None = None) -> DataFrame:
     """Lines of a lake directory as (file_path relative to root, line).
 
-    Partition discovery supplies year, month, day and zone, so a date range is
-    a partition filter. Directories starting with '_' are never listed.
+    Partition discovery supplies year, month, day and zone, so a date range or a list of
+    days (of directories) is a partition filter. Directories starting with '_' are never listed.
     """
     root = root.rstrip("/")
-    df = (spark.read.schema(_LAKE_TEXT_SCHEMA).option("basePath", root)
-          .option("recursiveFileLookup", "false").text(root))
+    # Without a schema of our own, folders that a stream writes are read by its log of complete files.
+    df = spark.read.option("basePath", root).text(root)
+    if "year" not in df.columns:  # nothing has landed yet
+        return spark.createDataFrame([], "file_path string, line string")
+    df = df.withColumns({c: F.col(c).try_cast("int") for c in ("year", "month", "day")})
     if date_range is not None:
         lo, hi = date_range
         df = df.filter(_dir_date().between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+    if days is not None:
+        df = df.filter(F.format_string("%04d-%02d-%02d", "year", "month", "day").isin(days))
     full = F.col("_metadata.file_path")
     rel = F.regexp_extract(full, r"(year=[^/]*/month=[^/]*/day=[^/]*/zone=[^/]*/[^/]*)$", 1)
     return df.select(rel.alias("file_path"), F.col("value").alias("line"))

@@ -15,15 +15,17 @@ STARTING_OFFSETS = "earliest"
 
 
 def kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
-                max_records_per_trigger: int | None = None) -> DataFrame:
+                max_records_per_trigger: int | None = None, starting_offsets: str = STARTING_OFFSETS) -> DataFrame:
     """Subscribe from the earliest offsets; each trigger reads all that has arrived, or at most the given number.
 
+    ``starting_offsets`` can also be the text of ``offsets.topic_start_offsets``, to go on where a group stopped.
+
     Records that expire before they are read stop the stream instead of going missing unnoticed.
     """
     source = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", bootstrap_servers)
            .option("subscribe", topic)
-           .option("startingOffsets", STARTING_OFFSETS))
+           .option("startingOffsets", starting_offsets))
     if max_records_per_trigger is not None:
         source = source.option("maxOffsetsPerTrigger", str(max_records_per_trigger))
     return kafka_records(source.load())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import classify as C
 from roadpulse.operators import metrics as M
-from roadpulse.plans import metrics_run
+from roadpulse.plans import date_index, metrics_run
 from roadpulse.sources.lake import lake_scan
 
 RUN = dt.datetime(2024, 4, 2, 12, 0, tzinfo=dt.timezone.utc)
@@ -49,7 +49,7 @@ def test_refresh_recomputes_only_touched_dates(spark, data_dir, tmp_path):
     before.count()
     refreshed = metrics_run.metrics_refresh(spark, lines, files, out, cutoff, RUN)
     full = M.zone_metrics(M.traffic_cube(C.classify(lake_scan(lines))))
-    touched = {r.date for r in metrics_run.touched_dates(lines, files, cutoff).collect()}
+    touched = {r.date for r in metrics_run.touched_dates(date_index.build(lines, files), cutoff).collect()}
     assert touched
     assert _rows(refreshed) == _rows(full.filter(F.col("date").isin(*touched)))
     after = metrics_run.read_metric_table(spark, out, "zone_metrics")
