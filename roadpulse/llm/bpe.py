@@ -246,6 +246,7 @@ def task_udf(work: Callable[[pa.Array], pa.Array], vocabulary: bytes, returns: s
             yield from map(work, batches)
         finally:
             encoder_of(vocabulary).forget()
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, returns)
 
