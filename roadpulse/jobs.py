@@ -18,7 +18,9 @@ from roadpulse.operators import offsets as O
 from roadpulse.operators import quality as Q
 from roadpulse.operators import registry as R
 from roadpulse.operators import typical as Y
+from roadpulse.functions.paths import directory
 from roadpulse.plans import date_index, lake_maintenance, metrics_run
+from roadpulse.plans import lake_rehome as lake_moves
 from roadpulse.sources import lake as L
 from roadpulse.sources import tables as T
 from roadpulse.sources.topic import publish_text
@@ -472,6 +474,14 @@ def lake_dedupe_merge(spark: SparkSession, root: str) -> DataFrame:
     return survivors
 
 
+def lake_rehome(spark: SparkSession, root: str) -> DataFrame:
+    """Lay the stored lines out as a lake and move misplaced ones to the directory their payload leads to."""
+    lines = T.lake_lines(spark, root)
+    lake = lake_moves.WorkingLake(spark, "lake_rehome")
+    lake.replace(lines.select(directory(F.col("file_path")).alias("dir"), "line"))
+    return lake_moves.rehome(lake, lines)
+
+
 def lake_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Plan and write the compacted lake into a fresh folder; returns the per-directory report."""
     out = new_run_dir(spark, "lake_compaction")
