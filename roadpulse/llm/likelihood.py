@@ -12,7 +12,6 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import compress, repeat
 
 import numpy as np
@@ -31,7 +30,7 @@ PRIOR_PIECES = 10_000
 IMPOSSIBLE = -1e200
 #: Bytes of a word whose lattice is held at a time, and of all words that are worked out together.
 BLOCK = 4096
-TOGETHER = 100_000
+TOGETHER = 20_000
 #: Longer words are cut when learning from them, not when they are scored.
 LEARNED_TOGETHER = 1024
 #: Words that make up one in so many or more are looked up in memory: there can't be more of them than this.
@@ -79,30 +78,31 @@ class Pieces:
         sizes = np.array(list(map(len, words)))
         width, pad, rows = sizes.max(), self.longest, np.arange(len(words))
         codes = np.frombuffer(b"".join(w.ljust(width, b"\xff") for w in words), np.uint8).reshape(len(words), width)
-        ending = lru_cache(1)(lambda start: self.ending(codes, start, min(start + BLOCK, width)))
         costs = np.append(self.logs[:-1], IMPOSSIBLE)
         reached = np.full((len(words), pad + width + 1), IMPOSSIBLE)
         reached[:, pad] = 0
+        steps = []
         for start in range(0, width, BLOCK):
-            cost = costs[ending(start)]
+            pieces = self.ending(codes, start, min(start + BLOCK, width))
+            cost = costs[pieces]
             for i in range(cost.shape[1]):
                 end = pad + start + i + 1
                 paths = reached[:, end - cost.shape[2]:end][:, ::-1] + cost[:, i]
                 top = paths.max(axis=1)
-                reached[:, end] = top + np.log(np.exp(paths - top[:, None]).sum(axis=1))
+                share = np.exp(paths - top[:, None])
+                total = share.sum(axis=1)
+                reached[:, end] = top + np.log(total)
+                if counts is not None:
+                    steps.append((end, pieces[:, i], share / total[:, None]))
         expected = np.zeros(len(self.logs))
         if counts is not None:
             mass = np.zeros(reached.shape)
             mass[rows, pad + sizes] = counts
-            for start in reversed(range(0, width, BLOCK)):
-                pieces = ending(start)
-                cost, share = costs[pieces], np.zeros(pieces.shape)
-                for i in reversed(range(cost.shape[1])):
-                    end = pad + start + i + 1
-                    before = slice(end - cost.shape[2], end)
-                    share[:, i] = np.exp(reached[:, before][:, ::-1] + cost[:, i] - reached[:, end, None]) * mass[:, end, None]
-                    mass[:, before] += share[:, i, ::-1]
-                expected += np.bincount(pieces.ravel() % len(expected), share.ravel(), len(expected))
+            for end, _, share in reversed(steps):
+                share *= mass[:, end, None]
+                mass[:, end - share.shape[1]:end] += share[:, ::-1]
+            used = np.concatenate([pieces.ravel() for _, pieces, _ in steps])
+            expected = np.bincount(used % len(expected), np.concatenate([share.ravel() for _, _, share in steps]), len(expected))
         return reached[rows, pad + sizes], expected
 
 
