@@ -218,17 +218,18 @@ def landed_records(messages: DataFrame) -> DataFrame:
     return d.select("msg_id", "year", "month", "day", "zone_dir", "payload")
 
 
+def calendar_columns() -> list[Column]:
+    """Year, month, day and hour of ``event_time`` as written; a date alone gives hour 0."""
+    p = timefmt.written_parts_of("event_time")
+    return [*(p[name].cast("int").alias(name) for name in ("year", "month", "day")),
+            F.when(p["hour"] == "", F.lit(0)).otherwise(p["hour"].cast("int")).alias("hour")]
+
+
 def enrich_calendar(messages: DataFrame, ingestion_time: Column | None = None) -> DataFrame:
     """Strictly valid readings plus ingestion time and the written year, month, day and hour."""
     d = judge_strict(messages).filter(F.col("valid"))
-    p = timefmt.written_parts_of("event_time")
     ts = F.current_timestamp() if ingestion_time is None else ingestion_time
-    return d.select(
-        "msg_id", *jsonrec.WIRE_FIELDS, ts.alias("ingestion_time"),
-        p["year"].cast("int").alias("year"), p["month"].cast("int").alias("month"),
-        p["day"].cast("int").alias("day"),
-        F.when(p["hour"] == "", F.lit(0)).otherwise(p["hour"].cast("int")).alias("hour"),
-    )
+    return d.select("msg_id", *jsonrec.WIRE_FIELDS, ts.alias("ingestion_time"), *calendar_columns())
 
 
 def wire_publish(messages: DataFrame) -> DataFrame:

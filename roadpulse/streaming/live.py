@@ -240,14 +240,3 @@ def strict_counters(spark: SparkSession, valid_path: str, rejects_path: str) ->
     both = v.withColumn("_one", F.lit(1)).join(r.withColumn("_one", F.lit(1)), "_one")
     return both.select((F.col("valid") + F.col("invalid")).alias("processed"), "valid", "invalid",
                        pct(F.col("valid"), F.col("valid") + F.col("invalid")).alias("valid_percentage"))
-
-
-def throughput_report(queries: list[StreamingQuery]) -> list[tuple]:
-    """(query name, batch id, input rows, processed rows per second) for each recorded trigger."""
-    rows = []
-    for q in queries:
-        for p in q.recentProgress:
-            rows.append((q.name or str(q.id), int(p["batchId"]), int(p["numInputRows"]),
-                         float(p.get("processedRowsPerSecond") or 0.0)))
-    return rows
-
