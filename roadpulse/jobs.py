@@ -21,6 +21,7 @@ from roadpulse.operators import typical as Y
 from roadpulse.functions.paths import directory
 from roadpulse.plans import date_index, lake_maintenance, metrics_run
 from roadpulse.plans import lake_rehome as lake_moves
+from roadpulse.plans.working_lake import WorkingLake
 from roadpulse.sources import lake as L
 from roadpulse.sources import tables as T
 from roadpulse.sources.topic import publish_text
@@ -465,29 +466,42 @@ def lake_date_index(spark: SparkSession, root: str) -> DataFrame:
 # --- lake maintenance ------------------------------------------------------
 
 def lake_dedupe_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Survivors of the merge; directories holding repeated keys are rewritten into a fresh folder."""
+    """Lay the stored lines out as a lake and merge it: one line per sensor and sensor timestamp stays in each directory."""
     lines, files = T.lake_lines(spark, root), T.lake_files(spark, root)
-    out = new_run_dir(spark, "lake_dedupe_merge")
-    lake_maintenance.lake_dedupe_merge(lines, files).write.parquet(f"{out}/survivors")
-    survivors = spark.read.parquet(f"{out}/survivors")
-    lake_maintenance.merge_directories(spark, survivors, lines, files, f"{out}/merged")
+    stage(L.quarantine(lines), "lake_dedupe_merge")
+    objects = stage(L.decode_lines(lines).filter("_is_object").select("file_path", "line"), "lake_dedupe_merge")
+    lake = WorkingLake(spark, "lake_dedupe_merge")
+    lake.lay_out(objects)
+    survivors = stage(lake_maintenance.lake_dedupe_merge(objects, files), "lake_dedupe_merge")
+    lake_maintenance.merge_lake(lake, objects, survivors)
     return survivors
 
 
+def lake_scan_dir(spark: SparkSession, root: str, first: str = "2024-03-11", last: str = "2024-03-17") -> DataFrame:
+    """Lay the stored lines out as a lake folder and scan the directories of some days, checked against the stored lines."""
+    work, lines = new_run_dir(spark, "lake_scan_dir"), T.lake_lines(spark, root)
+    stage(L.write_lake_files(lines, f"{work}/lake"), "lake_scan_dir")
+    read = L.read_lake_days(spark, f"{work}/lake", first, last)
+    wrong = L.differing_files(read, L.lines_of_days(lines, first, last)).take(5)
+    if wrong:
+        raise ValueError(f"lake files differ from the stored lines: {[r.file_path for r in wrong]}")
+    stage(L.quarantine(read), "lake_scan_dir")
+    return L.lake_scan(read)
+
+
 def lake_rehome(spark: SparkSession, root: str) -> DataFrame:
     """Lay the stored lines out as a lake and move misplaced ones to the directory their payload leads to."""
     lines = T.lake_lines(spark, root)
-    lake = lake_moves.WorkingLake(spark, "lake_rehome")
+    lake = WorkingLake(spark, "lake_rehome")
     lake.replace(lines.select(directory(F.col("file_path")).alias("dir"), "line"))
     return lake_moves.rehome(lake, lines)
 
 
 def lake_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Plan and write the compacted lake into a fresh folder; returns the per-directory report."""
-    out = new_run_dir(spark, "lake_compaction")
-    report = lake_maintenance.compact_lake(spark, T.lake_lines(spark, root), T.lake_files(spark, root), out)
-    report.write.parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    """Lay the stored lines out as a lake and replace its many small files by few; returns the report per directory."""
+    lines, lake = T.lake_lines(spark, root), WorkingLake(spark, "lake_compaction")
+    lake.lay_out(lines)
+    return stage(lake_maintenance.compact_lake(lake, lines, T.lake_files(spark, root)), "lake_compaction")
 
 
 def lake_catchup_from_commits(spark: SparkSession, root: str) -> DataFrame:

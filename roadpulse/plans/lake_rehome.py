@@ -1,16 +1,16 @@
 """Moving lake lines to the directory that their payload leads to, so that pruned reads find them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.paths import directory
 from roadpulse.operators import ingest as I
-from roadpulse.sources.lake import LAKE_PARTITIONS, decode_lines
-from roadpulse.workspace import new_run_dir, stage
+from roadpulse.plans.working_lake import WorkingLake
+from roadpulse.sources.lake import decode_lines
+from roadpulse.workspace import stage
 
 #: Where readings lie that name no day or no zone.
 UNKNOWN = "_error/unknown_date"
-_LAKE_DIR = r"^year=([^/]*)/month=([^/]*)/day=([^/]*)/zone=([^/]*)$"
 
 
 def with_home(lines: DataFrame) -> DataFrame:
@@ -35,32 +35,6 @@ def rehome_report(placed: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(side("dir", n, 0, 0, moved), side("home", 0, n, moved, 0)))).groupBy("dir").agg(*(F.sum(name).alias(name) for name in names))
 
 
-class WorkingLake:
-    """A lake folder that this run lays out, so it may replace and remove what it wrote there.
-
-    ``replace`` needs the new lines as a complete stored table: if it is interrupted, calling it again ends the work.
-    """
-
-    def __init__(self, spark: SparkSession, job: str):
-        self.spark, self.root = spark, f"{new_run_dir(spark, job)}/lake"
-
-    def replace(self, lines: DataFrame, emptied: list[str] = ()) -> None:
-        """Put lines (dir, line) in place of everything their directories held; ``emptied`` directories go."""
-        parts = [F.regexp_extract("dir", _LAKE_DIR, i + 1).alias(c) for i, c in enumerate(LAKE_PARTITIONS)]
-        usual = F.col("dir").rlike(_LAKE_DIR)
-        (lines.filter(usual).select(F.col("line").alias("value"), *parts).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*LAKE_PARTITIONS).text(self.root))
-        # All but a few directories are named by day and zone.
-        for row in lines.filter(~usual).select("dir").distinct().collect():
-            lines.filter(F.col("dir") == row.dir).select(F.col("line").alias("value")).write.mode("overwrite").text(f"{self.root}/{row.dir}")
-        for name in emptied:
-            self._remove(name)
-
-    def _remove(self, name: str) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def rehome(lake: WorkingLake, lines: DataFrame) -> DataFrame:
     """Move the lake's misplaced lines home; returns the report per directory.
 

@@ -6,8 +6,15 @@ which case the date range is applied to partition columns and prunes whole
 directories at planning time.
 """
 
+import datetime as dt
 import functools
+import itertools
+import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +29,12 @@ def _dir_date():
     return F.format_string("%04d-%02d-%02d", F.col("year"), F.col("month"), F.col("day")).try_cast("date")
 
 
+def _lake_path():
+    """The path below the lake's root of the file that a row was read from; Spark reports it as part of a URL."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, r"(year=[^/]*/month=[^/]*/day=[^/]*/zone=[^/]*/[^/]*)$", 1)
+
+
 def read_lake_lines(spark: SparkSession, root: str, date_range: tuple[str, str] | None = None,
                     days: list[str] | None = None) -> DataFrame:
     """Lines of a lake directory as (file_path relative to root, line).
@@ -40,9 +53,69 @@ def read_lake_lines(spark: SparkSession, root: str, date_range: tuple[str, str]
         df = df.filter(_dir_date().between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
     if days is not None:
         df = df.filter(F.format_string("%04d-%02d-%02d", "year", "month", "day").isin(days))
-    full = F.col("_metadata.file_path")
-    rel = F.regexp_extract(full, r"(year=[^/]*/month=[^/]*/day=[^/]*/zone=[^/]*/[^/]*)$", 1)
-    return df.select(rel.alias("file_path"), F.col("value").alias("line"))
+    return df.select(_lake_path().alias("file_path"), F.col("value").alias("line"))
+
+
+def read_lake_days(spark: SparkSession, root: str, first: str, last: str) -> DataFrame:
+    """Lines of the lake files that lie in the directories of the days from first to last, as (file_path, line).
+
+    No other directory is listed. A line ends at a line feed only.
+    """
+    start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    days = [(start + dt.timedelta(n)).strftime("year=%Y/month=%m/day=%d") for n in range((end - start).days + 1)]
+    try:
+        df = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/{{{','.join(days)}}}/zone=*")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "file_path string, line string")
+    return df.select(_lake_path().alias("file_path"), F.col("value").alias("line"))
+
+
+def lines_of_days(lines: DataFrame, first: str, last: str) -> DataFrame:
+    """Stored lines whose file lies in a directory of the days from first to last."""
+    day = F.regexp_extract("file_path", r"^year=(\d{4}/month=\d{2}/day=\d{2})/zone=[^/]*/[^/]*$", 1)
+    return lines.where(F.regexp_replace(day, "/[a-z]+=", "-").between(first, last))
+
+
+def write_lake_files(lines: DataFrame, root: str) -> DataFrame:
+    """Write lines (file_path, line) as files of exactly these names below root; returns file_path and lines written.
+
+    A file's lines are joined by line feeds, in any order. The work is done when the result is read. Each file is
+    written by one task under a name of its own and then moved into place, so a repeated task does no harm.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target, base = _file_system(root)
+        rows = ((path, line) for batch in batches for path, line in zip(batch["file_path"].to_pylist(), batch["line"].to_pylist()))
+        for path, group in itertools.groupby(rows, key=lambda row: row[0]):
+            folder, name = f"{base}/{path}".rsplit("/", 1)
+            target.create_dir(folder, recursive=True)
+            draft, n = f"{folder}/.{name}.{uuid.uuid4().hex}", 0
+            with target.open_output_stream(draft, compression=None) as out:
+                for _, line in group:
+                    out.write(("\n" if n else "").encode() + line.encode())
+                    n += 1
+            target.move(draft, f"{folder}/{name}")
+            yield pa.RecordBatch.from_pydict({"file_path": [path], "lines": pa.array([n], pa.int64())})
+
+    by_file = lines.select("file_path", "line").repartition("file_path").sortWithinPartitions("file_path")
+    return by_file.mapInArrow(write, "file_path string, lines long")
+
+
+def _file_system(root: str) -> tuple[fs.FileSystem, str]:
+    local = root.removeprefix("file:")
+    if local.startswith("/"):
+        return fs.LocalFileSystem(), "/" + local.strip("/")
+    return fs.FileSystem.from_uri(root.rstrip("/"))
+
+
+def differing_files(lines: DataFrame, others: DataFrame) -> DataFrame:
+    """Paths of the files that don't hold the same lines, equally often, in both tables of (file_path, line)."""
+    def summed(df: DataFrame, name: str) -> DataFrame:
+        marks = [F.sum(F.xxhash64(F.lit(seed), "line").cast("decimal(38,0)")) for seed in (1, 2)]
+        return df.groupBy("file_path").agg(F.struct(F.count("*").alias("n"), marks[0].alias("a"), marks[1].alias("b")).alias(name))
+    both = summed(lines, "left").join(summed(others, "right"), "file_path", "full")
+    return both.where(~F.col("left").eqNullSafe(F.col("right"))).select("file_path")
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

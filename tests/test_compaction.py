@@ -3,22 +3,27 @@
 import collections
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from roadpulse.plans import lake_maintenance
+from roadpulse.plans.working_lake import WorkingLake
 
 
-def test_compaction_keeps_lines_and_bounds_files(spark, data_dir, tmp_path):
+def test_compaction_keeps_lines_and_bounds_files(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     lines = spark.read.parquet(f"{folder}/lake_lines.parquet")
     files = spark.read.parquet(f"{folder}/lake_files.parquet")
     target = 3000
-    out = str(tmp_path / "compacted")
-    report = {r.dir: r for r in lake_maintenance.compact_lake(spark, lines, files, out, target).collect()}
+    work = WorkingLake(spark, "test")
+    work.lay_out(lines)
+    report = {r.dir: r for r in lake_maintenance.compact_lake(work, lines, files, target).collect()}
     got = collections.Counter()
     sizes = {}
-    lake = os.path.join(out, "lake")
+    lake = work.root
     for base, _dirs, names in os.walk(lake):
         for name in names:
-            if not name.startswith("part-"):
+            if name.startswith((".", "_")):
                 continue
             rel_dir = os.path.relpath(base, lake)
             data = open(os.path.join(base, name), "rb").read()
@@ -42,3 +47,47 @@ def test_planned_files_are_numbered_without_gathering_them(spark, tmp_path):
     numbered = lake_maintenance.number_slots(slots, str(tmp_path / "slots"))
     assert sorted(r.slot_id for r in numbered.collect()) == list(range(1000))
     assert "Window" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
+def _on_disk(root):
+    found = {}
+    for base, _, names in os.walk(root):
+        for name in names:
+            if not name.startswith((".", "_")):
+                with open(os.path.join(base, name), encoding="utf-8") as file:
+                    found[os.path.relpath(os.path.join(base, name), root)] = file.read().removesuffix("\n").split("\n")
+    return found
+
+
+def _lines(files):
+    return collections.Counter((path.rsplit("/", 1)[0], line) for path, lines in files.items() for line in lines)
+
+
+def test_merge_leaves_the_survivors_and_untouched_files(spark):
+    day = "year=2024/month=03/day={}/zone=A"
+    # Made-up lines: the first day repeats a key, the second doesn't.
+    old, new, other = ('{"sensor_id": "s", "timestamp": %d, "vehicle_count": %d}' % v for v in ((1, 1), (1, 2), (2, 1)))
+    rows = [(f"{day.format('10')}/a.json", old), (f"{day.format('10')}/b.json", new), (f"{day.format('10')}/b.json", "{}"), (f"{day.format('11')}/a.json", other)]
+    lines = spark.createDataFrame(rows, "file_path string, line string")
+    files = lines.select("file_path", F.when(F.col("file_path").endswith("b.json"), F.lit("2024-03-11")).otherwise(F.lit("2024-03-10")).cast("timestamp").alias("modified_at")).distinct()
+    lake = WorkingLake(spark, "test")
+    lake.lay_out(lines)
+    survivors = lake_maintenance.lake_dedupe_merge(lines, files)
+    assert [r.dir for r in lake_maintenance.merge_lake(lake, lines, survivors).collect()] == [day.format("10")]
+    after = _on_disk(lake.root)
+    assert _lines(after) == {(day.format("10"), new): 1, (day.format("10"), "{}"): 1, (day.format("11"), other): 1}
+    assert after[f"{day.format('11')}/a.json"] == [other] and f"{day.format('10')}/a.json" not in after
+
+
+def test_an_interrupted_replacement_leaves_the_old_files(spark):
+    where = "year=2024/month=03/day=10/zone=A"
+    lines = spark.createDataFrame([(f"{where}/a.json", "old"), (f"{where}/b.json", "older")], "file_path string, line string")
+    lake = WorkingLake(spark, "test")
+    lake.lay_out(lines)
+    before = _on_disk(lake.root)
+    new = spark.range(100).repartition(4).select(F.lit(where).alias("dir"), F.col("id").cast("string").alias("line"))
+    with pytest.raises(Exception, match="stopped"):
+        lake.replace(new.withColumn("line", F.when(F.col("line") == "57", F.raise_error(F.lit("stopped"))).otherwise(F.col("line"))))
+    assert _on_disk(lake.root) == before
+    lake.replace(new)
+    assert _lines(_on_disk(lake.root)) == {(where, str(i)): 1 for i in range(100)}

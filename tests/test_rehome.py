@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.paths import directory
 from roadpulse.plans import lake_rehome
+from roadpulse.plans.working_lake import WorkingLake
 
 DAY = "year=2024/month=03/day={}/zone={}"
 
@@ -45,7 +46,7 @@ def test_lines_move_home(spark):
         (DAY.format("14", "B"), "[]", None),
     ]
     lines = spark.createDataFrame([(f"{d}/batch_{i}.json", line) for i, (d, line, _) in enumerate(cases)], "file_path string, line string")
-    lake = lake_rehome.WorkingLake(spark, "test")
+    lake = WorkingLake(spark, "test")
     lake.replace(lines.select(directory(F.col("file_path")).alias("dir"), "line"))
     before, files = _on_disk(lake.root)
     assert before == Counter((d, line) for d, line, _ in cases)
@@ -62,7 +63,7 @@ def test_lines_move_home(spark):
 
 def test_stored_lines_are_kept(spark, data_dir):
     lines = spark.read.parquet(f"{data_dir}/sf0.1/lake_lines.parquet")
-    lake = lake_rehome.WorkingLake(spark, "test")
+    lake = WorkingLake(spark, "test")
     lake.replace(lines.select(directory(F.col("file_path")).alias("dir"), "line"))
     report = lake_rehome.rehome(lake, lines).collect()
     after, _ = _on_disk(lake.root)
