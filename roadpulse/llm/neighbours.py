@@ -1,7 +1,8 @@
 """Nearest neighbours by inner product through multiprobe p-stable hashing.
 
-Vectors are lengthened by one component so that all have the same length; the largest inner product is then the
-smallest distance. Several tables cut the space into buckets by random Gaussian projections, a p-stable
+Vectors are grouped by length, to the nearest power of two, so that a few long ones don't crowd the others together.
+Within a group they are lengthened by one component so that all have the same length; the largest inner product is
+then the smallest distance. Several tables cut the space into buckets by random Gaussian projections, a p-stable
 distribution for this distance. A query visits a table's buckets in the order in which they are likely to hold
 its neighbours, until the estimated chance of success is reached, and ranks all vectors found there exactly.
 
@@ -32,7 +33,7 @@ EDGES = np.array([-np.inf, -1, 0, 1, np.inf]) * CELL_WIDTH
 
 @dataclass
 class Tables:
-    """Random projections and shifts of all tables for vectors of one size, and the longest vector's length."""
+    """Random projections and shifts of all tables for vectors of one size and group, and the longest vector's length."""
 
     length: float
     project: np.ndarray
@@ -44,11 +45,12 @@ class Tables:
         return cls(length, random.normal(size=(size + 1, TABLES * PROJECTIONS)), random.uniform(-0.5, 0.5, TABLES * PROJECTIONS) * CELL_WIDTH)
 
     def places(self, vectors: np.ndarray) -> np.ndarray:
-        return (vectors @ self.project / self.length).reshape(len(vectors), TABLES, PROJECTIONS)
+        return (vectors @ self.project).reshape(len(vectors), TABLES, PROJECTIONS)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
-        rest = np.sqrt(np.maximum(self.length ** 2 - (vectors ** 2).sum(axis=1), 0))
+        vectors = vectors / self.length
+        rest = np.sqrt(np.maximum(1 - (vectors ** 2).sum(axis=1), 0))
         places = self.places(np.column_stack((vectors, rest))) + self.shift.reshape(TABLES, PROJECTIONS)
         cells = np.searchsorted(EDGES[1:-1], places, side="right")
         return cells @ CELLS ** np.arange(PROJECTIONS)
@@ -58,7 +60,8 @@ class Tables:
 
         held has the number of vectors of each table's buckets.
         """
-        unit = queries * (self.length / np.linalg.norm(queries, axis=1, keepdims=True))
+        unit = queries / np.abs(queries).max(axis=1, keepdims=True)
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
         expected = SIMILARITY * self.places(np.column_stack((unit, np.zeros(len(unit))))) + self.shift.reshape(TABLES, PROJECTIONS)
         spread = np.sqrt(1 - SIMILARITY ** 2)
         below = 1 / (1 + np.exp(-1.702 * np.clip((EDGES - expected[..., None]) / spread, -40, 40)))  # close to the normal distribution
@@ -78,17 +81,23 @@ def matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
-def by_size(column: pa.Array, work: Callable[[int, np.ndarray], list]) -> list:
-    """What work returns for the vectors of each size, in the column's order."""
+def by_kind(column: pa.Array, groups: np.ndarray, work: Callable[[int, int, np.ndarray], list]) -> list:
+    """What work(size, group, vectors) returns for the vectors of each size and group, in the column's order."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    sizes, out = np.diff(column.offsets.to_numpy()), [None] * len(column)
-    for size in np.unique(sizes):
-        places = np.flatnonzero(sizes == size)
-        for place, result in zip(places, work(int(size), matrix(column.take(pa.array(places))))):
+    kinds, out = np.column_stack((np.diff(column.offsets.to_numpy()), groups)), [None] * len(column)
+    for size, group in np.unique(kinds, axis=0).tolist():
+        places = np.flatnonzero((kinds == (size, group)).all(axis=1))
+        for place, result in zip(places, work(size, group, matrix(column.take(pa.array(places))))):
             out[place] = result
     return out
 
 
+def length(vector: Column) -> Column:
+    """Euclidean length, also where squares would leave the range of a double."""
+    most = F.array_max(F.transform(vector, F.abs))
+    return most * F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, v: s + (v / most) * (v / most)))
+
+
 def usable(vector: Column) -> Column:
     """Neither null nor zero, and all components finite numbers."""
     bad = lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))
@@ -104,36 +113,40 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """
     fields = lambda df: df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding")))
     vectors, queries = fields(vectors), fields(queries)
-    square = F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v * v)
     vectors, queries = (df.withColumn("size", F.size("embedding")) for df in (vectors, queries))
-    longest = {r["size"]: r["length"] for r in vectors.groupBy("size").agg(F.sqrt(F.max(square)).alias("length")).collect()}
+    vectors = vectors.withColumn("length", length(F.col("embedding"))).withColumn("group", F.round(F.log2("length")).cast("int"))
+    longest = {(r["size"], r["group"]): r["length"] for r in vectors.groupBy("size", "group").agg(F.max("length").alias("length")).collect()}
     if not longest:
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
 
-    def place(column: pa.Array) -> pa.Array:
-        buckets = by_size(column, lambda size, rows: Tables.draw(size, longest[size]).buckets(rows).tolist())
+    def place(column: pa.Array, groups: pa.Array) -> pa.Array:
+        buckets = by_kind(column, groups.to_numpy(), lambda size, group, rows: Tables.draw(size, longest[size, group]).buckets(rows).tolist())
         return pa.array(buckets, pa.list_(pa.int32()))
 
-    placed = (vectors.withColumn("buckets", F.arrow_udf(place, "array<int>")("embedding"))
-              .select("vec_id", "embedding", "size", F.posexplode("buckets").alias("table", "bucket")))
-    held = {size: np.zeros((TABLES, CELLS ** PROJECTIONS), np.int64) for size in longest}
-    for r in placed.groupBy("size", "table", "bucket").agg(F.count_distinct("vec_id").alias("n")).collect():
-        held[r["size"]][r["table"], r["bucket"]] = r["n"]
+    placed = (vectors.withColumn("buckets", F.arrow_udf(place, "array<int>")("embedding", "group"))
+              .select("vec_id", "embedding", "size", "group", F.posexplode("buckets").alias("table", "bucket")))
+    bucket = ["size", "group", "table", "bucket"]
+    held = {kind: np.zeros((TABLES, CELLS ** PROJECTIONS), np.int64) for kind in longest}
+    for r in placed.groupBy(*bucket).agg(F.count_distinct("vec_id").alias("n")).collect():
+        held[r["size"], r["group"]][r["table"], r["bucket"]] = r["n"]
 
-    def visit(column: pa.Array) -> pa.Array:
-        def probes(size: int, rows: np.ndarray) -> list:
-            return Tables.draw(size, longest[size]).probes(rows, held[size], k) if size in longest else [[]] * len(rows)
+    def visit(column: pa.Array, groups: pa.Array) -> pa.Array:
+        def probes(size: int, group: int, rows: np.ndarray) -> list:
+            return Tables.draw(size, longest[size, group]).probes(rows, held[size, group], k)
 
-        return pa.array(by_size(column, probes), pa.list_(pa.list_(pa.int32())))
+        return pa.array(by_kind(column, groups.to_numpy(), probes), pa.list_(pa.list_(pa.int32())))
 
-    visits = (queries.withColumn("buckets", F.arrow_udf(visit, "array<array<int>>")("embedding"))
-              .select(F.col("vec_id").alias("query_id"), "embedding", "size", F.posexplode("buckets").alias("table", "visited")).withColumn("bucket", F.explode("visited")).drop("visited"))
+    # A query looks into every group of its size; there are few, as each spans a factor of two.
+    groups = F.create_map(*(F.lit(v) for size in {s for s, _ in longest} for v in (size, [g for s, g in longest if s == size])))
+    asked = queries.withColumn("group", F.explode(F.try_element_at(groups, F.col("size"))))
+    visits = (asked.withColumn("buckets", F.arrow_udf(visit, "array<array<int>>")("embedding", "group"))
+              .select(F.col("vec_id").alias("query_id"), "embedding", "size", "group", F.posexplode("buckets").alias("table", "visited"))
+              .withColumn("bucket", F.explode("visited")).drop("visited"))
 
     def parts(rows: DataFrame, name: str) -> DataFrame:
-        # One row for each bucket: their number is fixed by the constants above and the sizes that occur.
-        return F.broadcast(rows.groupBy("size", "table", "bucket").agg(F.ceil(F.count("*") / PART).cast("int").alias(name)))
+        # One row for each bucket: their number is fixed by the constants above and the sizes and groups that occur.
+        return F.broadcast(rows.groupBy(*bucket).agg(F.ceil(F.count("*") / PART).cast("int").alias(name)))
 
-    bucket = ["size", "table", "bucket"]
     sized = lambda rows: rows.join(parts(placed, "v"), bucket).join(parts(visits, "q"), bucket)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
@@ -152,33 +165,35 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
 
 def best(found: pa.Table, asked: pa.Table, k: int) -> pa.Table:
-    """Each query's k best rows of one bucket."""
-    out = {"query_id": [], "vec_id": [], "score": []}
+    """Each query's k best rows of one bucket: equal scores rank the smaller id first."""
+    out = {"query_id": [np.empty(0, np.int64)], "vec_id": [np.empty(0, np.int64)], "score": [np.empty(0)]}
     if len(found) and len(asked):
-        ids = found["vec_id"].to_numpy()
-        order = np.argsort(ids, kind="stable")
-        order = order[np.append(True, np.diff(ids[order]) != 0)]
-        ids, rows = ids[order], matrix(found["embedding"])[order]
+        ids, rows = candidates(found["vec_id"].to_numpy(), matrix(found["embedding"]), k)
+        lengths = np.linalg.norm(rows, axis=1)
         names, queries = asked["query_id"].to_numpy(), matrix(asked["embedding"])
-        for at in range(0, len(queries), 256):
-            name, query = names[at:at + 256], queries[at:at + 256]
-            # Rounded, so that equal vectors tie however the product was summed up; the ids are in order.
-            scores = np.round(query @ rows.T, 12)
+        for at in range(0, len(queries), 128):
+            name, query = names[at:at + 128], queries[at:at + 128]
+            # A matrix product may sum each score in another order. Whatever can be among the best within its error is scored again.
+            scores = query @ rows.T
             scores[name[:, None] == ids] = -np.inf
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :k] if len(ids) <= 4 * k else top_rows(scores, k)
-            exact = (query[:, None, :] * rows[top]).sum(axis=2)
-            keep = np.take_along_axis(scores, top, 1) > -np.inf
-            out["query_id"].append(np.broadcast_to(name[:, None], top.shape)[keep])
-            out["vec_id"].append(ids[top][keep])
-            out["score"].append(exact[keep])
-    kinds = {"query_id": np.int64, "vec_id": np.int64, "score": np.float64}
-    return pa.table({name: np.concatenate(parts) if parts else np.empty(0, kinds[name]) for name, parts in out.items()})
-
-
-def top_rows(scores: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k largest values of each row, the first ones of equal values."""
-    least = -np.partition(-scores, k - 1, axis=1)[:, k - 1:k]
-    above, equal = scores > least, scores == least
-    taken = above | equal & (np.cumsum(equal, axis=1) <= k - above.sum(axis=1, keepdims=True))
-    places = np.nonzero(taken)[1].reshape(len(scores), k)
-    return np.take_along_axis(places, np.argsort(-np.take_along_axis(scores, places, 1), axis=1, kind="stable"), 1)
+            error = 4 * rows.shape[1] * np.finfo(float).eps * np.linalg.norm(query, axis=1)[:, None] * lengths
+            least = np.partition(scores - error, -k, axis=1)[:, [-k]] if len(ids) > k else -np.inf
+            asker, row = np.nonzero((scores + error >= least) & (scores > -np.inf))
+            exact = np.concatenate([(query[asker[i:i + 50_000]] * rows[row[i:i + 50_000]]).sum(axis=1) for i in range(0, len(row), 50_000)] or [np.empty(0)])
+            order = np.lexsort((ids[row], -exact, asker))
+            asker, row, exact = asker[order], row[order], exact[order]
+            keep = np.arange(len(asker)) - np.searchsorted(asker, asker) < k
+            for column, values in zip(out.values(), (name[asker], ids[row], exact)):
+                column.append(values[keep])
+    return pa.table({name: np.concatenate(blocks) for name, blocks in out.items()})
+
+
+def candidates(ids: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in order with their vectors, each id once; of equal vectors the first k + 1, as no query returns more."""
+    ids, first = np.unique(ids, return_index=True)
+    rows = np.ascontiguousarray(rows[first])
+    _, group = np.unique(rows.view(np.dtype((np.void, rows.itemsize * rows.shape[1]))).ravel(), return_inverse=True)
+    order = np.argsort(group, kind="stable")
+    nth = np.arange(len(ids)) - np.searchsorted(group[order], group[order])
+    kept = np.sort(order[nth <= k])
+    return ids[kept], rows[kept]

@@ -42,3 +42,23 @@ def test_each_vector_length_is_searched_on_its_own(spark):
     got = neighbours.nearest(table, table.unionByName(spark.createDataFrame([(6, [1.0] * 4, "x")], SCHEMA)), 5).collect()
     assert {(r.query_id, r.rank, r.vec_id, r.score) for r in got} == {
         (0, 1, 1, 0.5), (0, 2, 2, 0.0), (1, 1, 0, 0.5), (1, 2, 2, 0.5), (2, 1, 1, 0.5), (2, 2, 0, 0.0), (3, 1, 4, 9.0), (4, 1, 3, 9.0)}
+
+
+def recall(spark, vectors, k=10):
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, SCHEMA.replace("float", "double"))
+    truth, got = exact(rows, range(0, len(rows), 20), k), {}
+    for r in neighbours.nearest(table, table.where("vec_id % 20 = 0"), k).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    return np.mean([len({i for _, i in truth[q]} & got[q]) / k for q in truth])
+
+
+@pytest.mark.parametrize("scale", [1e-7, 1e-100, 1e9])
+def test_short_and_long_vectors_are_ranked_exactly(spark, scale):
+    assert recall(spark, np.random.default_rng(3).normal(size=(800, 16)) * scale) >= 0.9
+
+
+def test_one_very_long_vector_leaves_the_buckets_of_the_others(spark):
+    vectors = np.random.default_rng(4).normal(size=(800, 16))
+    vectors[7] *= 1e4
+    assert recall(spark, vectors) >= 0.9
