@@ -8,6 +8,8 @@ A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Inside roles and
 backslash between its two characters (and ``<\\|`` another one), which ``unescape`` takes back out.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,16 +27,21 @@ def unescape(text: Column) -> Column:
 
 
 def count_tokens(text: Column) -> Column:
-    """Runs of letters and digits, and every other visible character."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"))
+    """About how many tokens a byte-level tokenizer makes of the text, rather more than fewer.
+
+    Four plain letters, two digits, a sign or a repeated blank count as one, any other character as its UTF-8 bytes:
+    scripts without spaces have few merges in most vocabularies.
+    """
+    plain = F.regexp_count(text, F.lit(r"[A-Za-z]{1,4}|[0-9]{1,2}|\s(?=\s)|[\x00-\x7F&&[^A-Za-z0-9\s]]"))
+    return plain + F.octet_length(F.regexp_replace(text, r"[\x00-\x7F]+", ""))
 
 
-def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
+def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256, tokens: Callable[[Column], Column] = count_tokens) -> DataFrame:
     """One row per window: conv_id, window (from 0), text, repeated, loss.
 
     turns has conv_id, turn, role and text; other columns are ignored. ``repeated`` counts the turns at the
     window's start that an earlier window already showed. ``loss`` lists the code-point ranges (start,
-    end exclusive) of the window's own assistant texts.
+    end exclusive) of the window's own assistant texts. ``tokens`` gives a text's number of tokens.
 
     Null roles and texts count as empty. Rows of equal turn are all kept, in the order of role and text. A
     window exceeds the budget only where a single turn does: turns are never cut. Long turns are shown with less
@@ -45,15 +52,17 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 256) ->
     whole = Window.partitionBy("conv_id")
     spans = Window.partitionBy("conv_id").orderBy("span")
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("tokens", (count_tokens(F.col("text")) + MARK_TOKENS).cast("long"))
+    rows = rows.withColumn("tokens", (tokens(F.col("text")) + MARK_TOKENS).cast("long"))
     sums = rows.withColumns({
         "end": F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "stride": F.greatest(F.lit(budget - history) - F.coalesce(
-            F.max(F.when(F.col("role") == "system", F.col("tokens"))).over(whole), F.lit(0)), F.lit(budget // 4)),
+        "rules": F.coalesce(F.max(F.when(F.col("role") == "system", F.col("tokens"))).over(whole), F.lit(0)),
     }).withColumn("start", F.col("end") - F.col("tokens"))
-    # A turn that crosses a multiple of the stride is a span of its own between the cells on either side.
-    cell, last = F.floor(F.col("start") / F.col("stride")), F.floor((F.col("end") - 1) / F.col("stride"))
-    own = (sums.withColumn("span", 2 * cell + (last > cell).cast("long")).groupBy("conv_id", "span")
+    # A span holds the turns that start in one cell of the prefix sums. The last one may reach into the next cell as
+    # far as the budget allows, at the cost of some history; if it is longer, it is a span of its own.
+    stride = F.greatest(F.lit(budget - history) - F.col("rules"), F.lit(budget // 4))
+    cell = F.floor(F.col("start") / stride)
+    room = F.greatest(F.lit(budget - history // 2) - F.col("rules"), stride)
+    own = (sums.withColumn("span", 2 * cell + (F.col("end") - cell * stride > room).cast("long")).groupBy("conv_id", "span")
            .agg(F.array_sort(F.collect_list(F.struct("start", "role", "text", "tokens"))).alias("turns"),
                 F.sum("tokens").alias("own")))
     opened = own.withColumns({

@@ -1,5 +1,8 @@
+import base64
 import hashlib
+import os
 
+import tiktoken
 from pyspark.sql import functions as F
 
 from roadpulse.llm import chat
@@ -60,5 +63,23 @@ def test_long_turns_leave_less_room_for_history(spark):
     assert {r.conv_id: r.n_turns for r in chat.conversation_digests(frame(spark, rows)).collect()} == {5: 13, 6: 13}
 
 
+def test_scripts_without_spaces_keep_the_budget(spark):
+    ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb"))}
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    tokenizer = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={"<|im_start|>": len(ranks), "<|im_end|>": len(ranks) + 1})
+    # Made-up turns.
+    said = ["今天天气很好我们去公园散步吧" * 3, "วันนี้อากาศดีมากเราไปเดินเล่นกันเถอะ" * 2, "The weather is fine today, so we walk to the park. " * 4]
+    rows = [(7, t, ("user", "assistant")[t % 2], said[t // 20]) for t in range(60)]
+    windows = chat.format_windows(frame(spark, rows), budget=600, history=100).collect()
+    assert max(len(tokenizer.encode(w.text, allowed_special="all")) for w in windows) <= 600
+
+
+def test_long_conversations_fill_their_windows(spark):
+    rows = [(8, t, ("user", "assistant")[t % 2], "word " * 56) for t in range(400)]
+    windows = chat.format_windows(frame(spark, rows)).collect()
+    assert len(windows) <= 400 * 60 / (1024 - 256) + 1
+    assert all(w.text.count("<|im_start|>") - w.repeated > 1 for w in windows[:-1])
+
+
 def test_empty_table(spark):
     assert chat.format_windows(frame(spark, TURNS).limit(0)).count() == 0
