@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse.workspace import stage
+
 TABLES = 3
 PROJECTIONS = 3
 #: Cells of a projection, cut at these places (in vector lengths) around a random shift.
@@ -92,10 +94,14 @@ def by_kind(column: pa.Array, groups: np.ndarray, work: Callable[[int, int, np.n
     return out
 
 
-def length(vector: Column) -> Column:
-    """Euclidean length, also where squares would leave the range of a double."""
-    most = F.array_max(F.transform(vector, F.abs))
-    return most * F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, v: s + (v / most) * (v / most)))
+def lengths(column: pa.Array) -> pa.Array:
+    """Euclidean lengths, also where squares would leave the range of a double. No vector may be empty or zero."""
+    if not len(column):
+        return pa.array([], pa.float64())
+    starts, values = column.offsets.to_numpy()[:-1] - column.offsets[0].as_py(), column.flatten().to_numpy(zero_copy_only=False)
+    most = np.maximum.reduceat(np.abs(values), starts)
+    scaled = values / np.repeat(most, np.diff(np.append(starts, len(values))))
+    return pa.array(most * np.sqrt(np.add.reduceat(scaled ** 2, starts)))
 
 
 def usable(vector: Column) -> Column:
@@ -114,7 +120,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     fields = lambda df: df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding")))
     vectors, queries = fields(vectors), fields(queries)
     vectors, queries = (df.withColumn("size", F.size("embedding")) for df in (vectors, queries))
-    vectors = vectors.withColumn("length", length(F.col("embedding"))).withColumn("group", F.round(F.log2("length")).cast("int"))
+    vectors = stage(vectors.withColumn("length", F.arrow_udf(lengths, "double")("embedding")), "neighbours").withColumn("group", F.round(F.log2("length")).cast("int"))
     longest = {(r["size"], r["group"]): r["length"] for r in vectors.groupBy("size", "group").agg(F.max("length").alias("length")).collect()}
     if not longest:
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
