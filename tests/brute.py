@@ -90,7 +90,7 @@ def readings(lines):
              "road_type": as_str(obj.get("road_type")), "vehicle_count": as_count(obj.get("vehicle_count")),
              "average_speed": as_measure(obj.get("average_speed")),
              "occupancy_rate": as_measure(obj.get("occupancy_rate")),
-             "date": inst.date().isoformat() if inst else None}
+             "date": inst.date().isoformat() if inst else None, "hour": inst.hour if inst else None}
         r["level"] = level(r["occupancy_rate"], r["average_speed"], r["road_type"])
         yield r
 
