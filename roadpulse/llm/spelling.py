@@ -5,6 +5,9 @@ the other gives its grams of the same length, at the same place or one before. O
 near words always meet. Half a word alone would bring thousands of others along, as many words begin or end alike:
 the chunk that holds the edit is therefore cut again in the same way, until at most three letters are open, and the
 words meet on all the chunks that stayed whole. Every pair that meets is then verified by its edit distance.
+
+All joins are merge joins: a stored vocabulary is small on disk, but many times as large once its keys are made, so
+a copy of it does not belong in the memory of the driver and of every executor.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -51,7 +54,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     grams = words.select(F.col("word").alias("near"), F.explode(F.concat(
         F.transform(chunk_keys(F.col("word"), 0), lambda k: F.struct(k.alias("key"), F.lit(True).alias("equal"))),
         F.transform(chunk_keys(F.col("word"), 1), lambda k: F.struct(k.alias("key"), F.lit(False).alias("equal"))))).alias("gram"))
-    met = whole.join(grams.select("near", "gram.*"), "key").where((~F.col("equal") | (F.col("word") < F.col("near"))) & (F.levenshtein("word", "near", 1) == 1))
+    met = whole.join(grams.select("near", "gram.*").hint("merge"), "key").where((~F.col("equal") | (F.col("word") < F.col("near"))) & (F.levenshtein("word", "near", 1) == 1))
     both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
     return met.select(F.inline(both)).distinct()
 
@@ -65,9 +68,9 @@ def last_forms(forms: DataFrame) -> DataFrame:
     reached = stage(forms.select("word", F.col("form").alias("root")), "spelling-forms")
     while True:
         further = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        if reached.join(further, "root", "left_semi").isEmpty():
+        if reached.join(further.hint("merge"), "root", "left_semi").isEmpty():
             return reached
-        reached = stage(reached.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "spelling-forms")
+        reached = stage(reached.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root")), "spelling-forms")
 
 
 def group_variants(words: DataFrame, times: int = 2) -> DataFrame:
@@ -77,11 +80,11 @@ def group_variants(words: DataFrame, times: int = 2) -> DataFrame:
     frequent; otherwise null. The root is the last form reached, or the word itself. An empty table gives an empty result.
     """
     words = stage(words.select("word", "n"), "spelling-words")
-    counted = near_pairs(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    counted = near_pairs(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     best = counted.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    chosen = words.join(best, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), (-F.col("best.less")).alias("near_n"), "best.near")
+    chosen = words.join(best.hint("merge"), "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), (-F.col("best.less")).alias("near_n"), "best.near")
     is_form = F.col("near_n") >= times * F.col("n")
     linked = stage(chosen.select(
         "word", "n", "n_near", F.when(is_form, F.col("near")).alias("form"), F.when(is_form, F.col("near_n")).alias("form_n")), "spelling-links")
     roots = last_forms(linked.where(F.col("form").isNotNull()))
-    return linked.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return linked.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

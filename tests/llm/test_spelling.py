@@ -50,3 +50,13 @@ def test_words_are_counted(spark):
 
 def test_no_words(spark):
     assert spelling.group_variants(spark.createDataFrame([], "word string, n long")).collect() == []
+
+
+def test_no_vocabulary_is_broadcast(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([("hello", 9), ("hallo", 3), ("hullo", 3)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    plans, stored = [], spelling.stage
+    plan = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString())
+    monkeypatch.setattr(spelling, "stage", lambda df, job: (plan(df), stored(df, job))[1])
+    found = spelling.group_variants(spark.read.parquet(str(tmp_path / "words")))
+    plan(found)
+    assert found.count() == 3 and sum("SortMergeJoin" in p for p in plans) >= 2 and not any("Broadcast" in p for p in plans)
