@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.operators import ingest as I
 from roadpulse.operators.numbering import number_rows
 from roadpulse.sources.lake import LAKE_PARTITIONS
-from roadpulse.workspace import new_run_dir
+from roadpulse.workspace import new_run_dir, stage
 
 _RECORD = ("msg_id bigint, routed boolean, year string, month string, day string, zone_dir string, payload string, original_data string, "
            "error string, arrival_time timestamp, topic_partition int, topic_offset bigint")
@@ -71,7 +71,8 @@ def flush_batch(batch: DataFrame, batch_id: int, ledger: str, size: int, interva
         return  # written before an interruption
     flush, last, waiting = _after(spark, ledger, batch_id - 1) or (0, started, batch.limit(0))
     columns = batch.columns
-    pending = batch.unionByName(waiting.select(*columns))
+    # Stored first: ordering reads the records twice, and judging them is the costly part.
+    pending = stage(batch, "landing_flushes").unionByName(waiting.select(*columns))
     ordered = pending.repartitionByRange("topic_offset", "topic_partition").sortWithinPartitions("topic_offset", "topic_partition")
     numbered = number_rows(ordered, f"{new_run_dir(spark, 'landing_flushes')}/buffer", "place")
     held = numbered.count()
