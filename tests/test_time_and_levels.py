@@ -73,3 +73,11 @@ def test_reporting_zone_converts_only_offset_times(spark):
                                "t string")
     got = [r.x for r in df.select(timefmt.event_instant(F.col("t"), "Europe/Paris").alias("x")).collect()]
     assert got == [dt.datetime(2024, 3, 1, 8, 15), dt.datetime(2024, 3, 1, 9, 15), dt.datetime(2024, 3, 2, 5, 30)]
+
+
+def test_parts_of_a_time_need_no_pattern(spark):
+    times = spark.createDataFrame([("2024-03-15:10",), ("2024-03-15T10+05:00",), ("2024-03-15T10:30:15.123Z",), ("2024-03-15-10:30-05:30",)], "t string")
+    found = times.where("t is not null").select(timefmt.iso_valid(F.col("t")).alias("valid"), timefmt.event_instant(F.col("t")).cast("string").alias("at"))
+    assert [tuple(r) for r in found.collect()] == [(True, "2024-03-15 10:00:00"), (True, "2024-03-15 05:00:00"), (True, "2024-03-15 10:30:15.123"), (True, "2024-03-15 16:00:00")]
+    plan = times.select(timefmt.iso_valid(F.col("t")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan and "regexp_extract" not in plan
