@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from roadpulse import jobs
 from roadpulse.plans import lake_maintenance
 from roadpulse.plans.working_lake import WorkingLake
 
@@ -91,3 +92,9 @@ def test_an_interrupted_replacement_leaves_the_old_files(spark):
     assert _on_disk(lake.root) == before
     lake.replace(new)
     assert _lines(_on_disk(lake.root)) == {(where, str(i)): 1 for i in range(100)}
+
+
+def test_a_merge_decodes_the_lake_once_to_set_lines_aside(spark, data_dir, monkeypatch):
+    calls, decode = [], jobs.L.decode_lines
+    monkeypatch.setattr(jobs.L, "decode_lines", lambda lines: (calls.append(1), decode(lines))[1])
+    assert jobs.lake_dedupe_merge(spark, f"{data_dir}/sf0.001").count() > 0 and len(calls) == 1
