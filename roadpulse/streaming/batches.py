@@ -6,6 +6,7 @@ versions: a batch never overwrites the state it read, so stopping at any point
 leaves the last complete version in place and a rerun repeats the same merge.
 """
 
+import functools
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -13,6 +14,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def adaptive(batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function whose own queries fit their tasks to the rows they hold.
+
+    Spark switches this off in a stream's session for the sake of its stateful operators, so every shuffle of a
+    micro-batch would start as many tasks as the session has shuffle partitions, nearly all of them empty.
+    """
+    @functools.wraps(batch)
+    def run(df: DataFrame, batch_id: int) -> None:
+        conf = df.sparkSession.conf
+        before = conf.get("spark.sql.adaptive.enabled")
+        conf.set("spark.sql.adaptive.enabled", "true")
+        try:
+            batch(df, batch_id)
+        finally:
+            conf.set("spark.sql.adaptive.enabled", before)
+    return run
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                           group_by: list[str] | None = None) -> None:
     """Store a batch's rows in partition batch_id (under ``group_by`` partitions first, if given)."""
@@ -34,9 +53,13 @@ def only_values(col: str, values: list) -> Column:
     return cond
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in df."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], spread: list[Column] | None = None) -> None:
+    """Replace exactly the partitions present in df.
+
+    The rows of a partition are brought together first, so that it becomes one file and not one for each task that
+    held some of them. Where partitions grow with the input, ``spread`` deals each one to several tasks.
+    """
+    (df.repartition(*partition_cols, *(spread or [])).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
@@ -63,12 +86,13 @@ def read_state(spark: SparkSession, path: str, schema: str, part_col: str, value
 
 
 def merge_into_state(fresh: DataFrame, path: str, schema: str, part_col: str, batch_id: int,
-                     merge: Callable[[DataFrame], DataFrame]) -> list:
+                     merge: Callable[[DataFrame], DataFrame], spread: list[Column] | None = None) -> list:
     """Merge a batch's rows into the state once; returns the partitions it touched.
 
     ``merge`` turns old and fresh rows together (columns of ``schema`` and ``part_col``) into the new state.
     Each partition has two slots. A batch reads the newest version that earlier batches left and writes the
-    other slot, so at most two versions are stored and the one that was read stays whole.
+    other slot, so at most two versions are stored and the one that was read stays whole. ``spread`` is as in
+    ``overwrite_partitions``.
     """
     spark = fresh.sparkSession
     # The partitions of one micro-batch are few; listing them lets the reads prune to them.
@@ -80,5 +104,5 @@ def merge_into_state(fresh: DataFrame, path: str, schema: str, part_col: str, ba
     merged = merge(old.drop("last_batch", "slot").unionByName(fresh))
     placed = merged.join(free, F.col(part_col).eqNullSafe(F.col("_part")), "left").drop("_part")
     overwrite_partitions(placed.withColumn("slot", F.coalesce("slot", F.lit(0)))
-                         .withColumn("last_batch", F.lit(batch_id).cast("long")), path, [part_col, "slot"])
+                         .withColumn("last_batch", F.lit(batch_id).cast("long")), path, [part_col, "slot"], spread)
     return parts

@@ -19,7 +19,8 @@ from roadpulse.operators import ingest as I
 from roadpulse.operators import metrics as M
 from roadpulse.operators import quality as Q
 from roadpulse.sources.lake import lake_scan
-from roadpulse.streaming.batches import merge_into_state, overwrite_partitions, read_state, write_batch_partition
+from roadpulse.streaming.batches import adaptive, merge_into_state, overwrite_partitions, read_state, write_batch_partition
+from roadpulse.workspace import stage
 
 _STATE_SCHEMA = ("zone string, road_id string, road_type string, hour_of_day int, n bigint, n_c bigint, tv bigint, "
                  + ", ".join(f"s_{k} decimal(38,6), c_{k} bigint, hs_{k} decimal(38,6), hc_{k} bigint" for k in "vso")
@@ -41,7 +42,7 @@ def _trigger_clock() -> F.Column:
 
 def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     trig = trigger or {"processingTime": "30 seconds"}
-    return df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(**trig).start()
+    return df.writeStream.foreachBatch(adaptive(fn)).option("checkpointLocation", checkpoint).trigger(**trig).start()
 
 
 # --- metrics -----------------------------------------------------------------
@@ -60,17 +61,14 @@ def start_metrics(records: DataFrame, out: str, checkpoint: str, trigger: dict |
         return rows.groupBy(*M.CUBE_KEYS).agg(*sums, F.max("changed_at").alias("changed_at"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = M.traffic_cube(landed_readings(df)).withColumn("changed_at", _trigger_clock()).persist()
-        try:
-            dates = merge_into_state(fresh, state_path, _STATE_SCHEMA, "date", batch_id, merge)
-            if not dates:
-                return
-            current = read_state(df.sparkSession, state_path, _STATE_SCHEMA, "date", dates)
-            for name, build in (("zone_metrics", M.zone_metrics), ("road_metrics", M.road_metrics),
-                                ("hourly_metrics", M.hourly_metrics), ("congestion_hotspots", M.congestion_hotspots)):
-                overwrite_partitions(build(current, F.col("changed_at")), f"{out}/{name}", ["date"])
-        finally:
-            fresh.unpersist()
+        fresh = stage(M.traffic_cube(landed_readings(df)).withColumn("changed_at", _trigger_clock()), "live_metrics")
+        dates = merge_into_state(fresh, state_path, _STATE_SCHEMA, "date", batch_id, merge)
+        if not dates:
+            return
+        current = stage(read_state(df.sparkSession, state_path, _STATE_SCHEMA, "date", dates), "live_metrics")
+        for name, build in (("zone_metrics", M.zone_metrics), ("road_metrics", M.road_metrics),
+                            ("hourly_metrics", M.hourly_metrics), ("congestion_hotspots", M.congestion_hotspots)):
+            overwrite_partitions(build(current, F.col("changed_at")), f"{out}/{name}", ["date"])
     return _start(records, batch, checkpoint, trigger)
 
 
@@ -94,6 +92,8 @@ def start_alerts(records: DataFrame, path: str, checkpoint: str, trigger: dict |
 DEDUPE_KEY = ["year", "month", "day", "zone_dir", "sensor_key", "timestamp"]
 SURVIVOR_SCHEMA = ("msg_id bigint, sensor_key string, timestamp bigint, vehicle_count int, arrival_time timestamp, "
                    "topic_partition int, topic_offset bigint, year string, month string, day string, zone_dir string")
+# A directory's survivors grow with the topic, so as many tasks write them.
+SURVIVOR_FILES = 8
 
 
 def _dedupe_input(records: DataFrame) -> DataFrame:
@@ -118,7 +118,8 @@ def start_dedupe(records: DataFrame, path: str, checkpoint: str, trigger: dict |
     def batch(df: DataFrame, batch_id: int) -> None:
         fresh = _dedupe_input(df).withColumn("directory", _directory()).persist()
         try:
-            merge_into_state(fresh, path, SURVIVOR_SCHEMA, "directory", batch_id, merge)
+            merge_into_state(fresh, path, SURVIVOR_SCHEMA, "directory", batch_id, merge,
+                             spread=[F.pmod("msg_id", F.lit(SURVIVOR_FILES))])
         finally:
             fresh.unpersist()
     return _start(records, batch, checkpoint, trigger)
@@ -155,11 +156,7 @@ def start_state(records: DataFrame, path: str, checkpoint: str, partial, schema:
         return rows.groupBy(part_col, *keys).agg(*[fn(c).alias(c) for c, fn in merges.items()])
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = partial(df).persist()
-        try:
-            merge_into_state(rows, path, schema, part_col, batch_id, merge)
-        finally:
-            rows.unpersist()
+        merge_into_state(stage(partial(df), "live_state"), path, schema, part_col, batch_id, merge)
     return _start(records, batch, checkpoint, trigger)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.operators import classify as C
 from roadpulse.operators import metrics as M
 from roadpulse.sources.lake import lake_scan, read_lake_lines
-from roadpulse.streaming.batches import only_values, overwrite_partitions, write_batch_partition
+from roadpulse.streaming.batches import adaptive, only_values, overwrite_partitions, write_batch_partition
 from roadpulse.workspace import stage
 
 _LAKE_STREAM_SCHEMA = "value string, year int, month int, day int, zone string"
@@ -73,5 +73,5 @@ def start_lake_refresh(spark: SparkSession, lake_root: str, out: str, checkpoint
         if dates:
             refresh_dates(df.sparkSession, lake_root, out, dates, reporting_zone)
     trig = trigger or {"processingTime": "5 minutes"}
-    return (new_lake_lines(spark, lake_root, files_per_trigger).writeStream.foreachBatch(batch)
+    return (new_lake_lines(spark, lake_root, files_per_trigger).writeStream.foreachBatch(adaptive(batch))
             .option("checkpointLocation", checkpoint).trigger(**trig).start())

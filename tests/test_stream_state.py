@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators import ingest as I
 from roadpulse.sources.topic import TOPIC_SCHEMA, file_topic
 from roadpulse.streaming import live
-from roadpulse.streaming.batches import merge_into_state, read_state
+from roadpulse.streaming.batches import merge_into_state, overwrite_partitions, read_state
 
 NOW = {"availableNow": True}
 SCHEMA = "key string, n long"
@@ -68,3 +68,23 @@ def test_unchanged_rows_keep_their_processing_time(spark, tmp_path):
         times.append({r.zone: (r.total_measurements, r.processing_time) for r in rows})
     assert times[0]["Sud"] == times[1]["Sud"]
     assert times[1]["Nord"][0] == 2 and times[1]["Nord"][1] > times[0]["Nord"][1]
+
+
+def test_a_replaced_partition_is_one_file(spark, tmp_path):
+    path = tmp_path / "table"
+    rows = spark.range(0, 80, 1, 8).select("id", (F.col("id") % 2).alias("part"))
+    overwrite_partitions(rows, str(path), ["part"])
+    assert [len(list((path / f"part={p}").glob("*.parquet"))) for p in (0, 1)] == [1, 1]
+    assert spark.read.parquet(str(path)).count() == 80
+
+
+def test_live_tables_fit_their_tasks_to_each_micro_batch(spark, tmp_path):
+    topic, log, seen = str(tmp_path / "topic"), str(tmp_path / "log"), []
+    arrive(spark, topic, [record(1, "Nord")])
+
+    def partial(df):
+        seen.append(df.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return live.last_seen_partial(df)
+
+    live.start_partials(file_topic(spark, topic), str(tmp_path / "out"), log, partial, NOW).awaitTermination()
+    assert seen == ["true"]
