@@ -203,14 +203,13 @@ def last_seen(spark: SparkSession, path: str) -> DataFrame:
 
 def write_audit_partial(df: DataFrame) -> DataFrame:
     """Per batch: received, written and failed records and rows per lake directory."""
-    s = I.judge_lake(df)
-    per_dir = s.filter(F.col("routed")).groupBy("year", "month", "day", "zone_dir").agg(
-        F.count(F.lit(1)).alias("rows"))
-    totals = s.agg(F.count(F.lit(1)).alias("received"), F.count_if(F.col("routed")).alias("written"))
-    totals = totals.select("received", "written", (F.col("received") - F.col("written")).alias("failed"))
-    dirs = per_dir.agg(F.collect_list(F.struct("year", "month", "day", "zone_dir", "rows")).alias("rows_per_directory"))
-    # Both sides are single-row aggregates of one micro-batch.
-    return totals.withColumn("_one", F.lit(1)).join(dirs.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    # Failed records form a group of their own, so one pass gives the totals too.
+    groups = I.judge_lake(df).groupBy("routed", "year", "month", "day", "zone_dir").agg(F.count(F.lit(1)).alias("rows"))
+    written = F.when(F.col("routed"), F.col("rows"))
+    directory = F.when(F.col("routed"), F.struct("year", "month", "day", "zone_dir", "rows"))
+    totals = groups.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("received"), F.coalesce(F.sum(written), F.lit(0)).alias("written"),
+                        F.collect_list(directory).alias("rows_per_directory"))
+    return totals.select("received", "written", (F.col("received") - F.col("written")).alias("failed"), "rows_per_directory")
 
 
 # --- strict checking ---------------------------------------------------------------

@@ -88,3 +88,14 @@ def test_live_tables_fit_their_tasks_to_each_micro_batch(spark, tmp_path):
 
     live.start_partials(file_topic(spark, topic), str(tmp_path / "out"), log, partial, NOW).awaitTermination()
     assert seen == ["true"]
+
+
+def test_write_audit_judges_each_record_once(spark):
+    sent = spark.createDataFrame([record(1, "Nord"), record(2, None), record(3, "Nord"), record(4, "Sud")], TOPIC_SCHEMA)
+    audit = live.write_audit_partial(sent)
+    assert audit._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
+    row = audit.first()
+    assert (row.received, row.written, row.failed) == (4, 3, 1)
+    assert sorted((r.zone_dir, r.rows) for r in row.rows_per_directory) == [("Nord", 2), ("Sud", 1)]
+    empty = live.write_audit_partial(sent.limit(0)).first()
+    assert (empty.received, empty.written, empty.failed, empty.rows_per_directory) == (0, 0, 0, [])
