@@ -35,11 +35,8 @@ def ingest_throughput(messages: DataFrame) -> DataFrame:
 
 def judge_both(messages: DataFrame) -> DataFrame:
     """Records judged by both rule sets from a single decode."""
-    j = I.with_strict_fields(I.decode(messages))
-    j = j.withColumn("reject_reason", I.strict_reason()).withColumn("valid", F.col("reject_reason").isNull())
-    j = I.with_lake_inputs(j)
-    j = j.withColumn("lake_reason", I.lake_reason()).withColumn("lake_valid", F.col("lake_reason").isNull())
-    return materialize(j)
+    j = materialize(I.with_lake_inputs(materialize(I.judge_strict(messages))))
+    return materialize(j, I.lake_reason().alias("lake_reason")).withColumn("lake_valid", F.col("lake_reason").isNull())
 
 
 def reject_reason_counts(messages: DataFrame) -> DataFrame:
@@ -117,8 +114,8 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
 def strict_readings(messages: DataFrame) -> DataFrame:
     """Strictly valid readings with their UTC event instant (``event_instant``) and arrival time."""
     j = I.judge_strict(messages).filter(F.col("valid"))
-    return materialize(j.select("msg_id", "topic_partition", "topic_offset", "arrival_time", *jsonrec.WIRE_FIELDS,
-                                timefmt.event_instant_of("event_time", "UTC").alias("event_instant")))
+    readings = materialize(j.select("msg_id", "topic_partition", "topic_offset", "arrival_time", *jsonrec.WIRE_FIELDS))
+    return materialize(readings.withColumn("event_instant", timefmt.event_instant_of("event_time", "UTC")))
 
 
 def clock_skew_by_sensor(messages: DataFrame, skew_ms: int = 10_000) -> DataFrame:
