@@ -122,19 +122,27 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     return jsonrec.with_decoded(lines, "line").withColumnRenamed("decoded", "_is_object")
 
 
-def lake_scan(lines: DataFrame, date_range: tuple[str, str] | None = None, keep: list[str] | None = None) -> DataFrame:
+def lake_scan(lines: DataFrame, date_range: tuple[str, str] | None = None, keep: list[str] | None = None,
+              parsed: bool = False) -> DataFrame:
     """Typed readings from lake lines; lines under '_' directories or not JSON objects are left out.
 
     Columns: file_path, year, month, day, zone_dir and the ten wire fields read
     from the payload (never from the path).
+
+    Records that are about to land have been taken apart already. With ``parsed`` they are scanned as they are, with
+    their directory (year, month, day, zone_dir) and wire fields (``_f``): neither path nor line is parsed again.
     """
     keep = list(keep or [])
-    df = lines.filter(~under_hidden_directory(F.col("file_path")))
-    df = df.select(*keep, "file_path", "line", *_path_columns())
+    if parsed:
+        df = lines.withColumns({c: F.col(c).try_cast("int") for c in ("year", "month", "day")})
+    else:
+        df = lines.filter(~under_hidden_directory(F.col("file_path")))
+        df = df.select(*keep, "file_path", "line", *_path_columns())
     if date_range is not None:
         lo, hi = date_range
         df = df.filter(_dir_date().between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
-    df = decode_lines(df).filter(F.col("_is_object"))
+    if not parsed:
+        df = decode_lines(df).filter(F.col("_is_object"))
     return materialize(df.select(*keep, "file_path", "year", "month", "day", "zone_dir", *_lake_field_columns()))
 
 

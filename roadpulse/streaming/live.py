@@ -28,12 +28,13 @@ _STATE_SCHEMA = ("zone string, road_id string, road_type string, hour_of_day int
 
 
 def landed_readings(records: DataFrame, reporting_zone: str = "UTC") -> DataFrame:
-    """Classified readings of the records the lake writer lands, read from their payloads as lines."""
-    landed = I.landed_records(records)
-    as_lines = landed.select("msg_id", F.format_string("year=%s/month=%s/day=%s/zone=%s/stream",
-                                                       "year", "month", "day", "zone_dir").alias("file_path"),
-                             F.col("payload").alias("line"))
-    return C.classify(lake_scan(as_lines, keep=["msg_id"]), reporting_zone)
+    """Classified readings of the records the lake writer lands, as a scan of their lines gives them.
+
+    A line is the record's own text, so the fields that the record was judged by are scanned, and no text is parsed twice.
+    """
+    parts = (F.lit("year="), "year", F.lit("/month="), "month", F.lit("/day="), "day", F.lit("/zone="), "zone_dir", F.lit("/stream"))
+    landed = I.landed_records(records, keep=("_f",)).withColumn("file_path", F.concat(*parts))
+    return C.classify(lake_scan(landed, keep=["msg_id"], parsed=True), reporting_zone)
 
 
 def _trigger_clock() -> F.Column:

@@ -8,6 +8,7 @@ from roadpulse.operators import metrics as M
 from roadpulse.operators import classify as C
 from roadpulse.operators import quality as Q
 from roadpulse.sources.lake import lake_scan
+from roadpulse.streaming import live
 
 SCHEMA = "msg_id long, value binary, arrival_time timestamp, topic_partition int, topic_offset long"
 # Made-up readings for these tests, some with repeated keys, NaN or line breaks.
@@ -60,3 +61,16 @@ def test_weeks_and_reporting_zones(spark, data_dir):
         expected[monday, r.road_id, r.road_type, r.zone] = expected.get((monday, r.road_id, r.road_type, r.zone), 0) + 1
     weeks = M.road_summary_by_week(cube, stamp).collect()
     assert {(r.week_start, r.road_id, r.road_type, r.zone): r.total_measurements for r in weeks} == expected
+
+
+def test_landed_records_read_like_their_lines(spark, data_dir):
+    """Live readings equal a scan of the landed lines, though each record's text is parsed once."""
+    sent = spark.read.parquet(f"{data_dir}/sf0.001/sensor_messages.parquet").select(*messages(spark).columns)
+    records = sent.unionByName(messages(spark).withColumn("msg_id", -1 - F.col("msg_id")))
+    path = F.format_string("year=%s/month=%s/day=%s/zone=%s/stream", "year", "month", "day", "zone_dir")
+    lines = I.landed_records(records).select("msg_id", path.alias("file_path"), F.col("payload").alias("line"))
+    want, got = C.classify(lake_scan(lines, keep=["msg_id"])), live.landed_readings(records)
+    assert got.dtypes == want.dtypes
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString().count("from_json(ArrayType") for df in (want, got)]
+    assert plans == [2, 1]
